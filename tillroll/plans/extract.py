@@ -46,8 +46,21 @@ def extract_order_items(feed: DataFrame) -> DataFrame:
         "invoice_no", "stock_code", "quantity", "unit_price")
 
 
-def extract_all(feed: DataFrame) -> dict[str, DataFrame]:
-    """The four extracts of one feed, keyed by entity name."""
+def trim_keys(feed: DataFrame) -> DataFrame:
+    """Invoice and stock-code keys trimmed of spaces, blank as NULL.
+
+    Applied before extraction, "first row in file order wins" then also
+    decides between a key and its padded copy ('503016' and '503016 '),
+    which would otherwise reach staging as two different rows for one key.
+    """
+    return feed.withColumns({"invoice_no": blank_to_null("invoice_no"),
+                             "stock_code": blank_to_null("stock_code")})
+
+
+def extract_all(feed: DataFrame, trimmed: bool = False) -> dict[str, DataFrame]:
+    """The four extracts of one feed, keyed by entity name (optionally on trimmed keys)."""
+    if trimmed:
+        feed = trim_keys(feed)
     return {"customers": extract_customers(feed), "products": extract_products(feed),
             "orders": extract_orders(feed), "order_items": extract_order_items(feed)}
 
