@@ -8,6 +8,8 @@ functions are DataFrame operators that the loads reuse.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,29 +23,31 @@ from tillroll.sources.tables import TableFolder
 # --- operators over the typed feed --------------------------------------------------------
 
 
-def extract_customers(feed: DataFrame) -> DataFrame:
+def extract_customers(feed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Distinct (customer_id, country) text pairs of rows that have a customer ID."""
-    return feed.where(F.col("customer_id").isNotNull()).select("customer_id", "country").distinct()
+    return feed.where(F.col("customer_id").isNotNull()).select(*per, "customer_id", "country").distinct()
 
 
-def extract_products(feed: DataFrame) -> DataFrame:
+def extract_products(feed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Per stock code, the description and price of its first row (returns included)."""
     rows = feed.where(F.col("stock_code").isNotNull())
-    return keep_first(rows, ["stock_code"], file_order()).select("stock_code", "description", "unit_price")
+    return keep_first(rows, [*per, "stock_code"], file_order()).select(
+        *per, "stock_code", "description", "unit_price")
 
 
-def extract_orders(feed: DataFrame) -> DataFrame:
+def extract_orders(feed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Per invoice, date and customer of its first row having both invoice number and customer ID."""
     rows = feed.where(F.col("invoice_no").isNotNull() & F.col("customer_id").isNotNull())
-    return keep_first(rows, ["invoice_no"], file_order()).select("invoice_no", "invoice_date", "customer_id")
+    return keep_first(rows, [*per, "invoice_no"], file_order()).select(
+        *per, "invoice_no", "invoice_date", "customer_id")
 
 
-def extract_order_items(feed: DataFrame) -> DataFrame:
+def extract_order_items(feed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Per (invoice, stock code), the first row with a positive quantity; repeats are dropped."""
     rows = feed.where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull()
                       & (F.col("quantity") > 0))
-    return keep_first(rows, ["invoice_no", "stock_code"], file_order()).select(
-        "invoice_no", "stock_code", "quantity", "unit_price")
+    return keep_first(rows, [*per, "invoice_no", "stock_code"], file_order()).select(
+        *per, "invoice_no", "stock_code", "quantity", "unit_price")
 
 
 def trim_keys(feed: DataFrame) -> DataFrame:
@@ -57,12 +61,16 @@ def trim_keys(feed: DataFrame) -> DataFrame:
                              "stock_code": blank_to_null("stock_code")})
 
 
-def extract_all(feed: DataFrame, trimmed: bool = False) -> dict[str, DataFrame]:
-    """The four extracts of one feed, keyed by entity name (optionally on trimmed keys)."""
+def extract_all(feed: DataFrame, trimmed: bool = False, per: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The four extracts of one feed, keyed by entity name.
+
+    ``trimmed`` extracts on trimmed keys; ``per`` extracts separately within
+    each value of those columns (e.g. per feed file).
+    """
     if trimmed:
         feed = trim_keys(feed)
-    return {"customers": extract_customers(feed), "products": extract_products(feed),
-            "orders": extract_orders(feed), "order_items": extract_order_items(feed)}
+    return {"customers": extract_customers(feed, per), "products": extract_products(feed, per),
+            "orders": extract_orders(feed, per), "order_items": extract_order_items(feed, per)}
 
 
 # --- audits over the landed feed ---------------------------------------------------------

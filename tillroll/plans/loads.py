@@ -69,10 +69,10 @@ def create_layers(wh: Warehouse) -> DataFrame:
 # --- feed → RAW ------------------------------------------------------------------------------
 
 
-def as_raw_text(entity: str, df: DataFrame) -> DataFrame:
-    """An extract's business columns as RAW text (dates as yyyy-MM-dd HH:mm:ss)."""
+def as_raw_text(entity: str, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """An extract's business columns as RAW text (dates as yyyy-MM-dd HH:mm:ss), plus ``keep``."""
     fields = schemas.LAYERS["raw"][entity].fieldNames()[:-2]
-    out = []
+    out = [F.col(k) for k in keep]
     for c in fields:
         if c == "invoice_date":
             out.append(F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c))

@@ -100,3 +100,19 @@ LAYERS: dict[str, dict[str, T.StructType]] = {
 
 # The four entities of a batch, in the order they are reported.
 ENTITIES = ("customers", "products", "orders", "order_items")
+
+# Control tables kept next to the layers by the streaming jobs: which feed
+# files were landed as which batch, and which RAW batches staging applied.
+FEED_FILES = _struct(("file_name", S), ("batch_id", L), ("n_customers", L), ("n_products", L),
+                     ("n_orders", L), ("n_order_items", L))
+APPLIED_BATCHES = _struct(("batch_id", L), ("accepted", T.BooleanType()))
+CONTROL: dict[str, dict[str, T.StructType]] = {
+    "raw": {"feed_files": FEED_FILES},
+    "stg": {"applied_batches": APPLIED_BATCHES},
+}
+
+
+def table_schema(table: str) -> T.StructType:
+    """Schema of a warehouse table named 'namespace.table' (layers or control tables)."""
+    ns, name = table.split(".")
+    return LAYERS.get(ns, {}).get(name) or CONTROL[ns][name]

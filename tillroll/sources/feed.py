@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.cleaning import PRICE_TYPE, parse_feed_date, strict_price, strict_quantity
+from tillroll.functions.cleaning import (PRICE_TYPE, parse_feed_date, strict_price, strict_quantity,
+                                         try_price, try_quantity)
 
 FEED_COLUMNS = ["file_name", "line_number", "invoice_no", "stock_code", "description", "quantity",
                 "invoice_date", "unit_price", "customer_id", "country"]
@@ -29,24 +30,27 @@ def rename_feed(feed_lines: DataFrame) -> DataFrame:
     return feed_lines.withColumnsRenamed(schemas.FEED_RENAMES)
 
 
-def type_feed(feed: DataFrame) -> DataFrame:
+def type_feed(feed: DataFrame, strict: bool = True) -> DataFrame:
     """Type quantity (int), unit_price (decimal(12,4), half-up) and invoice_date (day-first).
 
-    A malformed quantity or price fails the job; a date that does not parse is NULL.
-    Text columns are kept exactly as exported (no trimming, case kept).
+    A malformed quantity or price fails the job (``strict=False``: becomes
+    NULL); a date that does not parse is NULL. Text columns are kept exactly as
+    exported (no trimming, case kept).
     """
+    qty = strict_quantity if strict else try_quantity
+    price = strict_price if strict else try_price
     return feed.select(
         "file_name", "line_number", "invoice_no", "stock_code", "description",
-        strict_quantity("quantity").alias("quantity"),
+        qty("quantity").alias("quantity"),
         parse_feed_date("invoice_date").alias("invoice_date"),
-        strict_price("unit_price").alias("unit_price").cast(PRICE_TYPE),
+        price("unit_price").cast(PRICE_TYPE).alias("unit_price"),
         "customer_id", "country",
     )
 
 
-def read_feed(feed_lines: DataFrame) -> DataFrame:
+def read_feed(feed_lines: DataFrame, strict: bool = True) -> DataFrame:
     """The typed feed: one row per landed feed row, repeats included, in renamed columns."""
-    return type_feed(rename_feed(feed_lines))
+    return type_feed(rename_feed(feed_lines), strict)
 
 
 def utf8_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

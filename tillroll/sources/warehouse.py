@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.sources.files import subfolders
 
 MONTH_TABLES = ("dw.fact_sales", "dw.fact_adjustments")
 
@@ -95,8 +96,7 @@ class Warehouse:
 
     def table(self, table: str) -> DataFrame:
         """The table's current rows, read with its declared schema."""
-        ns, name = table.split(".")
-        schema = schemas.LAYERS[ns][name]
+        schema = schemas.table_schema(table)
         folders = [self._abs(f) for f in self.folders(table)]
         if not folders:
             return self.spark.createDataFrame([], schema)
@@ -104,8 +104,7 @@ class Warehouse:
 
     def read_folders(self, table: str, folders: list[str]) -> DataFrame:
         """Rows of specific folders of a table, e.g. a new state before it is committed."""
-        ns, name = table.split(".")
-        return self.spark.read.schema(schemas.LAYERS[ns][name]).parquet(*[self._abs(f) for f in folders])
+        return self.spark.read.schema(schemas.table_schema(table)).parquet(*[self._abs(f) for f in folders])
 
     def months(self, table: str) -> dict[int, list[str]]:
         entry = self.state()["tables"].get(table, {})
@@ -117,14 +116,14 @@ class Warehouse:
         """Write a whole new state of a table to a fresh folder; returns its folder list."""
         ns, name = table.split(".")
         folder = f"{ns}/{name}/v{_new_id()}"
-        df.select(*schemas.LAYERS[ns][name].fieldNames()).write.mode("errorifexists").parquet(self._abs(folder))
+        df.select(*schemas.table_schema(table).fieldNames()).write.mode("errorifexists").parquet(self._abs(folder))
         return [folder]
 
     def write_landing(self, table: str, df: DataFrame) -> list[str]:
         """Append a landing to a RAW table, partitioned by batch_id; returns the new folder list."""
         ns, name = table.split(".")
         folder = f"{ns}/{name}/land-{_new_id()}"
-        (df.select(*schemas.LAYERS[ns][name].fieldNames())
+        (df.select(*schemas.table_schema(table).fieldNames())
            .write.mode("errorifexists").partitionBy("batch_id").parquet(self._abs(folder)))
         return self.folders(table) + [folder]
 
@@ -145,9 +144,10 @@ class Warehouse:
         rows = df.withColumn("month", (F.col("date_key") / 100).cast("int"))
         if rewritten is not None:
             rows = rows.where(F.col("month").isin(rewritten))
-        (rows.select(*schemas.LAYERS[ns][name].fieldNames(), "month")
+        (rows.select(*schemas.table_schema(table).fieldNames(), "month")
              .write.mode("errorifexists").partitionBy("month").parquet(self._abs(folder)))
-        written = {int(d.split("=", 1)[1]) for d in self._subfolders(folder) if d.startswith("month=")}
+        written = {int(d.split("=", 1)[1]) for d in subfolders(self.spark, self._abs(folder))
+                   if d.startswith("month=")}
         for m in rewritten or []:
             current.pop(str(m), None)
         for m in written:
@@ -163,16 +163,8 @@ class Warehouse:
         ns, name = table.split(".")
         folders = [self._abs(f) for m in months for f in by_month.get(m, [])]
         if not folders:
-            return self.spark.createDataFrame([], schemas.LAYERS[ns][name])
-        return self.spark.read.schema(schemas.LAYERS[ns][name]).parquet(*folders)
-
-    def _subfolders(self, folder: str) -> list[str]:
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._abs(folder))
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        return [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+            return self.spark.createDataFrame([], schemas.table_schema(table))
+        return self.spark.read.schema(schemas.table_schema(table)).parquet(*folders)
 
     def attach(self, tables: dict[str, str]) -> int:
         """Point tables at existing Parquet files (no copy) and commit."""
