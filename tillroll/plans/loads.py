@@ -120,7 +120,7 @@ def land_feed(wh: Warehouse, feed_lines: DataFrame, batch_id: int, ingestion_tim
              "ingestion_time": F.lit(ingestion_time).cast("timestamp")}
     changes = {RAW[e]: wh.write_landing(RAW[e], df.withColumns(stamp)) for e, df in extracts.items()}
     wh.commit(changes)
-    counts = [staging.in_batch(wh.table(RAW[e]), batch_id).agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = [wh.batches(RAW[e], [batch_id]).agg(F.count(F.lit(1)).alias("n_rows"))
               .select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(e).alias("entity"), "n_rows")
               for e in schemas.ENTITIES]
     out = counts[0]
@@ -136,6 +136,18 @@ def _raw(wh: Warehouse) -> dict[str, DataFrame]:
     return {e: wh.table(RAW[e]) for e in schemas.ENTITIES}
 
 
+def latest_batch(wh: Warehouse) -> int:
+    """The newest batch over the four RAW tables: from the commit log when RAW is split by
+    batch (no data read), otherwise from the data."""
+    known = wh.latest_part(RAW.values())
+    return staging.latest_batch_id(_raw(wh)) if known is None else known
+
+
+def batch_raw(wh: Warehouse, batch_id: int) -> dict[str, DataFrame]:
+    """The four RAW tables restricted to one batch, opening only that batch's folders."""
+    return {e: wh.batches(RAW[e], [batch_id]) for e in schemas.ENTITIES}
+
+
 def refresh_staging(wh: Warehouse, batch_id: int | None = None) -> DataFrame:
     """Apply one RAW batch (default: the newest) to all four staging tables, atomically.
 
@@ -144,8 +156,8 @@ def refresh_staging(wh: Warehouse, batch_id: int | None = None) -> DataFrame:
     the four new states are checked for key uniqueness before one commit
     makes them current. Returns table_name and row count after the refresh.
     """
-    raw = _raw(wh)
-    b = staging.latest_batch_id(raw) if batch_id is None else batch_id
+    b = latest_batch(wh) if batch_id is None else batch_id
+    raw = batch_raw(wh, b)
     staging.validate_batch(raw, b)
     staged_c = staging.stage_customers(raw["customers"], b)
     staged_p = staging.stage_products(raw["products"], b)
@@ -188,14 +200,13 @@ def _reload_fact(wh: Warehouse, table: str, new_rows: DataFrame, invoices: DataF
     old = wh.table(table)
     keyed = assign_surrogate_keys(new_rows, ["invoice_no", "line_no"], sk, current_max(old, sk), FACT_BUCKETS)
     fresh = keyed.withColumn("loaded_at", now)
-    partitioned = bool(wh.months(table)) or not wh.folders(table)
-    if not partitioned:
+    if not wh.is_split(table):
         content = old.join(invoices, "invoice_no", "left_anti").unionByName(fresh.select(*old.columns))
         return wh.write_months(table, content, None)
     leaving = old.join(invoices, "invoice_no", "left_semi").select(_month().alias("m"))
     entering = fresh.select(_month().alias("m"))
     touched = [r.m for r in leaving.unionByName(entering).distinct().collect() if r.m is not None]
-    kept = wh.month_table(table, touched).join(invoices, "invoice_no", "left_anti")
+    kept = wh.months(table, touched).join(invoices, "invoice_no", "left_anti")
     content = kept.unionByName(fresh.select(*kept.columns))
     return wh.write_months(table, content, touched)
 
@@ -223,8 +234,8 @@ def refresh_warehouse(wh: Warehouse, batch_id: int | None = None, now: dt.dateti
     loaded data stays in place. Returns the gate's nine report rows.
     """
     spark = wh.spark
-    raw = _raw(wh)
-    b = staging.latest_batch_id(raw) if batch_id is None else batch_id
+    b = latest_batch(wh) if batch_id is None else batch_id
+    raw = batch_raw(wh, b)
     ts = F.lit(now or utc_now()).cast("timestamp")
     stg = {e: wh.table(STG[e]) for e in schemas.ENTITIES}
     dims = {

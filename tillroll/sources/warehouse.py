@@ -5,18 +5,24 @@ same plan reads destroys it. So every write goes to a folder that did not
 exist before, and a table's current content is whatever the latest *commit*
 says it is:
 
-    <root>/raw/<table>/land-<id>/batch_id=<n>/part-*.parquet   one folder per landing
-    <root>/<ns>/<table>/v<id>/part-*.parquet                   one folder per new state
-    <root>/dw/<fact>/w<id>/month=<yyyyMM>/part-*.parquet       rewritten months of a fact
-    <root>/_log/version=<n>/part-*.txt                         one JSON record per commit
-
-A commit record lists, for every table, the folders that make it up. Writing
-several tables and then one record makes a multi-table change all-or-nothing:
-until the record lands, readers see the previous state, and a job that dies
-half-way leaves only unreferenced folders behind. Nothing is ever deleted;
-superseded folders can be expired by a retention job outside the load path.
-A table can also point at Parquet files outside the root, which is how an
-existing folder of tables is attached without copying it.
+    <root>/raw/<table>/l<id>/_part=<batch_id>/part-*.parquet   RAW landings, one folder per batch
+    <root>/dw/<fact>/w<id>/_part=<yyyyMM>/part-*.parquet        rewritten months of a fact
+    <root>/<ns>/<table>/v<id>/part-*.parquet                    whole new states of other tables
+    <root>/_log/version=<n>/part-*.txt                          one JSON record per commit
+
+A commit record lists, for every table, the folders that make it up; for
+RAW tables and facts the folders are grouped by batch or month, so a batch
+or a month is read by opening just its folders (explicit partition pruning,
+with no directory listing of the whole table). Partition values are also
+kept as ordinary columns inside the files, so reading never depends on
+partition discovery.
+
+Writing several tables and then one record makes a multi-table change
+all-or-nothing: until the record lands, readers see the previous state, and
+a job that dies half-way leaves only unreferenced folders behind. Nothing is
+ever deleted; superseded folders can be expired by a retention job outside
+the load path. A table can also point at Parquet files outside the root,
+which is how an existing folder of tables is attached without copying it.
 """
 
 from __future__ import annotations
@@ -25,19 +31,26 @@ import json
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.sources.files import subfolders
 
-MONTH_TABLES = ("dw.fact_sales", "dw.fact_adjustments")
+_PART = "_part"
+# Folder-map key for folders not split by partition value (e.g. an attached table).
+ANY = "*"
 
 
 def _new_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def month_of(date_key: str = "date_key") -> Column:
+    """yyyyMM of a yyyyMMdd date key."""
+    return (F.col(date_key) / 100).cast("int")
+
+
 class Warehouse:
     """Versioned raw/stg/dw tables under ``root`` with an append-only commit log."""
 
@@ -45,6 +58,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._state: dict | None = None
+        self.gate_error: Exception | None = None
 
     # --- the commit log ---------------------------------------------------------------------
 
@@ -52,18 +66,13 @@ class Warehouse:
         return f"{self.root}/_log"
 
     def state(self) -> dict:
-        """The latest commit: {"version": n, "tables": {"ns.table": [folders] or {month: [folders]}}}."""
+        """The latest commit: {"version": n, "tables": {"ns.table": [folders] or {part: [folders]}}}."""
         if self._state is None:
-            try:
-                rows = self.spark.read.text(self._log()).select("value", "version").collect()
-            except Exception as exc:  # no commit yet
-                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                    rows = []
-                else:
-                    raise
-            if rows:
-                latest = max(rows, key=lambda r: r.version)
-                self._state = json.loads(latest.value)
+            versions = [d for d in subfolders(self.spark, self._log()) if d.startswith("version=")]
+            if versions:
+                latest = max(versions, key=lambda d: int(d.split("=", 1)[1]))
+                record = self.spark.read.text(f"{self._log()}/{latest}").first().value
+                self._state = json.loads(record)
             else:
                 self._state = {"version": 0, "tables": {}}
         return self._state
@@ -85,30 +94,58 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return table in self.state()["tables"]
 
-    def folders(self, table: str) -> list[str]:
+    def _entry(self, table: str) -> dict[str, list[str]]:
+        """Folders by partition value; ``ANY`` holds folders whose rows may belong to any value."""
         entry = self.state()["tables"].get(table, [])
-        if isinstance(entry, dict):
-            return [f for month in sorted(entry) for f in entry[month]]
-        return list(entry)
+        return dict(entry) if isinstance(entry, dict) else ({ANY: list(entry)} if entry else {})
+
+    def parts(self, table: str) -> dict[int, list[str]]:
+        """Folders per partition value (batch_id or yyyyMM); empty for unpartitioned tables."""
+        return {int(k): v for k, v in self._entry(table).items() if k != ANY}
+
+    def folders(self, table: str, values: Iterable[int] | None = None) -> list[str]:
+        entry = self._entry(table)
+        keep = None if values is None else {str(v) for v in values}
+        return [f for k in sorted(entry, key=lambda k: (k != ANY, k.zfill(20)))
+                if k == ANY or keep is None or k in keep for f in entry[k]]
 
     def _abs(self, folder: str) -> str:
         return folder if "://" in folder or folder.startswith("/") else f"{self.root}/{folder}"
 
-    def table(self, table: str) -> DataFrame:
-        """The table's current rows, read with its declared schema."""
+    def read_folders(self, table: str, folders: list[str]) -> DataFrame:
+        """Rows of specific folders of a table (e.g. a new state before it is committed)."""
         schema = schemas.table_schema(table)
-        folders = [self._abs(f) for f in self.folders(table)]
         if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*[self._abs(f) for f in folders])
 
-    def read_folders(self, table: str, folders: list[str]) -> DataFrame:
-        """Rows of specific folders of a table, e.g. a new state before it is committed."""
-        return self.spark.read.schema(schemas.table_schema(table)).parquet(*[self._abs(f) for f in folders])
+    def table(self, table: str) -> DataFrame:
+        """The table's current rows, read with its declared schema."""
+        return self.read_folders(table, self.folders(table))
 
-    def months(self, table: str) -> dict[int, list[str]]:
-        entry = self.state()["tables"].get(table, {})
-        return {int(m): v for m, v in entry.items()} if isinstance(entry, dict) else {}
+    def partitions(self, table: str, values: Iterable[int], column: Column) -> DataFrame:
+        """Rows whose partition value (``column``) is in ``values``, opening only their folders."""
+        values = sorted(set(values))
+        rows = self.read_folders(table, self.folders(table, values))
+        return rows.where(column.isin(values)) if ANY in self._entry(table) else rows
+
+    def is_split(self, table: str) -> bool:
+        """True when every folder of the table belongs to one partition value."""
+        return ANY not in self._entry(table)
+
+    def latest_part(self, tables: Iterable[str]) -> int | None:
+        """Largest partition value over split tables (0 when empty); None if one is not split."""
+        if not all(self.is_split(t) for t in tables):
+            return None
+        return max([0, *[k for t in tables for k in self.parts(t)]])
+
+    def batches(self, table: str, batch_ids: Iterable[int]) -> DataFrame:
+        """RAW rows of the given batches."""
+        return self.partitions(table, batch_ids, F.col("batch_id"))
+
+    def months(self, table: str, months: Iterable[int]) -> DataFrame:
+        """Fact rows of the given months (yyyyMM)."""
+        return self.partitions(table, months, month_of())
 
     # --- writing (new folders only; nothing becomes visible before ``commit``) -------------------
 
@@ -119,53 +156,41 @@ class Warehouse:
         df.select(*schemas.table_schema(table).fieldNames()).write.mode("errorifexists").parquet(self._abs(folder))
         return [folder]
 
-    def write_landing(self, table: str, df: DataFrame) -> list[str]:
-        """Append a landing to a RAW table, partitioned by batch_id; returns the new folder list."""
+    def _write_parts(self, table: str, df: DataFrame, part: Column, prefix: str) -> dict[int, str]:
         ns, name = table.split(".")
-        folder = f"{ns}/{name}/land-{_new_id()}"
-        (df.select(*schemas.table_schema(table).fieldNames())
-           .write.mode("errorifexists").partitionBy("batch_id").parquet(self._abs(folder)))
-        return self.folders(table) + [folder]
+        folder = f"{ns}/{name}/{prefix}{_new_id()}"
+        (df.select(*schemas.table_schema(table).fieldNames(), part.alias(_PART))
+           .write.mode("errorifexists").partitionBy(_PART).parquet(self._abs(folder)))
+        return {int(d.split("=", 1)[1]): f"{folder}/{d}"
+                for d in subfolders(self.spark, self._abs(folder)) if d.startswith(f"{_PART}=")}
+
+    def write_landing(self, table: str, df: DataFrame) -> dict[str, list[str]]:
+        """Append rows (one or more batches) to a RAW table; returns its new folder map."""
+        current = self._entry(table)
+        for batch, folder in self._write_parts(table, df, F.col("batch_id"), "l").items():
+            current.setdefault(str(batch), []).append(folder)
+        return current
 
     def write_months(self, table: str, df: DataFrame, months: Iterable[int] | None) -> dict[str, list[str]]:
-        """Rewrite only ``months`` (yyyyMM) of a month-partitioned fact from ``df``.
+        """Rewrite only ``months`` (yyyyMM) of a fact from ``df``; returns its new folder map.
 
         ``df`` holds the complete new rows of exactly those months. Other months
         keep their folders; a rewritten month left without rows is dropped from
         the table. ``months=None`` rewrites the whole table from ``df`` (used the
         first time an attached, unpartitioned fact is rewritten).
         """
-        ns, name = table.split(".")
-        current = {} if months is None else {str(m): v for m, v in self.months(table).items()}
+        current = {} if months is None else self._entry(table)
         rewritten = None if months is None else sorted(set(months))
         if rewritten == []:
             return current
-        folder = f"{ns}/{name}/w{_new_id()}"
-        rows = df.withColumn("month", (F.col("date_key") / 100).cast("int"))
-        if rewritten is not None:
-            rows = rows.where(F.col("month").isin(rewritten))
-        (rows.select(*schemas.table_schema(table).fieldNames(), "month")
-             .write.mode("errorifexists").partitionBy("month").parquet(self._abs(folder)))
-        written = {int(d.split("=", 1)[1]) for d in subfolders(self.spark, self._abs(folder))
-                   if d.startswith("month=")}
+        rows = df if rewritten is None else df.where(month_of().isin(rewritten))
+        written = self._write_parts(table, rows, month_of(), "w")
         for m in rewritten or []:
             current.pop(str(m), None)
-        for m in written:
-            current[str(m)] = [f"{folder}/month={m}"]
+        for m, folder in written.items():
+            current[str(m)] = [folder]
         return current
 
-    def month_table(self, table: str, months: Iterable[int]) -> DataFrame:
-        """Rows of the given months only, reading just their folders when the table is partitioned."""
-        months = sorted(set(months))
-        by_month = self.months(table)
-        if not by_month:
-            return self.table(table).where((F.col("date_key") / 100).cast("int").isin(months))
-        ns, name = table.split(".")
-        folders = [self._abs(f) for m in months for f in by_month.get(m, [])]
-        if not folders:
-            return self.spark.createDataFrame([], schemas.table_schema(table))
-        return self.spark.read.schema(schemas.table_schema(table)).parquet(*folders)
-
     def attach(self, tables: dict[str, str]) -> int:
         """Point tables at existing Parquet files (no copy) and commit."""
         return self.commit({t: [p] for t, p in tables.items()})
