@@ -38,7 +38,8 @@ def land_files(wh: Warehouse, feed_lines: DataFrame, ingestion_time: dt.datetime
         return 0
     last = wh.table(REGISTRY).agg(F.max("batch_id")).first()[0] or 0
     base = max(last, batch_stamp(ingestion_time) * 1000)
-    ids = spark.createDataFrame([(n, base + i + 1) for i, n in enumerate(names)], "file_name string, batch_id long")
+    new_ids = {n: base + i + 1 for i, n in enumerate(names)}
+    ids = spark.createDataFrame(list(new_ids.items()), "file_name string, batch_id long")
     feed = read_feed(fresh, strict=False).join(F.broadcast(ids), "file_name")
     extracts = extract_all(feed, per=("file_name", "batch_id"))
     changes = {}
@@ -47,8 +48,9 @@ def land_files(wh: Warehouse, feed_lines: DataFrame, ingestion_time: dt.datetime
             "ingestion_time", F.lit(ingestion_time).cast("timestamp"))
         changes[RAW[entity]] = wh.write_landing(RAW[entity], rows)
     counts = ids
-    for entity, folders in changes.items():
-        landed = wh.read_folders(entity, folders[-1:]).groupBy("batch_id").agg(
+    for entity, folder_map in changes.items():
+        folders = [f for b in new_ids.values() for f in folder_map.get(str(b), [])]
+        landed = wh.read_folders(entity, folders).groupBy("batch_id").agg(
             F.count(F.lit(1)).alias(COUNT_COLUMNS[entity.split(".")[1]]))
         counts = counts.join(landed, "batch_id", "left")
     counts = counts.fillna(0, subset=list(COUNT_COLUMNS.values()))
