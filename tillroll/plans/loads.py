@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,19 @@ class StagingKeyError(RuntimeError):
     """New staging tables would break a declared key; nothing was published."""
 
 
+def in_parallel(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions (e.g. writes of different tables) as concurrent jobs.
+
+    Each task is submitted from its own thread, so the scheduler can run the
+    jobs' stages side by side instead of leaving executors idle between them.
+    """
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
 def batch_stamp(now: dt.datetime) -> int:
     """A batch id from its landing time: yyyyMMddHHmmss as an integer."""
     return int(now.strftime("%Y%m%d%H%M%S"))
@@ -114,11 +129,13 @@ def land_feed(wh: Warehouse, feed_lines: DataFrame, batch_id: int, ingestion_tim
     extracts = {e: as_raw_text(e, df)
                 for e, df in extract_all(read_feed(feed_lines), trimmed=trimmed_keys).items()}
     if csv_folder is not None:
-        paths = write_entity_csv(extracts, csv_folder)
+        paths = in_parallel({e: (lambda e=e, df=df: write_entity_csv({e: df}, csv_folder)[e])
+                             for e, df in extracts.items()})
         extracts = {e: read_entity_csv(wh.spark, e, p) for e, p in paths.items()}
     stamp = {"batch_id": F.lit(batch_id).cast("bigint"),
              "ingestion_time": F.lit(ingestion_time).cast("timestamp")}
-    changes = {RAW[e]: wh.write_landing(RAW[e], df.withColumns(stamp)) for e, df in extracts.items()}
+    changes = in_parallel({RAW[e]: (lambda e=e, df=df: wh.write_landing(RAW[e], df.withColumns(stamp)))
+                           for e, df in extracts.items()})
     wh.commit(changes)
     counts = [wh.batches(RAW[e], [batch_id]).agg(F.count(F.lit(1)).alias("n_rows"))
               .select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(e).alias("entity"), "n_rows")
@@ -158,7 +175,6 @@ def refresh_staging(wh: Warehouse, batch_id: int | None = None) -> DataFrame:
     """
     b = latest_batch(wh) if batch_id is None else batch_id
     raw = batch_raw(wh, b)
-    staging.validate_batch(raw, b)
     staged_c = staging.stage_customers(raw["customers"], b)
     staged_p = staging.stage_products(raw["products"], b)
     new = {
@@ -169,22 +185,33 @@ def refresh_staging(wh: Warehouse, batch_id: int | None = None) -> DataFrame:
         "orders": staging.stage_orders(wh.table(STG["orders"]), raw["orders"], b),
         "order_items": staging.stage_order_items(wh.table(STG["order_items"]), raw["order_items"], b),
     }
-    written = {STG[e]: wh.write_state(STG[e], df) for e, df in new.items()}
+    # Validation and the four writes run as concurrent jobs: the new folders stay
+    # invisible until the commit below, which happens only if validation passed.
+    tasks = {"validation": lambda: staging.validate_batch(raw, b)}
+    tasks.update({STG[e]: (lambda e=e, df=df: wh.write_state(STG[e], df)) for e, df in new.items()})
+    written = {t: folders for t, folders in in_parallel(tasks).items() if t != "validation"}
     keys = {"customers": ("customer_id",), "products": ("stock_code",), "orders": ("invoice_no",),
             "order_items": ("invoice_no", "stock_code")}
-    check = quality.check_unique_keys({STG[e]: wh.read_folders(STG[e], written[STG[e]]) for e in keys},
-                                      [(STG[e], k) for e, k in keys.items()]).collect()
-    broken = [r for r in check if r.n_violations]
+    check = _key_report({e: wh.read_folders(STG[e], written[STG[e]]) for e in keys}, keys)
+    broken = [r for r in check if r.duplicated]
     if broken:
-        raise StagingKeyError("staging keys broken: " + ", ".join(f"{r.table_name}({r.key_columns})"
-                                                                  for r in broken))
+        raise StagingKeyError("staging keys broken: " + ", ".join(f"stg.{r.table_name}" for r in broken))
     wh.commit(written)
-    counts = [wh.table(STG[e]).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(e).alias("table_name"), "n_rows")
-              for e in schemas.ENTITIES]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return wh.spark.createDataFrame([(r.table_name, r.n_rows) for r in check], "table_name string, n_rows bigint")
+
+
+def _key_report(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]]) -> list:
+    """Per table, in one job: its row count and how many key values occur more than once."""
+    parts = []
+    for name, df in tables.items():
+        per_key = df.groupBy(*keys[name]).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
+                                 F.count_if(F.col("n") > 1).alias("duplicated"))
+                            .select(F.lit(name).alias("table_name"), "n_rows", "duplicated"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.collect()
 
 
 # --- staging → warehouse ------------------------------------------------------------------------
@@ -194,8 +221,14 @@ def _month(c: str = "date_key") -> Column:
     return (F.col(c) / 100).cast("int")
 
 
-def _reload_fact(wh: Warehouse, table: str, new_rows: DataFrame, invoices: DataFrame, now: Column) -> dict:
-    """Replace the batch's invoices in one fact, rewriting only the months they leave or enter."""
+def _reload_fact(wh: Warehouse, table: str, new_rows: DataFrame, invoices: DataFrame, now: Column,
+                 entering: list[int]) -> dict:
+    """Replace the batch's invoices in one fact, rewriting only the months they leave or enter.
+
+    ``entering`` lists the months of the batch's dated invoices, a superset of
+    the months its new rows fall in, so the new rows are computed only once,
+    by the write itself.
+    """
     sk = FACTS[table]
     old = wh.table(table)
     keyed = assign_surrogate_keys(new_rows, ["invoice_no", "line_no"], sk, current_max(old, sk), FACT_BUCKETS)
@@ -203,9 +236,9 @@ def _reload_fact(wh: Warehouse, table: str, new_rows: DataFrame, invoices: DataF
     if not wh.is_split(table):
         content = old.join(invoices, "invoice_no", "left_anti").unionByName(fresh.select(*old.columns))
         return wh.write_months(table, content, None)
-    leaving = old.join(invoices, "invoice_no", "left_semi").select(_month().alias("m"))
-    entering = fresh.select(_month().alias("m"))
-    touched = [r.m for r in leaving.unionByName(entering).distinct().collect() if r.m is not None]
+    leaving = [] if not wh.folders(table) else [
+        r.m for r in old.join(invoices, "invoice_no", "left_semi").select(_month().alias("m")).distinct().collect()]
+    touched = sorted({m for m in leaving + entering if m is not None})
     kept = wh.months(table, touched).join(invoices, "invoice_no", "left_anti")
     content = kept.unionByName(fresh.select(*kept.columns))
     return wh.write_months(table, content, touched)
@@ -243,14 +276,18 @@ def refresh_warehouse(wh: Warehouse, batch_id: int | None = None, now: dt.dateti
         "dw.dim_customer": star.load_dim_customer(wh.table("dw.dim_customer"), stg["customers"], ts),
         "dw.dim_product": star.load_dim_product(wh.table("dw.dim_product"), stg["products"], ts),
     }
-    wh.commit({t: wh.write_state(t, df) for t, df in dims.items()})
+    wh.commit(in_parallel({t: (lambda t=t, df=df: wh.write_state(t, df)) for t, df in dims.items()}))
 
     invoices = star.batch_invoices(raw["orders"], b)
     lines = star.dated_lines(stg["order_items"], stg["orders"], invoices)
+    entering = [r.m for r in stg["orders"].where(F.col("invoice_date").isNotNull())
+                .join(invoices, "invoice_no", "left_semi")
+                .select((F.year("invoice_date") * 100 + F.month("invoice_date")).alias("m")).distinct().collect()]
     dim_c, dim_p = wh.table("dw.dim_customer"), wh.table("dw.dim_product")
     new_rows = {"dw.fact_sales": star.sales_rows(lines, dim_c, dim_p, b),
                 "dw.fact_adjustments": star.adjustment_rows(lines, dim_c, dim_p, b)}
-    wh.commit({t: _reload_fact(wh, t, new_rows[t], invoices, ts) for t in FACTS})
+    wh.commit(in_parallel({t: (lambda t=t: _reload_fact(wh, t, new_rows[t], invoices, ts, entering))
+                           for t in FACTS}))
 
     report = quality.quality_report({n: wh.table(f"dw.{n}") for n in quality.DIMENSIONS},
                                     {n: wh.table(f"dw.{n}") for n in quality.FACTS})
