@@ -82,22 +82,23 @@ LOSS_RULES = ("no_invoice_or_code", "not_positive_quantity", "repeated_line", "a
 def feed_row_loss(feed_lines: DataFrame) -> DataFrame:
     """How many feed rows each rule keeps out of the facts, each rule counted over all rows.
 
-    One pass: a window flags rows that are not the first of their
-    (InvoiceNo, StockCode) in file order, then a single aggregate counts every rule.
+    Rows that are not the first of their (InvoiceNo, StockCode) number the
+    rows minus the number of such keys, so the count needs only a grouped
+    count (aggregated map-side) rather than a sort of the feed by key.
     """
-    w = Window.partitionBy("InvoiceNo", "StockCode").orderBy(*file_order())
     qty = try_quantity("Quantity")
     price = try_price("UnitPrice")
-    flags = feed_lines.select(
-        (F.col("InvoiceNo").isNull() | F.col("StockCode").isNull()).alias("no_invoice_or_code"),
-        (qty.isNull() | (qty <= 0)).alias("not_positive_quantity"),
-        (F.row_number().over(w) > 1).alias("repeated_line"),
-        F.col("CustomerID").isNull().alias("anonymous"),
-        parse_feed_date("InvoiceDate").isNull().alias("undated"),
-        F.col("UnitPrice").isNull().alias("no_price"),
-        F.coalesce(is_adjustment(price, F.col("StockCode")), F.lit(False)).alias("adjustment"),
-    )
-    counts = flags.agg(*[F.count_if(F.col(r)).alias(r) for r in LOSS_RULES])
+    rules = feed_lines.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("InvoiceNo").isNull() | F.col("StockCode").isNull()).alias("no_invoice_or_code"),
+        F.count_if(qty.isNull() | (qty <= 0)).alias("not_positive_quantity"),
+        F.count_if(F.col("CustomerID").isNull()).alias("anonymous"),
+        F.count_if(parse_feed_date("InvoiceDate").isNull()).alias("undated"),
+        F.count_if(F.col("UnitPrice").isNull()).alias("no_price"),
+        F.count_if(F.coalesce(is_adjustment(price, F.col("StockCode")), F.lit(False))).alias("adjustment"))
+    n_keys = feed_lines.groupBy("InvoiceNo", "StockCode").agg(F.lit(1).alias("_one")).select(
+        F.count(F.lit(1))).scalar()
+    counts = rules.withColumn("repeated_line", F.col("_rows") - n_keys)
     stack = ", ".join(f"'{r}', {r}" for r in LOSS_RULES)
     return counts.selectExpr(f"stack({len(LOSS_RULES)}, {stack}) as (rule, n_rows)")
 
