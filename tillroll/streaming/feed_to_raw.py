@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.plans.extract import extract_all
-from tillroll.plans.loads import RAW, as_raw_text, batch_stamp, create_layers, utc_now
+from tillroll.plans.loads import RAW, as_raw_text, batch_stamp, create_layers, in_parallel, utc_now
 from tillroll.session import configure, new_run_dir
 from tillroll.sources.feed import read_feed
 from tillroll.sources.warehouse import Warehouse
@@ -42,11 +42,11 @@ def land_files(wh: Warehouse, feed_lines: DataFrame, ingestion_time: dt.datetime
     ids = spark.createDataFrame(list(new_ids.items()), "file_name string, batch_id long")
     feed = read_feed(fresh, strict=False).join(F.broadcast(ids), "file_name")
     extracts = extract_all(feed, per=("file_name", "batch_id"))
-    changes = {}
-    for entity, df in extracts.items():
-        rows = as_raw_text(entity, df, keep=("batch_id",)).withColumn(
-            "ingestion_time", F.lit(ingestion_time).cast("timestamp"))
-        changes[RAW[entity]] = wh.write_landing(RAW[entity], rows)
+    stamp = F.lit(ingestion_time).cast("timestamp")
+    changes = in_parallel({
+        RAW[entity]: (lambda entity=entity, df=df: wh.write_landing(
+            RAW[entity], as_raw_text(entity, df, keep=("batch_id",)).withColumn("ingestion_time", stamp)))
+        for entity, df in extracts.items()})
     counts = ids
     for entity, folder_map in changes.items():
         folders = [f for b in new_ids.values() for f in folder_map.get(str(b), [])]

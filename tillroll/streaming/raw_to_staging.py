@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.plans import staging
-from tillroll.plans.loads import STG, create_layers
+from tillroll.plans.loads import STG, create_layers, in_parallel
 from tillroll.session import configure, new_run_dir
 from tillroll.sources.tables import TableFolder
 from tillroll.sources.warehouse import Warehouse
@@ -27,10 +27,10 @@ from tillroll.sources.warehouse import Warehouse
 REGISTRY = "stg.applied_batches"
 
 
-def apply_batches(current: dict[str, DataFrame], raw_new: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def apply_batches(current: dict[str, DataFrame], raw_new: dict[str, DataFrame],
+                  accepted: DataFrame) -> dict[str, DataFrame]:
     """Staging after applying the given RAW batches (all newer than ``current``) in batch_id order."""
-    accepted = staging.accepted_batches(raw_new)
-    new = staging.replay_history(raw_new)
+    new = staging.replay_history(raw_new, accepted)
     mentioned = (staging.clean_order_items(raw_new["order_items"], strict=False)
                  .join(accepted, "batch_id", "left_semi").select(*staging.LINE_KEY).distinct())
     keys = {"customers": ["customer_id"], "products": ["stock_code"], "orders": staging.ORDER_KEY}
@@ -49,18 +49,18 @@ def apply_arrived(wh: Warehouse, raw: dict[str, DataFrame], arrived: DataFrame)
     if not ids:
         return 0
     done = [r.batch_id for r in applied.select("batch_id").collect()]
-    if done and min(ids) < max(done):
-        scope = {e: df.where(F.col("batch_id").isin(done + ids)) for e, df in raw.items()}
-        states = staging.replay_history(scope)
+    late = bool(done) and min(ids) < max(done)
+    scope = {e: df.where(F.col("batch_id").isin(done + ids if late else ids)) for e, df in raw.items()}
+    ok = {r.batch_id for r in staging.accepted_batches(scope).collect()}
+    accepted = staging.resolved(spark, sorted(ok))
+    if late:
+        states = staging.replay_history(scope, accepted)
     else:
-        scope = {e: df.where(F.col("batch_id").isin(ids)) for e, df in raw.items()}
-        states = apply_batches({e: wh.table(STG[e]) for e in schemas.ENTITIES}, scope)
-    verdicts = (spark.createDataFrame([(i,) for i in ids], "batch_id long")
-                     .join(staging.accepted_batches(scope).withColumn("accepted", F.lit(True)), "batch_id", "left")
-                     .select("batch_id", F.coalesce("accepted", F.lit(False)).alias("accepted")))
-    changes = {STG[e]: wh.write_state(STG[e], df) for e, df in states.items()}
-    changes[REGISTRY] = wh.write_state(REGISTRY, applied.unionByName(verdicts))
-    wh.commit(changes)
+        states = apply_batches({e: wh.table(STG[e]) for e in schemas.ENTITIES}, scope, accepted)
+    verdicts = spark.createDataFrame([(i, i in ok) for i in ids], "batch_id bigint, accepted boolean")
+    tasks = {STG[e]: (lambda e=e, df=df: wh.write_state(STG[e], df)) for e, df in states.items()}
+    tasks[REGISTRY] = lambda: wh.write_state(REGISTRY, applied.unionByName(verdicts))
+    wh.commit(in_parallel(tasks))
     return len(ids)
 
 
