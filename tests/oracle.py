@@ -38,4 +38,4 @@ def assert_same(df, con, sql: str) -> None:
     want = rows(con.execute(sql).fetchall())
     only_got = [r for r in got if r not in want][:5]
     only_want = [r for r in want if r not in got][:5]
-    assert got == want, f"{len(got)} vs {len(want)} rows; only ours {only_got}; only reference {only_want}"
+    assert got == want, f"{len(got)} vs {len(want)} rows; only in the query {only_got}; only in the SQL {only_want}"
