@@ -18,7 +18,7 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -28,7 +28,7 @@ from tillroll.plans.extract import extract_all
 from tillroll.session import configure, new_run_dir
 from tillroll.sources.feed import read_feed
 from tillroll.sources.tables import TableFolder
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Warehouse, month_of
 
 RAW = {e: f"raw.{e}" for e in schemas.ENTITIES}
 STG = {e: f"stg.{e}" for e in schemas.ENTITIES}
@@ -175,33 +175,32 @@ def refresh_staging(wh: Warehouse, batch_id: int | None = None) -> DataFrame:
     """
     b = latest_batch(wh) if batch_id is None else batch_id
     raw = batch_raw(wh, b)
-    staged_c = staging.stage_customers(raw["customers"], b)
-    staged_p = staging.stage_products(raw["products"], b)
-    new = {
-        "customers": staged_c.unionByName(
-            wh.table(STG["customers"]).join(staged_c.select("customer_id"), "customer_id", "left_anti")),
-        "products": staged_p.unionByName(
-            wh.table(STG["products"]).join(staged_p.select("stock_code"), "stock_code", "left_anti")),
-        "orders": staging.stage_orders(wh.table(STG["orders"]), raw["orders"], b),
-        "order_items": staging.stage_order_items(wh.table(STG["order_items"]), raw["order_items"], b),
-    }
-    # Validation and the four writes run as concurrent jobs: the new folders stay
-    # invisible until the commit below, which happens only if validation passed.
+    changes = staging.batch_changes(raw, b)
+    # Validation and the four copy-on-write replacements run as concurrent jobs:
+    # new files stay invisible until the commit below, made only if all passed.
     tasks = {"validation": lambda: staging.validate_batch(raw, b)}
-    tasks.update({STG[e]: (lambda e=e, df=df: wh.write_state(STG[e], df)) for e, df in new.items()})
-    written = {t: folders for t, folders in in_parallel(tasks).items() if t != "validation"}
-    keys = {"customers": ("customer_id",), "products": ("stock_code",), "orders": ("invoice_no",),
-            "order_items": ("invoice_no", "stock_code")}
-    check = _key_report({e: wh.read_folders(STG[e], written[STG[e]]) for e in keys}, keys)
+    tasks.update({STG[e]: (lambda e=e, c=c: wh.replace_rows(STG[e], c[0], c[1], c[2])) for e, c in changes.items()})
+    written = {t: files for t, files in in_parallel(tasks).items() if t != "validation"}
+    check = _key_report({e: c[2] for e, c in changes.items()}, {e: tuple(c[1]) for e, c in changes.items()})
     broken = [r for r in check if r.duplicated]
     if broken:
         raise StagingKeyError("staging keys broken: " + ", ".join(f"stg.{r.table_name}" for r in broken))
     wh.commit(written)
-    return wh.spark.createDataFrame([(r.table_name, r.n_rows) for r in check], "table_name string, n_rows bigint")
+    counts = [wh.table(STG[e]).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(e).alias("table_name"), "n_rows")
+              for e in schemas.ENTITIES]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return wh.spark.createDataFrame(out.collect(), "table_name string, n_rows bigint")
 
 
 def _key_report(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]]) -> list:
-    """Per table, in one job: its row count and how many key values occur more than once."""
+    """Per table, in one job: its row count and how many key values occur more than once.
+
+    Applied to a batch's inserted rows: the rows a batch keeps were unique
+    before, and none of them shares a key with an inserted row, so the new
+    state is unique exactly when the inserted rows are.
+    """
     parts = []
     for name, df in tables.items():
         per_key = df.groupBy(*keys[name]).agg(F.count(F.lit(1)).alias("n"))
@@ -217,31 +216,25 @@ def _key_report(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]])
 # --- staging → warehouse ------------------------------------------------------------------------
 
 
-def _month(c: str = "date_key") -> Column:
-    return (F.col(c) / 100).cast("int")
-
-
-def _reload_fact(wh: Warehouse, table: str, new_rows: DataFrame, invoices: DataFrame, now: Column,
-                 entering: list[int]) -> dict:
-    """Replace the batch's invoices in one fact, rewriting only the months they leave or enter.
+def _reload_fact(wh: Warehouse, table: str, new_rows: DataFrame, invoices: DataFrame,
+                 now: Column) -> tuple[dict, int | None]:
+    """Replace the batch's invoices in one fact: the new file map and the new largest key.
 
-    ``entering`` lists the months of the batch's dated invoices, a superset of
-    the months its new rows fall in, so the new rows are computed only once,
-    by the write itself.
+    Copy-on-write by invoice: only the files holding a batch invoice are
+    rewritten, into the months their rows belong to, so a re-sent invoice can
+    change lines, fact or month; a month left without rows disappears. New
+    surrogate keys start above the largest key recorded in the commit log, so
+    no scan of the fact is needed to find it.
     """
     sk = FACTS[table]
-    old = wh.table(table)
-    keyed = assign_surrogate_keys(new_rows, ["invoice_no", "line_no"], sk, current_max(old, sk), FACT_BUCKETS)
-    fresh = keyed.withColumn("loaded_at", now)
-    if not wh.is_split(table):
-        content = old.join(invoices, "invoice_no", "left_anti").unionByName(fresh.select(*old.columns))
-        return wh.write_months(table, content, None)
-    leaving = [] if not wh.folders(table) else [
-        r.m for r in old.join(invoices, "invoice_no", "left_semi").select(_month().alias("m")).distinct().collect()]
-    touched = sorted({m for m in leaving + entering if m is not None})
-    kept = wh.months(table, touched).join(invoices, "invoice_no", "left_anti")
-    content = kept.unionByName(fresh.select(*kept.columns))
-    return wh.write_months(table, content, touched)
+    recorded = wh.meta(f"{table}.max_sk")
+    start = F.lit(recorded) if recorded is not None else current_max(wh.table(table), sk)
+    keyed = assign_surrogate_keys(new_rows, ["invoice_no", "line_no"], sk, start, FACT_BUCKETS)
+    largest = Observation(f"{table}.max_sk")
+    fresh = keyed.withColumn("loaded_at", now).observe(largest, F.max(sk).alias("m"))
+    entry = wh.replace_rows(table, invoices, ["invoice_no"], fresh, part=month_of())
+    observed = largest.get.get("m")
+    return entry, (observed if observed is not None else recorded)
 
 
 def publish_views(spark: SparkSession, fact_sales: DataFrame, dim_date: DataFrame,
@@ -280,14 +273,12 @@ def refresh_warehouse(wh: Warehouse, batch_id: int | None = None, now: dt.dateti
 
     invoices = star.batch_invoices(raw["orders"], b)
     lines = star.dated_lines(stg["order_items"], stg["orders"], invoices)
-    entering = [r.m for r in stg["orders"].where(F.col("invoice_date").isNotNull())
-                .join(invoices, "invoice_no", "left_semi")
-                .select((F.year("invoice_date") * 100 + F.month("invoice_date")).alias("m")).distinct().collect()]
     dim_c, dim_p = wh.table("dw.dim_customer"), wh.table("dw.dim_product")
     new_rows = {"dw.fact_sales": star.sales_rows(lines, dim_c, dim_p, b),
                 "dw.fact_adjustments": star.adjustment_rows(lines, dim_c, dim_p, b)}
-    wh.commit(in_parallel({t: (lambda t=t: _reload_fact(wh, t, new_rows[t], invoices, ts, entering))
-                           for t in FACTS}))
+    reloaded = in_parallel({t: (lambda t=t: _reload_fact(wh, t, new_rows[t], invoices, ts)) for t in FACTS})
+    wh.commit({t: entry for t, (entry, _) in reloaded.items()},
+              meta={f"{t}.max_sk": top for t, (_, top) in reloaded.items() if top is not None})
 
     report = quality.quality_report({n: wh.table(f"dw.{n}") for n in quality.DIMENSIONS},
                                     {n: wh.table(f"dw.{n}") for n in quality.FACTS})

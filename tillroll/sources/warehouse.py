@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.sources.files import subfolders
+from tillroll.sources.files import parquet_files, path_part, subfolders
 
 _PART = "_part"
 # Folder-map key for folders not split by partition value (e.g. an attached table).
@@ -77,18 +77,25 @@ class Warehouse:
                 self._state = {"version": 0, "tables": {}}
         return self._state
 
-    def commit(self, changes: dict) -> int:
-        """Record a new state in which the given tables are replaced; returns its version."""
+    def commit(self, changes: dict, meta: dict | None = None) -> int:
+        """Record a new state in which the given tables (and table facts such as the
+        largest surrogate key) are replaced; returns its version."""
         state = self.state()
         tables = dict(state["tables"])
         tables.update(changes)
+        merged = dict(state.get("meta", {}))
+        merged.update(meta or {})
         version = state["version"] + 1
-        record = json.dumps({"version": version, "tables": tables})
+        record = json.dumps({"version": version, "tables": tables, "meta": merged})
         (self.spark.createDataFrame([(record,)], "value string").coalesce(1)
              .write.mode("errorifexists").text(f"{self._log()}/version={version}"))
-        self._state = {"version": version, "tables": tables}
+        self._state = {"version": version, "tables": tables, "meta": merged}
         return version
 
+    def meta(self, key: str):
+        """A recorded table fact (e.g. 'dw.fact_sales.max_sk'), or None."""
+        return self.state().get("meta", {}).get(key)
+
     # --- reading ------------------------------------------------------------------------------
 
     def has(self, table: str) -> bool:
@@ -171,25 +178,46 @@ class Warehouse:
             current.setdefault(str(batch), []).append(folder)
         return current
 
-    def write_months(self, table: str, df: DataFrame, months: Iterable[int] | None) -> dict[str, list[str]]:
-        """Rewrite only ``months`` (yyyyMM) of a fact from ``df``; returns its new folder map.
+    def _data_files(self, folder: str) -> list[str]:
+        return [f"{folder}/{n}" for n in parquet_files(self.spark, self._abs(folder))]
+
+    def replace_rows(self, table: str, delete_keys: DataFrame, keys: list[str], insert_rows: DataFrame,
+                     part: Column | None = None):
+        """Copy-on-write replacement: drop rows whose key is in ``delete_keys``, add ``insert_rows``.
 
-        ``df`` holds the complete new rows of exactly those months. Other months
-        keep their folders; a rewritten month left without rows is dropped from
-        the table. ``months=None`` rewrites the whole table from ``df`` (used the
-        first time an attached, unpartitioned fact is rewritten).
+        Only the files that hold a deleted key are rewritten. They are found by
+        a semi-join of the table's key columns (with each row's file) against
+        the keys, a scan of the key columns alone; every other file is carried
+        over by reference. The surviving rows of the hit files and the new rows
+        are written to a fresh folder, split by ``part`` for partitioned tables,
+        and a partition left without files disappears. Returns the table's new
+        file list (or file map), to be passed to ``commit``.
         """
-        current = {} if months is None else self._entry(table)
-        rewritten = None if months is None else sorted(set(months))
-        if rewritten == []:
-            return current
-        rows = df if rewritten is None else df.where(month_of().isin(rewritten))
-        written = self._write_parts(table, rows, month_of(), "w")
-        for m in rewritten or []:
-            current.pop(str(m), None)
-        for m, folder in written.items():
-            current[str(m)] = [folder]
-        return current
+        entry = self._entry(table)
+        doomed = delete_keys.select(*keys).distinct()
+        hits: set[str] = set()
+        if any(entry.values()):
+            located = (self.table(table).select(*keys, F.col("_metadata.file_path").alias("_file"))
+                           .join(doomed, list(keys), "left_semi").select("_file").distinct())
+            hits = {path_part(r._file) for r in located.collect()}
+
+        def is_hit(entry_path: str) -> bool:
+            local = path_part(self._abs(entry_path))
+            return local in hits or any(h.startswith(local + "/") for h in hits)
+
+        touched = {f for files in entry.values() for f in files if is_hit(f)}
+        schema = schemas.table_schema(table).fieldNames()
+        kept = self.read_folders(table, sorted(touched)).join(doomed, list(keys), "left_anti")
+        content = kept.select(*schema).unionByName(insert_rows.select(*schema))
+        remaining = {k: [f for f in files if f not in touched] for k, files in entry.items()}
+        ns, name = table.split(".")
+        if part is None:
+            folder = f"{ns}/{name}/c{_new_id()}"
+            content.write.mode("errorifexists").parquet(self._abs(folder))
+            return [f for files in remaining.values() for f in files] + self._data_files(folder)
+        for value, folder in self._write_parts(table, content, part, "c").items():
+            remaining.setdefault(str(value), []).extend(self._data_files(folder))
+        return {k: files for k, files in remaining.items() if files}
 
     def attach(self, tables: dict[str, str]) -> int:
         """Point tables at existing Parquet files (no copy) and commit."""

@@ -6,7 +6,7 @@ batch filter (partition pruning on a batch-partitioned layout), validated
 per batch, and applied to all four staging tables together with a registry
 of applied batches, in one commit. Batches of one micro-batch are applied in
 batch_id order in a single declarative step (per key, the latest accepted
-batch wins). A batch older than one already applied (a late landing) makes
+batch wins), and only the staging files holding a changed key are rewritten. A batch older than one already applied (a late landing) makes
 the step rebuild staging from the applied history plus the new batches, so
 the result never depends on arrival order. Replaying a micro-batch after a
 restart finds its batches registered and changes nothing.
@@ -27,19 +27,25 @@ from tillroll.sources.warehouse import Warehouse
 REGISTRY = "stg.applied_batches"
 
 
-def apply_batches(current: dict[str, DataFrame], raw_new: dict[str, DataFrame],
-                  accepted: DataFrame) -> dict[str, DataFrame]:
-    """Staging after applying the given RAW batches (all newer than ``current``) in batch_id order."""
+def batch_changes(raw_new: dict[str, DataFrame], accepted: DataFrame) -> dict[str, tuple]:
+    """What applying the given accepted batches in batch_id order does to each staging table:
+    (keys to delete, key columns, rows to insert)."""
     new = staging.replay_history(raw_new, accepted)
     mentioned = (staging.clean_order_items(raw_new["order_items"], strict=False)
                  .join(accepted, "batch_id", "left_semi").select(*staging.LINE_KEY).distinct())
     keys = {"customers": ["customer_id"], "products": ["stock_code"], "orders": staging.ORDER_KEY}
-    out = {e: new[e].unionByName(current[e].join(new[e].select(*k), k, "left_anti")) for e, k in keys.items()}
-    out["order_items"] = new["order_items"].unionByName(
-        current["order_items"].join(mentioned, staging.LINE_KEY, "left_anti"))
+    out = {e: (new[e].select(*k), k, new[e]) for e, k in keys.items()}
+    out["order_items"] = (mentioned, staging.LINE_KEY, new["order_items"])
     return out
 
 
+def apply_batches(current: dict[str, DataFrame], raw_new: dict[str, DataFrame],
+                  accepted: DataFrame) -> dict[str, DataFrame]:
+    """Staging after applying the given RAW batches (all newer than ``current``) in batch_id order."""
+    return {e: current[e].join(dk, k, "left_anti").unionByName(ins)
+            for e, (dk, k, ins) in batch_changes(raw_new, accepted).items()}
+
+
 def apply_arrived(wh: Warehouse, raw: dict[str, DataFrame], arrived: DataFrame) -> int:
     """Apply the arrived batch ids that staging has not applied yet; returns how many."""
     spark = wh.spark
@@ -55,10 +61,11 @@ def apply_arrived(wh: Warehouse, raw: dict[str, DataFrame], arrived: DataFrame)
     accepted = staging.resolved(spark, sorted(ok))
     if late:
         states = staging.replay_history(scope, accepted)
+        tasks = {STG[e]: (lambda e=e, df=df: wh.write_state(STG[e], df)) for e, df in states.items()}
     else:
-        states = apply_batches({e: wh.table(STG[e]) for e in schemas.ENTITIES}, scope, accepted)
+        tasks = {STG[e]: (lambda e=e, c=c: wh.replace_rows(STG[e], c[0], c[1], c[2]))
+                 for e, c in batch_changes(scope, accepted).items()}
     verdicts = spark.createDataFrame([(i, i in ok) for i in ids], "batch_id bigint, accepted boolean")
-    tasks = {STG[e]: (lambda e=e, df=df: wh.write_state(STG[e], df)) for e, df in states.items()}
     tasks[REGISTRY] = lambda: wh.write_state(REGISTRY, applied.unionByName(verdicts))
     wh.commit(in_parallel(tasks))
     return len(ids)
