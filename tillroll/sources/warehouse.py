@@ -6,14 +6,16 @@ exist before, and a table's current content is whatever the latest *commit*
 says it is:
 
     <root>/raw/<table>/l<id>/_part=<batch_id>/part-*.parquet   RAW landings, one folder per batch
-    <root>/dw/<fact>/w<id>/_part=<yyyyMM>/part-*.parquet        rewritten months of a fact
-    <root>/<ns>/<table>/v<id>/part-*.parquet                    whole new states of other tables
+    <root>/<ns>/<table>/c<id>/[_part=<yyyyMM>/]part-*.parquet   files rewritten by a copy-on-write change
+    <root>/<ns>/<table>/v<id>/part-*.parquet                    whole new states of small tables
     <root>/_log/version=<n>/part-*.txt                          one JSON record per commit
 
-A commit record lists, for every table, the folders that make it up; for
-RAW tables and facts the folders are grouped by batch or month, so a batch
-or a month is read by opening just its folders (explicit partition pruning,
-with no directory listing of the whole table). Partition values are also
+A commit record lists, for every table, the files or folders that make it
+up; for RAW tables and facts they are grouped by batch or month, so a batch
+or a month is read by opening just its files (explicit partition pruning,
+with no directory listing of the whole table). Changes keyed by natural key
+(staging upserts, fact reloads per invoice) rewrite only the files that hold
+a changed key and carry every other file over by reference. Partition values are also
 kept as ordinary columns inside the files, so reading never depends on
 partition discovery.
 
