@@ -180,8 +180,10 @@ def refresh_staging(wh: Warehouse, batch_id: int | None = None) -> DataFrame:
     # new files stay invisible until the commit below, made only if all passed.
     tasks = {"validation": lambda: staging.validate_batch(raw, b)}
     tasks.update({STG[e]: (lambda e=e, c=c: wh.replace_rows(STG[e], c[0], c[1], c[2])) for e, c in changes.items()})
+    before = {e: set(wh.folders(STG[e])) for e in changes}
     written = {t: files for t, files in in_parallel(tasks).items() if t != "validation"}
-    check = _key_report({e: c[2] for e, c in changes.items()}, {e: tuple(c[1]) for e, c in changes.items()})
+    fresh = {e: wh.read_folders(STG[e], [f for f in written[STG[e]] if f not in before[e]]) for e in changes}
+    check = _key_report(fresh, {e: tuple(c[1]) for e, c in changes.items()})
     broken = [r for r in check if r.duplicated]
     if broken:
         raise StagingKeyError("staging keys broken: " + ", ".join(f"stg.{r.table_name}" for r in broken))
@@ -197,9 +199,9 @@ def refresh_staging(wh: Warehouse, batch_id: int | None = None) -> DataFrame:
 def _key_report(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]]) -> list:
     """Per table, in one job: its row count and how many key values occur more than once.
 
-    Applied to a batch's inserted rows: the rows a batch keeps were unique
-    before, and none of them shares a key with an inserted row, so the new
-    state is unique exactly when the inserted rows are.
+    Applied to the files a copy-on-write change wrote: files carried over were
+    unique before and hold no key of the batch, so the new state is unique
+    exactly when the rewritten files are.
     """
     parts = []
     for name, df in tables.items():
