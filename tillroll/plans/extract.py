@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.cleaning import (blank_to_null, is_adjustment, null_safe_row_hash,
                                          parse_feed_date, try_numeric_id, try_price, try_quantity)
-from tillroll.operators.dedup import file_order, keep_first
+from tillroll.operators.dedup import distinct_rows, file_order, keep_first
 from tillroll.session import configure
 from tillroll.sources.feed import read_feed
 from tillroll.sources.tables import TableFolder
@@ -25,7 +25,7 @@ from tillroll.sources.tables import TableFolder
 
 def extract_customers(feed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Distinct (customer_id, country) text pairs of rows that have a customer ID."""
-    return feed.where(F.col("customer_id").isNotNull()).select(*per, "customer_id", "country").distinct()
+    return distinct_rows(feed.where(F.col("customer_id").isNotNull()), [*per, "customer_id", "country"])
 
 
 def extract_products(feed: DataFrame, per: Sequence[str] = ()) -> DataFrame:

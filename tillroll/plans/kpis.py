@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.cleaning import blank_to_null, month_label, try_numeric_id
+from tillroll.operators.merge import find_orphans
 from tillroll.operators.ranking import top_k
 from tillroll.session import configure
 from tillroll.sources.tables import TableFolder
@@ -137,7 +138,7 @@ def sales_star_join(fact_sales: DataFrame, dim_date: DataFrame, dim_product: Dat
 
 def orphan_order_items(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Staged lines whose invoice has no staged order."""
-    return stg_order_items.join(stg_orders.select("invoice_no"), "invoice_no", "left_anti")
+    return find_orphans(stg_order_items, stg_orders, ["invoice_no"])
 
 
 def batch_row_counts(raw: dict[str, DataFrame]) -> DataFrame:

@@ -67,9 +67,6 @@ FACT_COLUMNS = (("invoice_no", S), ("line_no", I), ("customer_sk", L), ("product
 FACT_SALES = _struct(("sales_sk", L), *FACT_COLUMNS)
 FACT_ADJUSTMENTS = _struct(("adj_sk", L), *FACT_COLUMNS)
 
-# Business columns of a fact row: everything except the surrogate key and load time.
-FACT_BUSINESS = [n for n, _ in FACT_COLUMNS if n != "loaded_at"]
-
 TABLES: dict[str, T.StructType] = {
     "feed_lines": FEED_LINES,
     "raw_customers": RAW_CUSTOMERS,

@@ -21,10 +21,6 @@ from tillroll import schemas
 from tillroll.functions.cleaning import (PRICE_TYPE, parse_feed_date, strict_price, strict_quantity,
                                          try_price, try_quantity)
 
-FEED_COLUMNS = ["file_name", "line_number", "invoice_no", "stock_code", "description", "quantity",
-                "invoice_date", "unit_price", "customer_id", "country"]
-
-
 def rename_feed(feed_lines: DataFrame) -> DataFrame:
     """CSV headers to snake_case, every value still text."""
     return feed_lines.withColumnsRenamed(schemas.FEED_RENAMES)
