@@ -96,3 +96,22 @@ def test_running_revenue_counts_every_appended_row_once(spark, scratch, data_dir
     got = [tuple(r) for r in monthly_revenue.current_revenue(spark, f"{scratch}/out").collect()]
     want = [tuple(r) for r in kpis.monthly_revenue(facts, dim).collect()]
     assert got == want and all(isinstance(r[3], Decimal) for r in got)
+
+
+def test_csv_feed_files_land_with_their_encoding(spark, scratch):
+    src = f"{scratch}/csv"
+    os.makedirs(src)
+    header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+    with open(f"{src}/day1.csv", "wb") as f:
+        f.write(header.encode() + "1,A,CAF\xc9,2,1/2/2011 8:00,1.0,11,UK\n".encode("latin-1")
+                + b"1,B,x,1,1/2/2011 8:00,2.0,11,UK\n")
+    with open(f"{src}/day2.csv", "wb") as f:
+        f.write(header.encode() + "2,C,CAF\u00c9,1,2/2/2011 8:00,1.0,12,UK\n".encode())
+    root = f"{scratch}/wh"
+    feed_to_raw.start_landing(spark, src, root, f"{scratch}/ckpt", glob="*.csv", files_per_trigger=5,
+                              fmt="csv").awaitTermination()
+    files = {os.path.basename(r.file_name): (r.n_products, r.n_order_items)
+             for r in feed_to_raw.landed_files(spark, root).collect()}
+    assert files == {"day1.csv": (2, 2), "day2.csv": (1, 1)}
+    names = {r.stock_code: r.description for r in Warehouse(spark, root).table("raw.products").collect()}
+    assert names == {"A": "CAF\u00c9", "B": "x", "C": "CAF\u00c9"}

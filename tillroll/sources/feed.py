@@ -91,6 +91,31 @@ def number_file_lines(rows: DataFrame) -> DataFrame:
                             .cast("long")))
 
 
+def csv_batch_as_feed(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows read from feed CSV files as UTF-8 (with ``file_name`` and ``_block`` from the scan) as
+    ``feed_lines``; files that are not valid UTF-8 are read again whole as Latin-1.
+
+    Undecodable bytes show up as U+FFFD after UTF-8 decoding; only the files that
+    contain it are checked byte by byte, so valid files are read once.
+    """
+    fields = list(schemas.FEED_HEADERS)
+    suspects = [r.file_name for r in rows.where(F.exists(F.array(*fields), lambda v: v.contains("\ufffd")))
+                .select("file_name").distinct().collect()]
+    invalid = [r.file_path for r in utf8_files(spark, suspects).collect() if not r.is_utf8] if suspects else []
+    good = rows.where(~F.col("file_name").isin(invalid)) if invalid else rows
+    feed = number_file_lines(good.withColumn("_id", F.monotonically_increasing_id()))
+    feed = feed.select("file_name", "line_number", *fields)
+    if invalid:
+        feed = feed.unionByName(read_feed_csv(spark, invalid))
+    return feed
+
+
+def csv_scan_columns(df: DataFrame) -> DataFrame:
+    """Add the file and split columns that line numbering needs to a CSV scan."""
+    return df.select("*", F.col("_metadata.file_path").alias("file_name"),
+                     F.col("_metadata.file_block_start").alias("_block"))
+
+
 def read_feed_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Feed CSV files (with header) as ``feed_lines``: file_name, line_number and the eight fields.
 

@@ -21,7 +21,7 @@ from tillroll import schemas
 from tillroll.plans.extract import extract_all
 from tillroll.plans.loads import RAW, as_raw_text, batch_stamp, create_layers, in_parallel, utc_now
 from tillroll.session import configure, new_run_dir
-from tillroll.sources.feed import read_feed
+from tillroll.sources.feed import csv_batch_as_feed, csv_scan_columns, read_feed
 from tillroll.sources.warehouse import Warehouse
 
 REGISTRY = "raw.feed_files"
@@ -61,19 +61,29 @@ def land_files(wh: Warehouse, feed_lines: DataFrame, ingestion_time: dt.datetime
 
 
 def start_landing(spark: SparkSession, source: str, root: str, checkpoint: str, glob: str = "*.parquet",
-                  files_per_trigger: int = 1, available_now: bool = True):
-    """Start the landing stream over Parquet feed files under ``source``; returns the StreamingQuery."""
+                  files_per_trigger: int = 1, available_now: bool = True, fmt: str = "parquet"):
+    """Start the landing stream over feed files under ``source``; returns the StreamingQuery.
+
+    ``fmt="parquet"`` reads landed feed tables (file_name, line_number and the
+    eight fields); ``fmt="csv"`` reads the exported CSV files themselves (with
+    header, UTF-8, Latin-1 for files that are not valid UTF-8), each file being
+    one feed file.
+    """
     configure(spark)
     wh = Warehouse(spark, root)
     create_layers(wh)
     if not wh.has(REGISTRY):
         wh.commit({REGISTRY: []})
-    stream = (spark.readStream.schema(schemas.FEED_LINES)
-                   .option("pathGlobFilter", glob).option("maxFilesPerTrigger", files_per_trigger)
-                   .parquet(source))
+    reader = (spark.readStream.option("pathGlobFilter", glob).option("maxFilesPerTrigger", files_per_trigger))
+    if fmt == "csv":
+        stream = csv_scan_columns(reader.schema(schemas.FEED_CSV)
+                                  .options(header=True, escape='"', encoding="UTF-8").csv(source))
+    else:
+        stream = reader.schema(schemas.FEED_LINES).parquet(source)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        land_files(Warehouse(spark, root), batch, utc_now())
+        rows = csv_batch_as_feed(spark, batch) if fmt == "csv" else batch
+        land_files(Warehouse(spark, root), rows, utc_now())
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
