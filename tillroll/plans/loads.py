@@ -384,6 +384,57 @@ def run_refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "step string, n_rows bigint, status string")
 
 
+def reload_facts(wh: Warehouse, batch_id: int | None = None, now: dt.datetime | None = None) -> None:
+    """Rebuild both facts for one batch's invoices from current staging and dimensions, in one commit."""
+    b = latest_batch(wh) if batch_id is None else batch_id
+    ts = F.lit(now or utc_now()).cast("timestamp")
+    invoices = star.batch_invoices(batch_raw(wh, b)["orders"], b)
+    lines = star.dated_lines(wh.table(STG["order_items"]), wh.table(STG["orders"]), invoices)
+    dim_c, dim_p = wh.table("dw.dim_customer"), wh.table("dw.dim_product")
+    new_rows = {"dw.fact_sales": star.sales_rows(lines, dim_c, dim_p, b),
+                "dw.fact_adjustments": star.adjustment_rows(lines, dim_c, dim_p, b)}
+    reloaded = in_parallel({t: (lambda t=t: _reload_fact(wh, t, new_rows[t], invoices, ts)) for t in FACTS})
+    wh.commit({t: entry for t, (entry, _) in reloaded.items()},
+              meta={f"{t}.max_sk": top for t, (_, top) in reloaded.items() if top is not None})
+
+
+def run_reload_facts_by_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the newest batch's invoices in both facts of a warehouse attached to the folder's
+    tables (copy-on-write by month); the sales fact read back, business columns only."""
+    wh = attached_warehouse(spark, tables_dir, "reload-facts")
+    reload_facts(wh)
+    return wh.table("dw.fact_sales").select(*star.FACT_OUTPUT)
+
+
+def run_rerun_latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the newest batch to staged orders twice, each time as a new committed state, so the
+    previous state stays readable until the next is complete; the result equals one application.
+    An invalid batch leaves the staged orders unchanged."""
+    wh = attached_warehouse(spark, tables_dir, "rerun")
+    b = latest_batch(wh)
+    raw = batch_raw(wh, b)
+    try:
+        staging.validate_batch(raw, b)
+    except staging.BatchRejected:
+        return wh.table(STG["orders"])
+    rows = staging.batch_orders(raw["orders"], b)
+    for _ in range(2):
+        wh.commit({STG["orders"]: wh.replace_rows(STG["orders"], rows, staging.ORDER_KEY, rows)})
+    return wh.table(STG["orders"])
+
+
+def run_replay_staging_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild all four staging tables from the whole RAW history into a new warehouse; log the
+    rejected batches; the staged orders read back."""
+    wh = attached_warehouse(spark, tables_dir, "replay")
+    raw = _raw(wh)
+    rejected = sorted(r.batch_id for r in staging.rejected_batches(raw).collect())
+    log.info("replay skips %d rejected batches: %s", len(rejected), rejected)
+    history = staging.replay_history(raw)
+    wh.commit(in_parallel({STG[e]: (lambda e=e, df=df: wh.write_state(STG[e], df)) for e, df in history.items()}))
+    return wh.table(STG["orders"])
+
+
 def run_create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create missing layers and tables in a warehouse attached to the folder's tables; list them."""
     return create_layers(attached_warehouse(spark, tables_dir, "layers"))
