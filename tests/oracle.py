@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from collections import Counter
 from decimal import Decimal
 
 import duckdb
@@ -36,6 +37,7 @@ def rows(values) -> list[tuple]:
 def assert_same(df, con, sql: str) -> None:
     got = rows(df.collect())
     want = rows(con.execute(sql).fetchall())
-    only_got = [r for r in got if r not in want][:5]
-    only_want = [r for r in want if r not in got][:5]
-    assert got == want, f"{len(got)} vs {len(want)} rows; only in the query {only_got}; only in the SQL {only_want}"
+    if got != want:
+        extra, missing = Counter(got) - Counter(want), Counter(want) - Counter(got)
+        raise AssertionError(f"{len(got)} vs {len(want)} rows; only in the query {list(extra)[:5]}; "
+                             f"only in the SQL {list(missing)[:5]}")
