@@ -1,0 +1 @@
+"""Sources and sinks: folders of tables, the invoice-line feed, and the warehouse storage."""
