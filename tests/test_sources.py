@@ -66,3 +66,14 @@ def test_commit_log_reopens_the_latest_state(spark, scratch):
     assert sorted(again.parts("raw.orders")) == [5, 6]
     assert again.batches("raw.orders", [6]).count() == 1
     assert again.table("raw.orders").count() == 2
+
+
+def test_a_half_written_commit_record_is_ignored(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    df = spark.createDataFrame([("1", None, None, 5, None)], schemas.RAW_ORDERS)
+    wh.commit({"raw.orders": wh.write_landing("raw.orders", df)})
+    os.makedirs(f"{scratch}/wh/_log/version=2")  # as left by a writer that died mid-commit
+    again = Warehouse(spark, f"{scratch}/wh")
+    assert again.table("raw.orders").count() == 1
+    assert again.commit({"raw.orders": again.write_landing("raw.orders", df)}) == 3
+    assert Warehouse(spark, f"{scratch}/wh").table("raw.orders").count() == 2

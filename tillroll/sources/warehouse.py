@@ -10,7 +10,9 @@ says it is:
     <root>/<ns>/<table>/v<id>/part-*.parquet                    whole new states of small tables
     <root>/_log/version=<n>/part-*.txt                          one JSON record per commit
 
-A commit record lists, for every table, the files or folders that make it
+A commit record counts only once its write has finished (its folder holds
+``_SUCCESS``); a record left half-written by a crash is ignored and its
+number is never reused. A commit record lists, for every table, the files or folders that make it
 up; for RAW tables and facts they are grouped by batch or month, so a batch
 or a month is read by opening just its files (explicit partition pruning,
 with no directory listing of the whole table). Changes keyed by natural key
@@ -37,7 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.sources.files import parquet_files, path_part, subfolders
+from tillroll.sources.files import exists, parquet_files, path_part, subfolders
 
 _PART = "_part"
 # Folder-map key for folders not split by partition value (e.g. an attached table).
@@ -70,13 +72,16 @@ class Warehouse:
     def state(self) -> dict:
         """The latest commit: {"version": n, "tables": {"ns.table": [folders] or {part: [folders]}}}."""
         if self._state is None:
-            versions = [d for d in subfolders(self.spark, self._log()) if d.startswith("version=")]
-            if versions:
-                latest = max(versions, key=lambda d: int(d.split("=", 1)[1]))
-                record = self.spark.read.text(f"{self._log()}/{latest}").first().value
+            versions = sorted((int(d.split("=", 1)[1]) for d in subfolders(self.spark, self._log())
+                               if d.startswith("version=")), reverse=True)
+            complete = [v for v in versions if exists(self.spark, f"{self._log()}/version={v}/_SUCCESS")]
+            if complete:
+                record = self.spark.read.text(f"{self._log()}/version={complete[0]}").first().value
                 self._state = json.loads(record)
             else:
                 self._state = {"version": 0, "tables": {}}
+            # A record whose write never finished still holds its number: the next commit skips it.
+            self._state["version"] = max([self._state["version"], *versions[:1]])
         return self._state
 
     def commit(self, changes: dict, meta: dict | None = None) -> int:
