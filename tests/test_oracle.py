@@ -48,6 +48,7 @@ CASES = [
     (quality.run_check_row_rules, quality.CHECK_ROW_RULES_SQL),
     (quality.run_check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
     (kpis.run_monthly_revenue, kpis.MONTHLY_REVENUE_SQL),
+    (kpis.run_monthly_revenue_by_country, kpis.MONTHLY_REVENUE_BY_COUNTRY_SQL),
     (kpis.run_aov_by_month, kpis.AOV_BY_MONTH_SQL),
     (kpis.run_top_products_30d, kpis.TOP_PRODUCTS_30D_SQL),
     (kpis.run_undated_orders, kpis.UNDATED_ORDERS_SQL),

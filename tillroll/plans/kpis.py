@@ -50,6 +50,22 @@ def monthly_adjustments(fact_adjustments: DataFrame, dim_date: DataFrame) -> Dat
             .orderBy("year", "month"))
 
 
+def monthly_revenue_by_country(fact_sales: DataFrame, dim_date: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Sales revenue per calendar month and customer country (NULL when the customer is unknown).
+
+    Facts are summed per (day, customer) map-side first, so a wholesaler with
+    a large share of the rows contributes one row per day and task to the
+    shuffle; the small date dimension and the customer dimension are joined
+    to those sums only.
+    """
+    per_day = fact_sales.groupBy("date_key", "customer_sk").agg(F.sum("amount").alias("s"))
+    return (per_day.join(_dated(dim_date), "date_key")
+                   .join(dim_customer.select("customer_sk", "country"), "customer_sk", "left")
+                   .groupBy("year", "month", month_label("full_date").alias("month_label"), "country")
+                   .agg(F.sum("s").cast(REVENUE_TYPE).alias("revenue"))
+                   .orderBy("year", "month", "country"))
+
+
 def invoice_totals(fact_sales: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Per invoice: total amount, earliest sale day and number of lines (dated rows only).
 
@@ -166,6 +182,11 @@ def run_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_revenue(t.fact_sales, t.dim_date)
 
 
+def run_monthly_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return monthly_revenue_by_country(t.fact_sales, t.dim_date, t.dim_customer)
+
+
 def run_aov_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return aov_by_month(t.fact_sales, t.dim_date)
@@ -221,6 +242,14 @@ FROM fact_sales f JOIN dim_date d ON d.date_key = f.date_key
 GROUP BY 1, 2, 3 ORDER BY 1, 2
 """
 
+MONTHLY_REVENUE_BY_COUNTRY_SQL = """
+SELECT d.year, d.month, strftime(d.full_date, '%Y-%m') AS month_label, c.country,
+       CAST(sum(f.amount) AS DECIMAL(24,4)) AS revenue
+FROM fact_sales f JOIN dim_date d ON d.date_key = f.date_key
+LEFT JOIN dim_customer c ON c.customer_sk = f.customer_sk
+GROUP BY 1, 2, 3, 4 ORDER BY 1, 2, 4
+"""
+
 INVOICE_TOTALS_SQL = """
 SELECT f.invoice_no, CAST(sum(f.amount) AS DECIMAL(24,4)) AS invoice_amount,
        min(d.full_date) AS order_date, count(*) AS n_lines
