@@ -18,6 +18,7 @@ CASES = [
     (extract.run_extract_order_items, extract.EXTRACT_ORDER_ITEMS_SQL),
     (extract.run_feed_row_loss, extract.FEED_ROW_LOSS_SQL),
     (extract.run_duplicate_feed_rows, extract.DUPLICATE_FEED_ROWS_SQL),
+    (extract.run_returns_by_month, extract.RETURNS_BY_MONTH_SQL),
     (extract.run_resent_feed_files, extract.RESENT_FEED_FILES_SQL),
     (extract.run_feed_customers_many_countries, extract.FEED_CUSTOMERS_MANY_COUNTRIES_SQL),
     (staging.run_latest_batch_id, staging.LATEST_BATCH_SQL),

@@ -103,6 +103,30 @@ def feed_row_loss(feed_lines: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(LOSS_RULES)}, {stack}) as (rule, n_rows)")
 
 
+def returns_by_month(feed_lines: DataFrame) -> DataFrame:
+    """Credit notes per month of their invoice date: the returns that never reach the facts.
+
+    Credit-note lines are feed rows whose invoice number starts with 'C'
+    (the prefix filter is pushed into the scan). Rows landed twice under the
+    same file and line count once. Per year and month of the parsed date
+    (undated lines are left out): credit notes, lines, units returned and
+    value returned (both as positive numbers, quantity times price).
+    """
+    credit = (feed_lines.where(F.col("InvoiceNo").startswith("C"))
+                        .dropDuplicates(["file_name", "line_number"]))
+    typed = credit.select(F.col("InvoiceNo").alias("invoice_no"),
+                          parse_feed_date("InvoiceDate").alias("d"),
+                          try_quantity("Quantity").alias("q"), try_price("UnitPrice").alias("p"))
+    return (typed.where(F.col("d").isNotNull())
+                 .groupBy(F.year("d").alias("year"), F.month("d").alias("month"),
+                          F.date_format("d", "yyyy-MM").alias("month_label"))
+                 .agg(F.count_distinct("invoice_no").alias("n_credit_notes"),
+                      F.count(F.lit(1)).alias("n_lines"),
+                      (-F.sum("q")).cast("bigint").alias("units_returned"),
+                      (-F.sum(F.col("q") * F.col("p"))).cast("decimal(24,4)").alias("value_returned"))
+                 .orderBy("year", "month"))
+
+
 def duplicate_feed_rows(feed_lines: DataFrame) -> DataFrame:
     """(file_name, line_number) pairs landed more than once, with their number of copies."""
     return (feed_lines.groupBy("file_name", "line_number").agg(F.count(F.lit(1)).alias("copies"))
@@ -190,6 +214,11 @@ def run_feed_row_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_row_loss(TableFolder(spark, tables_dir).feed_lines)
 
 
+def run_returns_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return returns_by_month(TableFolder(spark, tables_dir).feed_lines)
+
+
 def run_duplicate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return duplicate_feed_rows(TableFolder(spark, tables_dir).feed_lines)
@@ -265,6 +294,18 @@ SELECT rule, n_rows FROM (
   UNION ALL SELECT 'adjustment', count(*) FILTER (WHERE p < 0 OR StockCode = 'B') FROM f)
 """
 
+RETURNS_BY_MONTH_SQL = f"""
+WITH c AS (
+  SELECT InvoiceNo, {FEED_DATE_SQL.format(c='InvoiceDate')} AS d, {INT_TEXT_SQL.format(c='Quantity')} AS q,
+         CAST(UnitPrice AS DECIMAL(12,4)) AS p,
+         row_number() OVER (PARTITION BY file_name, line_number) AS copy
+  FROM feed_lines WHERE starts_with(InvoiceNo, 'C'))
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, strftime(d, '%Y-%m') AS month_label,
+       count(DISTINCT InvoiceNo) AS n_credit_notes, count(*) AS n_lines,
+       CAST(-sum(q) AS BIGINT) AS units_returned, CAST(-sum(q * p) AS DECIMAL(24,4)) AS value_returned
+FROM c WHERE copy = 1 AND d IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 1, 2
+"""
+
 DUPLICATE_FEED_ROWS_SQL = """
 SELECT file_name, line_number, count(*) AS copies
 FROM feed_lines GROUP BY file_name, line_number HAVING count(*) > 1
