@@ -56,6 +56,7 @@ CASES = [
     (kpis.run_duplicate_raw_customers, kpis.DUPLICATE_RAW_CUSTOMERS_SQL),
     (kpis.run_invoice_totals, kpis.INVOICE_TOTALS_SQL),
     (kpis.run_sales_star_join, kpis.SALES_STAR_JOIN_SQL),
+    (kpis.run_late_invoices, kpis.LATE_INVOICES_SQL),
     (kpis.run_monthly_adjustments, kpis.MONTHLY_ADJUSTMENTS_SQL),
     (kpis.run_raw_customers_many_countries, kpis.RAW_CUSTOMERS_MANY_COUNTRIES_SQL),
     (kpis.run_orphan_order_items, kpis.ORPHAN_ORDER_ITEMS_SQL),

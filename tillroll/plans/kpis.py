@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.cleaning import blank_to_null, month_label, try_numeric_id
+from tillroll.functions.cleaning import blank_to_null, month_label, try_numeric_id, try_staging_date
 from tillroll.operators.merge import find_orphans
 from tillroll.operators.ranking import top_k
 from tillroll.session import configure
@@ -141,6 +141,26 @@ def raw_customers_many_countries(raw_customers: DataFrame) -> DataFrame:
                 .where(F.col("n_countries") >= 2))
 
 
+def late_invoices(raw_orders: DataFrame, min_days: int = 2) -> DataFrame:
+    """Invoices that first landed ``min_days`` or more days after their invoice date, with the delay.
+
+    Per cleaned invoice number (aggregated map-side): its earliest parseable
+    date over all batches and its first ingestion time; undated invoices and
+    rows without an ingestion time are left out.
+    """
+    rows = raw_orders.select(blank_to_null("invoice_no").alias("invoice_no"),
+                             try_staging_date(blank_to_null("invoice_date")).alias("invoice_date"),
+                             "ingestion_time")
+    per_invoice = (rows.where(F.col("invoice_no").isNotNull())
+                       .groupBy("invoice_no")
+                       .agg(F.min("invoice_date").alias("invoice_date"),
+                            F.min("ingestion_time").alias("first_landed")))
+    delay = F.datediff(F.to_date("first_landed"), F.to_date("invoice_date"))
+    return (per_invoice.where(F.col("invoice_date").isNotNull() & F.col("first_landed").isNotNull())
+                       .withColumn("delay_days", delay)
+                       .where(F.col("delay_days") >= min_days))
+
+
 def sales_star_join(fact_sales: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
                     dim_customer: DataFrame) -> DataFrame:
     """Sale lines with calendar, product and customer attributes (customer may be NULL)."""
@@ -210,6 +230,10 @@ def run_invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invoice_totals(t.fact_sales, t.dim_date)
 
 
+def run_late_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_invoices(_tables(spark, tables_dir).raw_orders)
+
+
 def run_sales_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return sales_star_join(t.fact_sales, t.dim_date, t.dim_product, t.dim_customer)
@@ -291,6 +315,23 @@ SELECT customer_id, count(DISTINCT country) AS n_countries, count(DISTINCT batch
 WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(DISTINCT country) >= 2
 """
 
+LATE_INVOICES_SQL = """
+WITH r AS (
+  SELECT nullif(trim(invoice_no), '') AS invoice_no,
+         CASE WHEN nullif(trim(invoice_date), '') IS NULL THEN NULL
+              WHEN contains(invoice_date, '/') THEN try_strptime(trim(invoice_date),
+                   ['%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M', '%d/%m/%Y'])
+              ELSE try_strptime(trim(invoice_date), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d']) END AS d,
+         ingestion_time
+  FROM raw_orders),
+p AS (SELECT invoice_no, min(d) AS invoice_date, min(ingestion_time) AS first_landed
+      FROM r WHERE invoice_no IS NOT NULL GROUP BY invoice_no)
+SELECT invoice_no, invoice_date, first_landed,
+       CAST(date_diff('day', CAST(invoice_date AS DATE), CAST(first_landed AS DATE)) AS INTEGER) AS delay_days
+FROM p WHERE invoice_date IS NOT NULL AND first_landed IS NOT NULL
+  AND date_diff('day', CAST(invoice_date AS DATE), CAST(first_landed AS DATE)) >= 2
+"""
+
 SALES_STAR_JOIN_SQL = """
 SELECT f.invoice_no, f.line_no, d.full_date, d.year, d.month, p.stock_code, p.description,
        c.customer_id, c.country, f.quantity, f.amount
