@@ -19,8 +19,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Buckets bound the rows numbered in one window group: dimensions gain few new
+# keys per load; facts may take a whole history at once, so they use many
+# buckets (a trillion rows is ~15 million per bucket), at the price of larger
+# gaps between keys, which a bigint absorbs.
 DIMENSION_BUCKETS = 64
-FACT_BUCKETS = 1024
+FACT_BUCKETS = 1 << 16
 
 
 def assign_surrogate_keys(df: DataFrame, natural_keys: Sequence[str], sk: str, start: Column,
