@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import BLANKS, ascii_lower, read
+from tillroll.llm.tables import BLANKS, ascii_lower, read, written
 
 
 def _lines(text: Column) -> Column:
@@ -35,7 +35,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Only hashes, ids and positions are shuffled. Documents are counted per
     (line, document) first, so a line standing in a third of all documents is
-    summed in many tasks.
+    summed in many tasks. The lines to drop are written first: their number is then
+    known, and the join with them can be spread however often one line stands.
     """
     keys = (docs.select(*_identity(id_col, text_col),
                         F.posexplode(_lines(ascii_lower(F.col(text_col)))).alias("_pos", "_line"))
@@ -43,9 +44,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .where(F.char_length("_line") >= min_chars)
             .select("_id", "_text_hash", "_pos", F.xxhash64("_line").alias("_k1"),
                     F.xxhash64(F.lit(min_chars), "_line").alias("_k2")))
-    common = (keys.groupBy("_k1", "_k2")
-              .agg(F.count_distinct("_id").alias("_docs"), F.max("_id").alias("_keeper"))
-              .where(F.col("_docs") >= min_docs).select("_k1", "_k2", "_keeper"))
+    common = written(keys.groupBy("_k1", "_k2")
+                     .agg(F.count_distinct("_id").alias("_docs"), F.max("_id").alias("_keeper"))
+                     .where(F.col("_docs") >= min_docs).select("_k1", "_k2", "_keeper"), "common-lines")
     return (keys.join(common, ["_k1", "_k2"]).where(~F.col("_id").eqNullSafe(F.col("_keeper")))
             .groupBy("_id", "_text_hash").agg(F.collect_set(F.col("_pos") + 1).alias("_dropped")))
 
