@@ -41,7 +41,7 @@ END = np.uint64(0x7F4A7C159E3779B9)
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 #: Text a block holds, and so the size of the automaton part a task builds.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 5_000_000
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +60,18 @@ def _keys(tokens: np.ndarray) -> np.ndarray:
     return np.concatenate([tokens | np.uint64(1), mix(mix(before, _PAIR), tokens) & ~np.uint64(1)])
 
 
+def _small(counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Counts in a byte each, and in full those that don't fit."""
+    return np.minimum(counts, 255).astype(np.uint8).tobytes(), counts[counts >= 255].astype(np.uint32).tobytes()
+
+
+def _full(small: list[bytes], large: list[bytes]) -> np.ndarray:
+    """The counts of several ``_small`` pairs, one after the other."""
+    out = np.frombuffer(b"".join(small), np.uint8).astype(np.uint32)
+    out[out == 255] = np.frombuffer(b"".join(large), np.uint32)
+    return out
+
+
 def _ask(block: pa.Table, parts: int) -> pa.Table:
     """The distinct keys of a block, cut by range, with how often its training texts hold them."""
     tokens, first = _tokens(lower_texts(block["text"]))
@@ -75,11 +87,12 @@ def _ask(block: pa.Table, parts: int) -> pa.Table:
     part = (every >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
     cuts = np.append(run_starts(part), len(part))
     spans = list(zip(cuts, cuts[1:], strict=False))
+    small, large = zip(*[_small(counts[a:b]) for a, b in spans], strict=True)
     return pa.table({
         "block": pa.array(np.full(len(spans), block["block"][0].as_py(), np.int64)),
         "part": pa.array(part[cuts[:-1]].astype(np.int64)),
         "keys": pa.array([every[a:b].tobytes() for a, b in spans], pa.binary()),
-        "counts": pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary()),
+        "counts": pa.array(small, pa.binary()), "large": pa.array(large, pa.binary()),
     })
 
 
@@ -93,13 +106,14 @@ def _answer(asked: pa.Table) -> pa.Table:
     every = np.sort(np.concatenate(keys))
     every = every[run_starts(every)]
     total, places = np.zeros(len(every), np.uint32), []
-    for own, counts in zip(keys, asked["counts"].to_pylist(), strict=True):
+    for own, counts, large in zip(keys, asked["counts"].to_pylist(), asked["large"].to_pylist(), strict=True):
         places.append(np.searchsorted(every, own).astype(np.uint32))
-        total[places[-1]] += np.frombuffer(counts, np.uint32)
+        total[places[-1]] += _full([counts], [large])
     words = int(np.count_nonzero((every & np.uint64(1)).astype(bool) & (total > 0)))
+    small, large = zip(*[_small(total[p]) for p in places], strict=True)
     return pa.table({
         "block": asked["block"], "part": asked["part"],
-        "totals": pa.array([total[p].tobytes() for p in places], pa.binary()),
+        "totals": pa.array(small, pa.binary()), "large": pa.array(large, pa.binary()),
         "words": pa.array([words] + [0] * (len(places) - 1), pa.int64()),
     })
 
@@ -112,7 +126,7 @@ def _traverse(block: pa.Table, answers: pa.Table, train_tokens: int, strength: f
     ordered = keys[order]
     runs = run_starts(ordered)
     answers = answers.sort_by("part")
-    totals = np.frombuffer(b"".join(answers["totals"].to_pylist()), np.uint32)
+    totals = _full(answers["totals"].to_pylist(), answers["large"].to_pylist())
     held = np.empty(len(keys), np.float64)
     held[order] = np.repeat(totals, np.diff(np.append(runs, len(keys))))
     word, pair = held[:len(tokens)], held[len(tokens):]
@@ -158,8 +172,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
     id_type = docs.schema[id_col].dataType.simpleString()
     asked = dealt.groupBy("block").applyInArrow(
-        lambda block: _ask(block, blocks), "block long, part long, keys binary, counts binary")
-    answers = asked.groupBy("part").applyInArrow(_answer, "block long, part long, totals binary, words long")
+        lambda block: _ask(block, blocks), "block long, part long, keys binary, counts binary, large binary")
+    answers = asked.groupBy("part").applyInArrow(_answer, "block long, part long, totals binary, large binary, words long")
     scored = written(dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         lambda block, told: _traverse(block, told, train_tokens, strength, discount),
         f"id {id_type}, learn boolean, n_tokens long, n_known long, plain double, arcs double, words long"), "scores")
