@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.sampling import training_rows
-from tillroll.llm.tables import read
+from tillroll.llm.tables import read, written
 from tillroll.llm.words import NOT_ALNUM, hash_spans, lower_texts, pieces, split_words
 
 #: Words that tell kinds of toxicity apart where labels only say "toxic".
@@ -150,34 +150,40 @@ def chain_probabilities(chain: Chain, x: np.ndarray) -> np.ndarray:
     return x[:, given:]
 
 
-def fit(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str = "doc_id", text_col: str = "text",
-        per_label: int = 8000, most_terms: int = 500, least_docs: int = 3) -> Chain | None:
-    """Fit on up to ``per_label`` toxic and as many other labelled documents.
+def fit(docs: DataFrame, labels: DataFrame, categories: list[str], kinds: dict[str, tuple[str, ...]] | None = None,
+        id_col: str = "doc_id", text_col: str = "text", per_label: int = 5000, most_terms: int = 300,
+        least_docs: int = 3) -> Chain | None:
+    """Fit on about ``per_label`` toxic and as many other labelled documents.
 
-    ``labels`` holds the id and a 0/1 column for each category; a document is toxic
-    if any of them is 1. Returns None without labelled documents.
+    ``labels`` holds the id and a 0/1 column for each category that isn't one of
+    ``kinds``; a document is toxic if any of them is 1. A toxic document is of a kind
+    if one of the kind's words stands in it, so it can be of several kinds or of
+    none. Returns None without labelled documents.
     """
-    marks = labels.select(F.col(id_col), *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(f"c{i}") for i, c in enumerate(categories)])
-    worst = F.greatest(F.lit(0), *[F.col(f"c{i}") for i in range(len(categories))])
-    sample = training_rows(marks, id_col, worst, per_label)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    known = texts.join(F.broadcast(sample), "id").withColumn("any", F.col("label") > 0)
+    kinds = kinds or {}
+    given = [c for c in categories if c not in kinds]
+    marks = labels.where(F.coalesce(*given).isNotNull()).select(id_col, *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in given])
+    sample = training_rows(marks, id_col, F.greatest(F.lit(0), *given), per_label, tuple(given))
+    toxic = F.col("label") > 0
+    found = [(toxic & F.col("text").rlike(rf"(?i)\b({'|'.join(kinds[c])})\b") if c in kinds else F.col(c) > 0).alias(f"c{i}")
+             for i, c in enumerate(categories)]
+    known = written(docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).join(F.broadcast(sample), "id")
+                    .select("id", "text", "weight", toxic.alias("any"), F.array(*found).alias("marks")), "labelled")
     terms = _term_counts(known, most_terms, least_docs)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text"):
                 rows = presence(part.column("text"), terms).astype(bool)
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("weight"),
-                                                  pa.array([np.packbits(r).tobytes() for r in rows], pa.binary())], ["id", "weight", "held"])
+                yield pa.RecordBatch.from_arrays([part.column("weight"), part.column("marks"),
+                                                  pa.array([np.packbits(r).tobytes() for r in rows], pa.binary())], ["weight", "marks", "held"])
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    held = known.select("id", "text", "weight").mapInArrow(described, f"id {id_type}, weight double, held binary")
-    rows = held.join(marks.withColumnRenamed(id_col, "id"), "id").orderBy(F.xxhash64("id"), "id").collect()
+    rows = (known.orderBy(F.xxhash64("id"), "id").select("text", "weight", "marks")
+            .mapInArrow(described, "weight double, marks array<boolean>, held binary").collect())
     if not rows:
         return None
     x = np.unpackbits(np.array([np.frombuffer(r["held"], np.uint8) for r in rows]).reshape(len(rows), -1), axis=1)[:, :len(terms)]
-    y = np.array([[r[f"c{i}"] for i in range(len(categories))] for r in rows], np.float32)
+    y = np.array([r["marks"] for r in rows], np.float32)
     return train_chain(x.astype(np.float32), y, np.array([r["weight"] for r in rows]), categories, terms)
 
 
@@ -197,23 +203,9 @@ def score_toxicity(docs: DataFrame, chain: Chain | None, categories: list[str],
     return rows.mapInArrow(scored, schema).withColumnsRenamed(dict(zip(names, categories, strict=True)))
 
 
-def kinds_of_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id`` with 0/1 columns for each kind and ``toxic``, from labels that only say toxic.
-
-    A toxic document is of a kind if one of the kind's words stands in it, so it
-    can be of several kinds or of none.
-    """
-    toxic = labels.where("toxic = 1").select("doc_id")
-    found = docs.select("doc_id", "text").join(toxic, "doc_id").select(
-        "doc_id", *[F.col("text").rlike(rf"(?i)\b({'|'.join(words)})\b").cast("int").alias(kind) for kind, words in KINDS.items()])
-    kinds = found.groupBy("doc_id").agg(*[F.max(k).alias(k) for k in KINDS])
-    return labels.where("toxic is not null").select("doc_id", "toxic").join(kinds, "doc_id", "left").select(
-        "doc_id", *[F.coalesce(k, F.lit(0)).alias(k) for k in KINDS], "toxic")
-
-
 def learn_kinds(docs: DataFrame, labels: DataFrame) -> Chain | None:
     """The chain for the kinds of toxicity and, last, for ``toxic`` itself."""
-    return fit(docs, kinds_of_toxic(docs, labels), [*KINDS, "toxic"])
+    return fit(docs, labels, [*KINDS, "toxic"], KINDS)
 
 
 def drop_toxic(docs: DataFrame, chain: Chain | None, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:

@@ -26,7 +26,7 @@ _SHIFT = np.uint64(29)
 
 #: Texts are worked on in pieces of about this many bytes, so that a task's
 #: memory follows the piece (or the longest single text), not the batch.
-PIECE_BYTES = 8_000_000
+PIECE_BYTES = 4_000_000
 
 
 class Texts(NamedTuple):
