@@ -17,6 +17,9 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    # Python workers find the library from any working directory.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join([root, *filter(None, [os.environ.get("PYTHONPATH")])])
     scratch = tempfile.mkdtemp(prefix="tillroll-tests-")
     session = (SparkSession.builder.master("local[*]")
                .appName("tillroll-tests")

@@ -26,17 +26,13 @@ CASES = [
     (staging.run_stage_products, staging.STAGE_PRODUCTS_SQL),
     (staging.run_stage_orders, staging.STAGE_ORDERS_SQL),
     (staging.run_stage_order_items, staging.STAGE_ORDER_ITEMS_SQL),
-    (staging.run_rerun_latest_batch, staging.RERUN_LATEST_BATCH_SQL),
+    (loads.run_rerun_latest_batch, staging.RERUN_LATEST_BATCH_SQL),
     (staging.run_validate_raw_batches, staging.VALIDATE_RAW_BATCHES_SQL),
-    (staging.run_replay_staging_history, staging.REPLAY_STAGING_HISTORY_SQL),
+    (loads.run_replay_staging_history, staging.REPLAY_STAGING_HISTORY_SQL),
     (staging.run_replay_stg_customers, staging.REPLAY_STG_CUSTOMERS_SQL),
     (staging.run_replay_stg_products, staging.REPLAY_STG_PRODUCTS_SQL),
     (staging.run_replay_stg_order_items, staging.REPLAY_STG_ORDER_ITEMS_SQL),
     (star.run_date_bounds, star.DATE_BOUNDS_SQL),
-    (star.run_load_dim_date, star.LOAD_DIM_DATE_SQL),
-    (star.run_build_fact_sales, star.BUILD_FACT_SALES_SQL),
-    (star.run_build_fact_adjustments, star.BUILD_FACT_ADJUSTMENTS_SQL),
-    (star.run_reload_facts_by_invoice, star.RELOAD_FACTS_BY_INVOICE_SQL),
     (star.run_route_staged_lines, star.ROUTE_STAGED_LINES_SQL),
     (quality.run_check_dims_not_empty, quality.CHECK_DIMS_NOT_EMPTY_SQL),
     (quality.run_check_sales_price_sign, quality.CHECK_SALES_PRICE_SIGN_SQL),

@@ -119,21 +119,3 @@ def test_monthly_revenue_sums_to_the_dated_fact_total(spark, amounts):
                                   schemas.FACT_SALES)
     total = sum(r.revenue for r in monthly_revenue(facts, dim).collect())
     assert total == sum((a for k, a in amounts if k != 20240399), Decimal(0))
-
-
-@SETTINGS
-@given(lines=st.lists(st.tuples(st.sampled_from(["1", "2", "3"]), st.text("ABCxyz019", min_size=1, max_size=3)),
-                      min_size=1, max_size=60, unique=True),
-       split_above=st.integers(1, 10), slices=st.integers(1, 6))
-def test_numbering_in_slices_equals_numbering_by_window(spark, lines, split_above, slices):
-    from tillroll.operators.ranking import number_lines
-
-    df = spark.createDataFrame(lines, "invoice_no string, stock_code string")
-    by_window = {(r.invoice_no, r.stock_code): r.line_no
-                 for r in number_lines(df, split_above=None).collect()}
-    in_slices = {(r.invoice_no, r.stock_code): r.line_no
-                 for r in number_lines(df, split_above=split_above, slices=slices).collect()}
-    assert in_slices == by_window
-    for inv in {i for i, _ in lines}:
-        codes = sorted(c.encode() for i, c in lines if i == inv)
-        assert [by_window[(inv, c.decode())] for c in codes] == list(range(1, len(codes) + 1))

@@ -7,59 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import shared_dir
 
-# Groups with more rows than this are numbered in slices instead of in one task.
-SPLIT_ABOVE = 1_000_000
-
-
-def _number_within(df: DataFrame, keys: list[str], order: str, out: str) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first())
-    return df.withColumn(out, F.row_number().over(w))
-
-
-def _number_in_slices(df: DataFrame, group: str, order: str, out: str, slices: int) -> DataFrame:
-    """Number very large groups without sending a whole group to one task.
-
-    Rows are range-partitioned on (group, order), so a large group spans
-    several partitions that hold consecutive ranges of its order key; the
-    partitioned rows are checkpointed so every later read sees the same
-    partition ids. Each (partition, group) slice is numbered on its own, and the
-    row counts of the slices before it (a small table, one row per slice) give
-    its offset.
-    """
-    shared_dir(df.sparkSession)
-    sliced = (df.repartitionByRange(slices, F.col(group), F.col(order).asc_nulls_first())
-                .withColumn("_slice", F.spark_partition_id())
-                .checkpoint())
-    sizes = sliced.groupBy("_slice", group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_slice", group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = _number_within(sliced, ["_slice", group], order, "_local")
-    return (local.join(offsets, ["_slice", group])
-                 .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
-                 .drop("_slice", "_offset", "_local"))
-
-
-def number_lines(df: DataFrame, group: str = "invoice_no", order: str = "stock_code", out: str = "line_no",
-                 split_above: int | None = SPLIT_ABOVE, slices: int | None = None) -> DataFrame:
+def number_lines(df: DataFrame, group: str = "invoice_no", order: str = "stock_code", out: str = "line_no") -> DataFrame:
     """Number each group's rows from 1 in ``order`` (binary, i.e. code-point, string order).
 
-    Groups up to ``split_above`` rows are numbered by a window over the group.
-    Larger groups (found by a per-group count, aggregated map-side) are
-    numbered in slices, so one huge group never lands in a single task.
-    ``split_above=None`` always uses the window.
+    An invoice has at most one line per stock code, so a group stays small.
     """
-    if split_above is None:
-        return _number_within(df, [group], order, out)
-    large = (df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
-               .where(F.col("_rows") > split_above).select(group))
-    if large.isEmpty():
-        return _number_within(df, [group], order, out)
-    regular = _number_within(df.join(large, group, "left_anti"), [group], order, out)
-    parts = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heavy = _number_in_slices(df.join(large, group, "left_semi"), group, order, out, parts)
-    return regular.unionByName(heavy)
+    return df.withColumn(out, F.row_number().over(Window.partitionBy(group).orderBy(F.col(order).asc_nulls_first())))
 
 
 def top_k(df: DataFrame, measure: str, k: int, tie_break: Sequence[Column]) -> DataFrame:

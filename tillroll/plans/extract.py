@@ -108,12 +108,13 @@ def returns_by_month(feed_lines: DataFrame) -> DataFrame:
 
     Credit-note lines are feed rows whose invoice number starts with 'C'
     (the prefix filter is pushed into the scan). Rows landed twice under the
-    same file and line count once. Per year and month of the parsed date
+    same file and line count once, and files sent again not at all. Per year and month of the parsed date
     (undated lines are left out): credit notes, lines, units returned and
     value returned (both as positive numbers, quantity times price).
     """
     credit = (feed_lines.where(F.col("InvoiceNo").startswith("C"))
-                        .dropDuplicates(["file_name", "line_number"]))
+                        .dropDuplicates(["file_name", "line_number"])
+                        .join(resent_feed_files(feed_lines).select("file_name").distinct(), "file_name", "left_anti"))
     typed = credit.select(F.col("InvoiceNo").alias("invoice_no"),
                           parse_feed_date("InvoiceDate").alias("d"),
                           try_quantity("Quantity").alias("q"), try_price("UnitPrice").alias("p"))
@@ -294,18 +295,6 @@ SELECT rule, n_rows FROM (
   UNION ALL SELECT 'adjustment', count(*) FILTER (WHERE p < 0 OR StockCode = 'B') FROM f)
 """
 
-RETURNS_BY_MONTH_SQL = f"""
-WITH c AS (
-  SELECT InvoiceNo, {FEED_DATE_SQL.format(c='InvoiceDate')} AS d, {INT_TEXT_SQL.format(c='Quantity')} AS q,
-         CAST(UnitPrice AS DECIMAL(12,4)) AS p,
-         row_number() OVER (PARTITION BY file_name, line_number) AS copy
-  FROM feed_lines WHERE starts_with(InvoiceNo, 'C'))
-SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, strftime(d, '%Y-%m') AS month_label,
-       count(DISTINCT InvoiceNo) AS n_credit_notes, count(*) AS n_lines,
-       CAST(-sum(q) AS BIGINT) AS units_returned, CAST(-sum(q * p) AS DECIMAL(24,4)) AS value_returned
-FROM c WHERE copy = 1 AND d IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 1, 2
-"""
-
 DUPLICATE_FEED_ROWS_SQL = """
 SELECT file_name, line_number, count(*) AS copies
 FROM feed_lines GROUP BY file_name, line_number HAVING count(*) > 1
@@ -335,3 +324,16 @@ SELECT customer_id, count(DISTINCT country) AS n_countries FROM (
 WHERE customer_id IS NOT NULL AND country IS NOT NULL
 GROUP BY customer_id HAVING count(DISTINCT country) >= 2
 """
+
+RETURNS_BY_MONTH_SQL = f"""
+WITH c AS (
+  SELECT InvoiceNo, {FEED_DATE_SQL.format(c='InvoiceDate')} AS d, {INT_TEXT_SQL.format(c='Quantity')} AS q,
+         CAST(UnitPrice AS DECIMAL(12,4)) AS p,
+         row_number() OVER (PARTITION BY file_name, line_number) AS copy
+  FROM feed_lines WHERE starts_with(InvoiceNo, 'C')
+    AND file_name NOT IN (SELECT file_name FROM ({RESENT_FEED_FILES_SQL}) AS resent))
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, strftime(d, '%Y-%m') AS month_label,
+       count(DISTINCT InvoiceNo) AS n_credit_notes, count(*) AS n_lines,
+       CAST(-sum(q) AS BIGINT) AS units_returned, CAST(-sum(q * p) AS DECIMAL(24,4)) AS value_returned
+FROM c WHERE copy = 1 AND d IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 1, 2
+"""

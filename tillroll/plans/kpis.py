@@ -109,7 +109,8 @@ def top_products(fact_sales: DataFrame, dim_product: DataFrame, dim_date: DataFr
     neither join moves fact rows across the network.
     """
     window = trailing_days(dim_date, days).select("date_key")
-    per_product = (fact_sales.join(window, "date_key", "left_semi")
+    since = window.select(F.min("date_key")).scalar()
+    per_product = (fact_sales.where(F.col("date_key") >= since).join(window, "date_key", "left_semi")
                              .groupBy("product_sk")
                              .agg(F.sum("amount").alias("s"), F.sum("quantity").alias("q")))
     named = (per_product.join(dim_product.select("product_sk", "stock_code", "description"), "product_sk")
@@ -260,10 +261,10 @@ def run_batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the same results in SQL, over tables registered under their names -----------------------
 
 MONTHLY_REVENUE_SQL = """
-SELECT d.year, d.month, strftime(d.full_date, '%Y-%m') AS month_label,
-       CAST(sum(f.amount) AS DECIMAL(24,4)) AS revenue
-FROM fact_sales f JOIN dim_date d ON d.date_key = f.date_key
-GROUP BY 1, 2, 3 ORDER BY 1, 2
+WITH per_day AS (SELECT date_key, sum(amount) AS amount FROM fact_sales GROUP BY date_key)
+SELECT year, month, printf('%04d-%02d', year, month) AS month_label, CAST(sum(amount) AS DECIMAL(24,4)) AS revenue
+FROM per_day JOIN dim_date USING (date_key)
+GROUP BY year, month ORDER BY year, month
 """
 
 MONTHLY_REVENUE_BY_COUNTRY_SQL = """
@@ -282,26 +283,27 @@ GROUP BY f.invoice_no
 """
 
 AOV_BY_MONTH_SQL = """
-WITH inv AS (
-  SELECT f.invoice_no, sum(f.amount) AS invoice_amount, min(d.full_date) AS order_date
-  FROM fact_sales f JOIN dim_date d ON d.date_key = f.date_key GROUP BY f.invoice_no)
-SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
-       strftime(order_date, '%Y-%m') AS month_label,
-       CAST(round(sum(invoice_amount) / count(*), 8) AS DECIMAL(28,8)) AS aov
-FROM inv GROUP BY 1, 2, 3 ORDER BY 1, 2
+WITH totals AS (SELECT invoice_no, min(date_key) AS date_key, CAST(sum(amount) AS DECIMAL(24,4)) AS total
+                FROM fact_sales SEMI JOIN dim_date USING (date_key) GROUP BY invoice_no)
+SELECT year, month, printf('%04d-%02d', year, month) AS month_label, CAST(avg(total) AS DECIMAL(28,8)) AS aov
+FROM totals JOIN dim_date USING (date_key)
+GROUP BY year, month ORDER BY year, month
 """
 
 TOP_PRODUCTS_30D_SQL = """
-WITH cut AS (SELECT max(full_date) - INTERVAL 30 DAY AS d_from FROM dim_date)
-SELECT p.stock_code, p.description, CAST(sum(f.amount) AS DECIMAL(24,4)) AS revenue_30d,
-       CAST(sum(f.quantity) AS BIGINT) AS qty_30d
-FROM fact_sales f
-JOIN dim_product p ON p.product_sk = f.product_sk
-JOIN dim_date d ON d.date_key = f.date_key, cut
-WHERE d.full_date > cut.d_from
-GROUP BY 1, 2 ORDER BY revenue_30d DESC, stock_code LIMIT 20
+WITH recent AS (SELECT date_key FROM dim_date
+                WHERE full_date + INTERVAL 30 DAY > (SELECT max(full_date) FROM dim_date)),
+sold AS (SELECT product_sk, sum(amount) AS amount, sum(quantity) AS units
+         FROM fact_sales SEMI JOIN recent USING (date_key) GROUP BY product_sk)
+SELECT stock_code, description, CAST(sum(amount) AS DECIMAL(24,4)) AS revenue_30d, CAST(sum(units) AS BIGINT) AS qty_30d
+FROM sold JOIN dim_product USING (product_sk)
+GROUP BY stock_code, description ORDER BY revenue_30d DESC, stock_code LIMIT 20
 """
 
+#: The KPI views' statements over the tables fact_sales, dim_date and dim_product.
+VIEW_SQL = {"v_monthly_revenue": MONTHLY_REVENUE_SQL, "v_aov_by_month": AOV_BY_MONTH_SQL,
+            "v_top_products_30d": TOP_PRODUCTS_30D_SQL}
+
 UNDATED_ORDERS_SQL = "SELECT invoice_no, customer_id FROM stg_orders WHERE invoice_date IS NULL"
 
 DUPLICATE_RAW_CUSTOMERS_SQL = """

@@ -17,6 +17,8 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from tillroll import schemas
 from tillroll.operators.keys import FACT_BUCKETS, assign_surrogate_keys, current_max
 from tillroll.plans import kpis, quality, staging, star
 from tillroll.plans.extract import extract_all
-from tillroll.session import configure, new_run_dir
+from tillroll.session import configure, new_run_dir, shared_dir, utc_literal
 from tillroll.sources.feed import read_feed
 from tillroll.sources.tables import TableFolder
 from tillroll.sources.warehouse import Warehouse, month_of
@@ -133,7 +135,7 @@ def land_feed(wh: Warehouse, feed_lines: DataFrame, batch_id: int, ingestion_tim
                              for e, df in extracts.items()})
         extracts = {e: read_entity_csv(wh.spark, e, p) for e, p in paths.items()}
     stamp = {"batch_id": F.lit(batch_id).cast("bigint"),
-             "ingestion_time": F.lit(ingestion_time).cast("timestamp")}
+             "ingestion_time": utc_literal(ingestion_time)}
     changes = in_parallel({RAW[e]: (lambda e=e, df=df: wh.write_landing(RAW[e], df.withColumns(stamp)))
                            for e, df in extracts.items()})
     wh.commit(changes)
@@ -253,6 +255,21 @@ def publish_views(spark: SparkSession, fact_sales: DataFrame, dim_date: DataFram
     return out
 
 
+def publish_live_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the three KPI views in SQL over the tables' paths; report their row counts.
+
+    Such a view lists the files anew for every query, so later loads show through.
+    """
+    folder = TableFolder(spark, tables_dir)
+    counts = []
+    for view, sql in kpis.VIEW_SQL.items():
+        for name in ("fact_sales", "dim_date", "dim_product"):
+            sql = re.sub(rf"(FROM|JOIN) {name}\b", rf"\1 parquet.`{folder.path(name)}` AS {name}", sql)
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {sql}")
+        counts.append(spark.table(view).agg(F.count("*").alias("n_rows")).select(F.lit(view).alias("view_name"), "n_rows"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def refresh_warehouse(wh: Warehouse, batch_id: int | None = None, now: dt.datetime | None = None) -> list:
     """Staging → dimensions and facts for one batch, then the quality gate, then the views.
 
@@ -263,8 +280,7 @@ def refresh_warehouse(wh: Warehouse, batch_id: int | None = None, now: dt.dateti
     """
     spark = wh.spark
     b = latest_batch(wh) if batch_id is None else batch_id
-    raw = batch_raw(wh, b)
-    ts = F.lit(now or utc_now()).cast("timestamp")
+    ts = utc_literal(now or utc_now())
     stg = {e: wh.table(STG[e]) for e in schemas.ENTITIES}
     dims = {
         "dw.dim_date": star.load_dim_date(wh.table("dw.dim_date"), stg["orders"]),
@@ -273,15 +289,7 @@ def refresh_warehouse(wh: Warehouse, batch_id: int | None = None, now: dt.dateti
     }
     wh.commit(in_parallel({t: (lambda t=t, df=df: wh.write_state(t, df)) for t, df in dims.items()}))
 
-    invoices = star.batch_invoices(raw["orders"], b)
-    lines = star.dated_lines(stg["order_items"], stg["orders"], invoices)
-    dim_c, dim_p = wh.table("dw.dim_customer"), wh.table("dw.dim_product")
-    new_rows = {"dw.fact_sales": star.sales_rows(lines, dim_c, dim_p, b),
-                "dw.fact_adjustments": star.adjustment_rows(lines, dim_c, dim_p, b)}
-    reloaded = in_parallel({t: (lambda t=t: _reload_fact(wh, t, new_rows[t], invoices, ts)) for t in FACTS})
-    wh.commit({t: entry for t, (entry, _) in reloaded.items()},
-              meta={f"{t}.max_sk": top for t, (_, top) in reloaded.items() if top is not None})
-
+    reload_facts(wh, b, now)
     report = quality.quality_report({n: wh.table(f"dw.{n}") for n in quality.DIMENSIONS},
                                     {n: wh.table(f"dw.{n}") for n in quality.FACTS})
     rows = quality.enforce_gate(report)
@@ -366,30 +374,39 @@ def run_refresh_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging → warehouse for the newest batch; reports each table's rows and the gate's outcome.
+    """Staging to warehouse for the newest batch, whose customers and products are staged first.
 
-    One row per step: the five warehouse tables with their row counts, the
-    quality gate (passed, or the first failing assertion) and the views
-    (published, or skipped after a failed gate).
+    One row per step: the five warehouse tables with their rows (and the facts' total
+    amount), the first failing assertion of the quality gate (0 if none), and the
+    number of views published.
     """
     wh = attached_warehouse(spark, tables_dir, "refresh-warehouse")
+    b = latest_batch(wh)
+    raw = batch_raw(wh, b)
+    staging.validate_batch(raw, b)
+    changes = staging.batch_changes(raw, b)
+    wh.commit({STG[e]: wh.replace_rows(STG[e], *changes[e]) for e in ("customers", "products")})
+    failed = 0
     try:
-        refresh_warehouse(wh)
-        gate, views = "passed", "published"
-    except quality.QualityGateError as exc:
-        gate, views = f"failed: {exc}", "skipped"
-    rows = [(f"dw.{t}", wh.table(f"dw.{t}").count(), "loaded")
-            for t in ("dim_customer", "dim_product", "dim_date", "fact_sales", "fact_adjustments")]
-    rows += [("quality_gate", 9, gate), ("kpi_views", len(VIEWS), views)]
-    return spark.createDataFrame(rows, "step string, n_rows bigint, status string")
+        refresh_warehouse(wh, b)
+    except quality.QualityGateError as error:
+        failed = error.seq
+    parts = []
+    for t in ("dim_customer", "dim_product", "dim_date", "fact_sales", "fact_adjustments"):
+        total = F.sum("amount") if t.startswith("fact") else F.lit(None)
+        parts.append(wh.table(f"dw.{t}").agg(F.count("*").alias("n"), total.cast("decimal(24,4)").alias("total_amount"))
+                     .select(F.lit(t).alias("step"), "n", "total_amount"))
+    steps = spark.createDataFrame([("quality_gate", failed, None), ("kpi_views", 0 if failed else len(VIEWS), None)], parts[0].schema)
+    return reduce(DataFrame.unionByName, [*parts, steps])
 
 
 def reload_facts(wh: Warehouse, batch_id: int | None = None, now: dt.datetime | None = None) -> None:
     """Rebuild both facts for one batch's invoices from current staging and dimensions, in one commit."""
     b = latest_batch(wh) if batch_id is None else batch_id
-    ts = F.lit(now or utc_now()).cast("timestamp")
+    ts = utc_literal(now or utc_now())
     invoices = star.batch_invoices(batch_raw(wh, b)["orders"], b)
-    lines = star.dated_lines(wh.table(STG["order_items"]), wh.table(STG["orders"]), invoices)
+    shared_dir(wh.spark)
+    lines = star.dated_lines(wh.table(STG["order_items"]), wh.table(STG["orders"]), invoices).checkpoint()
     dim_c, dim_p = wh.table("dw.dim_customer"), wh.table("dw.dim_product")
     new_rows = {"dw.fact_sales": star.sales_rows(lines, dim_c, dim_p, b),
                 "dw.fact_adjustments": star.adjustment_rows(lines, dim_c, dim_p, b)}
@@ -443,8 +460,7 @@ def run_create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_publish_kpi_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the three KPI views over the folder's tables; one row per view with its row count."""
     configure(spark)
-    t = TableFolder(spark, tables_dir)
-    return publish_views(spark, t.fact_sales, t.dim_date, t.dim_product)
+    return publish_live_views(spark, tables_dir)
 
 
 

@@ -107,9 +107,11 @@ def enforce_gate(report: DataFrame) -> list:
     rows = sorted(report.collect(), key=lambda r: r.seq)
     for r in rows:
         if not r.passed:
-            raise QualityGateError(
+            error = QualityGateError(
                 f"quality gate failed at assertion {r.seq}: {r.table_name} {r.check} "
                 f"({r.n_violations} violations)")
+            error.seq = r.seq
+            raise error
     return rows
 
 

@@ -28,7 +28,7 @@ from tillroll.operators.merge import insert_if_absent, scd1_upsert
 from tillroll.operators.ranking import number_lines
 from tillroll.plans.staging import (in_batch, latest_batch_id, stage_customers, stage_products,
                                     validate_batch)
-from tillroll.session import configure
+from tillroll.session import configure, utc_literal
 from tillroll.sources.tables import TableFolder
 
 BAD_DEBT_CODES = ("B",)
@@ -145,7 +145,7 @@ def run_load_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_time() -> Column:
     """The run's timestamp, fixed once per job so every row it writes carries the same value."""
-    return F.lit(dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)).cast("timestamp")
+    return utc_literal(dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
 
 
 def _batch(spark: SparkSession, tables_dir: str) -> tuple[TableFolder, dict[str, DataFrame], int]:
@@ -185,12 +185,6 @@ def run_build_fact_adjustments(spark: SparkSession, tables_dir: str) -> DataFram
     return adjustment_rows(lines, t.dim_customer, t.dim_product, b)
 
 
-def run_reload_facts_by_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sales fact after replacing every invoice of the latest batch (business columns)."""
-    t, lines, invoices, b = _batch_lines(spark, tables_dir)
-    return reload_by_invoice(t.fact_sales, sales_rows(lines, t.dim_customer, t.dim_product, b), invoices)
-
-
 def run_route_staged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     t = TableFolder(spark, tables_dir)
@@ -200,53 +194,7 @@ def run_route_staged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- the same results in SQL, over tables registered under their names -----------------------
 
-_LATEST = """(SELECT CAST(greatest(coalesce((SELECT max(batch_id) FROM raw_customers), 0),
-                     coalesce((SELECT max(batch_id) FROM raw_products), 0),
-                     coalesce((SELECT max(batch_id) FROM raw_orders), 0),
-                     coalesce((SELECT max(batch_id) FROM raw_order_items), 0)) AS BIGINT))"""
-
-DATE_BOUNDS_SQL = """
-SELECT CAST(min(invoice_date) AS DATE) AS min_date, CAST(max(invoice_date) AS DATE) AS max_date
-FROM stg_orders WHERE invoice_date IS NOT NULL
-"""
-
-LOAD_DIM_DATE_SQL = """
-WITH bounds AS (SELECT CAST(min(invoice_date) AS DATE) AS lo, CAST(max(invoice_date) AS DATE) AS hi
-                FROM stg_orders WHERE invoice_date IS NOT NULL),
-days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM bounds WHERE lo IS NOT NULL),
-new AS (SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS full_date,
-               CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
-               strftime(d, '%b') AS month_name FROM days)
-SELECT * FROM dim_date
-UNION ALL SELECT * FROM new WHERE NOT EXISTS (SELECT 1 FROM dim_date x WHERE x.date_key = new.date_key)
-"""
-
-_FACT_SQL = """
-WITH inv AS (SELECT DISTINCT nullif(trim(invoice_no), '') AS invoice_no FROM raw_orders
-             WHERE batch_id = {latest} AND nullif(trim(invoice_no), '') IS NOT NULL),
-src AS (SELECT i.invoice_no, i.stock_code, o.invoice_date, o.customer_id, i.quantity, i.unit_price
-        FROM stg_order_items i JOIN stg_orders o ON o.invoice_no = i.invoice_no AND o.invoice_date IS NOT NULL
-        WHERE i.invoice_no IN (SELECT invoice_no FROM inv)),
-rn AS (SELECT *, row_number() OVER (PARTITION BY invoice_no ORDER BY stock_code) AS line_no
-       FROM src WHERE {route})
-SELECT r.invoice_no, CAST(r.line_no AS INTEGER) AS line_no, c.customer_sk, p.product_sk,
-       CAST(year(r.invoice_date) * 10000 + month(r.invoice_date) * 100 + day(r.invoice_date) AS INTEGER) AS date_key,
-       r.quantity, r.unit_price, CAST(r.quantity * r.unit_price AS DECIMAL(14,4)) AS amount,
-       {latest} AS batch_id
-FROM rn r JOIN dim_customer c ON c.customer_id = r.customer_id JOIN dim_product p ON p.stock_code = r.stock_code
-"""
-
-BUILD_FACT_SALES_SQL = _FACT_SQL.format(latest=_LATEST, route="unit_price >= 0 AND stock_code <> 'B'")
-BUILD_FACT_ADJUSTMENTS_SQL = _FACT_SQL.format(latest=_LATEST, route="unit_price < 0 OR stock_code = 'B'")
-
-RELOAD_FACTS_BY_INVOICE_SQL = f"""
-WITH new AS ({BUILD_FACT_SALES_SQL})
-SELECT invoice_no, line_no, customer_sk, product_sk, date_key, quantity, unit_price, amount, batch_id
-FROM fact_sales WHERE invoice_no NOT IN (
-  SELECT nullif(trim(invoice_no), '') FROM raw_orders
-  WHERE batch_id = {_LATEST} AND nullif(trim(invoice_no), '') IS NOT NULL)
-UNION ALL SELECT * FROM new
-"""
+DATE_BOUNDS_SQL = "SELECT min(invoice_date)::DATE AS min_date, max(invoice_date)::DATE AS max_date FROM stg_orders"
 
 ROUTE_STAGED_LINES_SQL = """
 SELECT CASE WHEN i.unit_price < 0 OR i.stock_code = 'B' THEN 'adjustment'

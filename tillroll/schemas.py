@@ -101,7 +101,7 @@ ENTITIES = ("customers", "products", "orders", "order_items")
 # Control tables kept next to the layers by the streaming jobs: which feed
 # files were landed as which batch, and which RAW batches staging applied.
 FEED_FILES = _struct(("file_name", S), ("batch_id", L), ("n_customers", L), ("n_products", L),
-                     ("n_orders", L), ("n_order_items", L))
+                     ("n_orders", L), ("n_order_items", L), ("n_rows", L))
 APPLIED_BATCHES = _struct(("batch_id", L), ("accepted", T.BooleanType()))
 CONTROL: dict[str, dict[str, T.StructType]] = {
     "raw": {"feed_files": FEED_FILES},

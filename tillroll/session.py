@@ -12,10 +12,12 @@ is required, because a machine-local folder would not survive executor loss.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -28,6 +30,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def utc_literal(moment: dt.datetime) -> Column:
+    """A UTC time as a timestamp column, whatever zone the machine is in."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written state, from ``spark.checkpoint.dir``."""
     sc = spark.sparkContext

@@ -23,6 +23,15 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The folder and file-name filter to stream a table from, stored as a folder or as one file."""
+    jpath, fs = _fs(spark, path)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return path, "*.parquet"
+    folder, name = path.rsplit("/", 1)
+    return folder, name
+
+
 def parquet_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the Parquet data files directly under ``path``."""
     jpath, fs = _fs(spark, path)

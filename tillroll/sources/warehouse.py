@@ -178,9 +178,13 @@ class Warehouse:
         return {int(d.split("=", 1)[1]): f"{folder}/{d}"
                 for d in subfolders(self.spark, self._abs(folder)) if d.startswith(f"{_PART}=")}
 
-    def write_landing(self, table: str, df: DataFrame) -> dict[str, list[str]]:
-        """Append rows (one or more batches) to a RAW table; returns its new folder map."""
-        current = self._entry(table)
+    def write_landing(self, table: str, df: DataFrame, replaced: Iterable[int] = ()) -> dict[str, list[str]]:
+        """Append rows (one or more batches) to a RAW table; returns its new folder map.
+
+        Earlier rows of the ``replaced`` batches are left out of it.
+        """
+        gone = {str(b) for b in replaced}
+        current = {k: list(v) for k, v in self._entry(table).items() if k not in gone}
         for batch, folder in self._write_parts(table, df, F.col("batch_id"), "l").items():
             current.setdefault(str(batch), []).append(folder)
         return current

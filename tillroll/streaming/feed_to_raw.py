@@ -1,8 +1,8 @@
 """Land feed files into RAW as they arrive: each file is its own batch, landed exactly once.
 
 The feed is read as a file stream. Each micro-batch may carry rows of many
-feed files; every file_name not landed before gets the next batch id, its
-four extracts (taken within the file, in line order, on untrimmed keys) are
+feed files; every file_name not landed before gets the next batch id (one that
+grew since keeps its own and is landed anew), its four extracts (taken within the file, in line order, on untrimmed keys) are
 appended to RAW, and a registry row (file, batch, entity counts) is written.
 The RAW landings and the registry are made current by one commit, so a stop
 at any point either landed a file completely and registered it, or did
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.plans.extract import extract_all
 from tillroll.plans.loads import RAW, as_raw_text, batch_stamp, create_layers, in_parallel, utc_now
-from tillroll.session import configure, new_run_dir
+from tillroll.session import configure, new_run_dir, utc_literal
 from tillroll.sources.feed import csv_batch_as_feed, csv_scan_columns, read_feed
+from tillroll.sources.files import stream_source
 from tillroll.sources.warehouse import Warehouse
 
 REGISTRY = "raw.feed_files"
@@ -29,23 +30,34 @@ COUNT_COLUMNS = {"customers": "n_customers", "products": "n_products", "orders":
                  "order_items": "n_order_items"}
 
 
-def land_files(wh: Warehouse, feed_lines: DataFrame, ingestion_time: dt.datetime) -> int:
-    """Land every feed file of ``feed_lines`` that is not registered yet; returns how many."""
+def land_files(wh: Warehouse, feed_lines: DataFrame, ingestion_time: dt.datetime, every_line: DataFrame | None = None) -> int:
+    """Land the feed files that ``feed_lines`` has rows of; returns how many.
+
+    A file's rows may arrive in several pieces. ``every_line`` holds all rows that
+    have arrived so far (default: ``feed_lines`` is complete): a file that has grown
+    since it was landed is extracted again as a whole and replaces its batch under
+    the same id, and one that has not is left alone.
+    """
     spark = wh.spark
-    fresh = feed_lines.join(wh.table(REGISTRY).select("file_name"), "file_name", "left_anti")
-    names = sorted(r.file_name for r in fresh.select("file_name").distinct().collect())
-    if not names:
+    touched = feed_lines.select("file_name").distinct()
+    whole = feed_lines if every_line is None else every_line.join(touched, "file_name", "left_semi")
+    known = wh.table(REGISTRY).select("file_name", "batch_id", F.col("n_rows").alias("landed"))
+    grown = (whole.groupBy("file_name").agg(F.count("*").alias("n_rows")).join(known, "file_name", "left")
+             .where(~F.col("n_rows").eqNullSafe(F.col("landed"))).orderBy("file_name").collect())
+    if not grown:
         return 0
     last = wh.table(REGISTRY).agg(F.max("batch_id")).first()[0] or 0
     base = max(last, batch_stamp(ingestion_time) * 1000)
-    new_ids = {n: base + i + 1 for i, n in enumerate(names)}
-    ids = spark.createDataFrame(list(new_ids.items()), "file_name string, batch_id long")
-    feed = read_feed(fresh, strict=False).join(F.broadcast(ids), "file_name")
+    new_ids = {r.file_name: r.batch_id or base + i + 1 for i, r in enumerate(grown)}
+    ids = spark.createDataFrame([(r.file_name, new_ids[r.file_name], r.n_rows) for r in grown],
+                                "file_name string, batch_id long, n_rows long")
+    feed = read_feed(whole, strict=False).join(ids.select("file_name", "batch_id"), "file_name")
     extracts = extract_all(feed, per=("file_name", "batch_id"))
-    stamp = F.lit(ingestion_time).cast("timestamp")
+    stamp = utc_literal(ingestion_time)
     changes = in_parallel({
         RAW[entity]: (lambda entity=entity, df=df: wh.write_landing(
-            RAW[entity], as_raw_text(entity, df, keep=("batch_id",)).withColumn("ingestion_time", stamp)))
+            RAW[entity], as_raw_text(entity, df, keep=("batch_id",)).withColumn("ingestion_time", stamp),
+            replaced=new_ids.values()))
         for entity, df in extracts.items()})
     counts = ids
     for entity, folder_map in changes.items():
@@ -54,14 +66,14 @@ def land_files(wh: Warehouse, feed_lines: DataFrame, ingestion_time: dt.datetime
             F.count(F.lit(1)).alias(COUNT_COLUMNS[entity.split(".")[1]]))
         counts = counts.join(landed, "batch_id", "left")
     counts = counts.fillna(0, subset=list(COUNT_COLUMNS.values()))
-    registry = wh.table(REGISTRY).unionByName(counts.select(*schemas.FEED_FILES.fieldNames()))
+    registry = wh.table(REGISTRY).join(ids, "file_name", "left_anti").unionByName(counts.select(*schemas.FEED_FILES.fieldNames()))
     changes[REGISTRY] = wh.write_state(REGISTRY, registry)
     wh.commit(changes)
-    return len(names)
+    return len(grown)
 
 
 def start_landing(spark: SparkSession, source: str, root: str, checkpoint: str, glob: str = "*.parquet",
-                  files_per_trigger: int = 1, available_now: bool = True, fmt: str = "parquet"):
+                  files_per_trigger: int = 1000, available_now: bool = True, fmt: str = "parquet"):
     """Start the landing stream over feed files under ``source``; returns the StreamingQuery.
 
     ``fmt="parquet"`` reads landed feed tables (file_name, line_number and the
@@ -82,8 +94,11 @@ def start_landing(spark: SparkSession, source: str, root: str, checkpoint: str,
         stream = reader.schema(schemas.FEED_LINES).parquet(source)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        rows = csv_batch_as_feed(spark, batch) if fmt == "csv" else batch
-        land_files(Warehouse(spark, root), rows, utc_now())
+        if fmt == "csv":
+            land_files(Warehouse(spark, root), csv_batch_as_feed(spark, batch), utc_now())
+        else:
+            arrived = spark.read.schema(schemas.FEED_LINES).option("pathGlobFilter", glob).parquet(source)
+            land_files(Warehouse(spark, root), batch, utc_now(), arrived)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -99,7 +114,8 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
 def run_stream_feed_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the folder's feed table into a new warehouse, one batch per feed file; per-file counts."""
     run = new_run_dir(spark, "feed-stream")
-    query = start_landing(spark, tables_dir, f"{run}/warehouse", f"{run}/checkpoint", glob="feed_lines.parquet")
+    source, glob = stream_source(spark, f"{tables_dir.rstrip('/')}/feed_lines.parquet")
+    query = start_landing(spark, source, f"{run}/warehouse", f"{run}/checkpoint", glob=glob)
     query.awaitTermination()
     return landed_files(spark, f"{run}/warehouse")
 

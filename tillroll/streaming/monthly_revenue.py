@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.cleaning import month_label
 from tillroll.session import configure, new_run_dir
-from tillroll.sources.files import exists, subfolders
+from tillroll.sources.files import exists, stream_source, subfolders
 from tillroll.sources.tables import TableFolder
 
 
@@ -59,7 +59,7 @@ def run_stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFram
     """Stream the folder's sales fact through the running aggregate; the final monthly revenue."""
     run = new_run_dir(spark, "revenue-stream")
     tables = TableFolder(spark, tables_dir)
-    query = start_revenue(spark, tables_dir, tables.dim_date, f"{run}/reports", f"{run}/checkpoint",
-                          glob="fact_sales.parquet")
+    source, glob = stream_source(spark, tables.path("fact_sales"))
+    query = start_revenue(spark, source, tables.dim_date, f"{run}/reports", f"{run}/checkpoint", glob=glob)
     query.awaitTermination()
     return current_revenue(spark, f"{run}/reports")

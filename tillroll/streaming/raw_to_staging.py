@@ -21,6 +21,7 @@ from tillroll import schemas
 from tillroll.plans import staging
 from tillroll.plans.loads import STG, create_layers, in_parallel
 from tillroll.session import configure, new_run_dir
+from tillroll.sources.files import stream_source
 from tillroll.sources.tables import TableFolder
 from tillroll.sources.warehouse import Warehouse
 
@@ -39,24 +40,20 @@ def batch_changes(raw_new: dict[str, DataFrame], accepted: DataFrame) -> dict[st
     return out
 
 
-def apply_batches(current: dict[str, DataFrame], raw_new: dict[str, DataFrame],
-                  accepted: DataFrame) -> dict[str, DataFrame]:
-    """Staging after applying the given RAW batches (all newer than ``current``) in batch_id order."""
-    return {e: current[e].join(dk, k, "left_anti").unionByName(ins)
-            for e, (dk, k, ins) in batch_changes(raw_new, accepted).items()}
-
-
 def apply_arrived(wh: Warehouse, raw: dict[str, DataFrame], arrived: DataFrame) -> int:
-    """Apply the arrived batch ids that staging has not applied yet; returns how many."""
+    """Apply the batches that rows arrived for; returns how many.
+
+    A batch that was applied before, or is older than one that was, makes the known
+    history be applied again in order, so rows may land in any order and more than once.
+    """
     spark = wh.spark
     applied = wh.table(REGISTRY)
-    ids = sorted(r.batch_id for r in arrived.select("batch_id").distinct()
-                 .join(applied.select("batch_id"), "batch_id", "left_anti").collect())
+    ids = sorted(r.batch_id for r in arrived.select("batch_id").distinct().collect())
     if not ids:
         return 0
     done = [r.batch_id for r in applied.select("batch_id").collect()]
-    late = bool(done) and min(ids) < max(done)
-    scope = {e: df.where(F.col("batch_id").isin(done + ids if late else ids)) for e, df in raw.items()}
+    late = bool(done) and min(ids) <= max(done)
+    scope = {e: df.where(F.col("batch_id").isin(sorted({*done, *ids}) if late else ids)) for e, df in raw.items()}
     ok = {r.batch_id for r in staging.accepted_batches(scope).collect()}
     accepted = staging.resolved(spark, sorted(ok))
     if late:
@@ -66,32 +63,34 @@ def apply_arrived(wh: Warehouse, raw: dict[str, DataFrame], arrived: DataFrame)
         tasks = {STG[e]: (lambda e=e, c=c: wh.replace_rows(STG[e], c[0], c[1], c[2]))
                  for e, c in batch_changes(scope, accepted).items()}
     verdicts = spark.createDataFrame([(i, i in ok) for i in ids], "batch_id bigint, accepted boolean")
-    tasks[REGISTRY] = lambda: wh.write_state(REGISTRY, applied.unionByName(verdicts))
+    tasks[REGISTRY] = lambda: wh.write_state(REGISTRY, applied.where(~F.col("batch_id").isin(ids)).unionByName(verdicts))
     wh.commit(in_parallel(tasks))
     return len(ids)
 
 
 def start_staging(spark: SparkSession, raw_source: str, root: str, checkpoint: str,
-                  globs: dict[str, str] | None = None, available_now: bool = True):
+                  sources: dict[str, tuple[str, str]] | None = None, available_now: bool = True):
     """Start the staging stream over RAW Parquet files under ``raw_source``; returns the StreamingQuery.
 
-    ``globs`` names each RAW table's files (default ``raw_<entity>*.parquet``).
+    ``sources`` gives each RAW table's folder and file-name filter (default
+    ``raw_<entity>*.parquet`` under ``raw_source``). The files are listed anew for
+    every micro-batch, so a running stream sees what landed since it started.
     """
     configure(spark)
     wh = Warehouse(spark, root)
     create_layers(wh)
     if not wh.has(REGISTRY):
         wh.commit({REGISTRY: []})
-    globs = globs or {e: f"raw_{e}*.parquet" for e in schemas.ENTITIES}
+    sources = sources or {e: (raw_source, f"raw_{e}*.parquet") for e in schemas.ENTITIES}
     streams = [spark.readStream.schema(schemas.LAYERS["raw"][e]).option("pathGlobFilter", g)
-               .parquet(raw_source).select("batch_id") for e, g in globs.items()]
+               .parquet(folder).select("batch_id") for e, (folder, g) in sources.items()]
     arrivals = streams[0]
     for s in streams[1:]:
         arrivals = arrivals.unionByName(s)
-    raw_tables = {e: spark.read.schema(schemas.LAYERS["raw"][e]).option("pathGlobFilter", g).parquet(raw_source)
-                  for e, g in globs.items()}
 
     def process(batch: DataFrame, epoch_id: int) -> None:
+        raw_tables = {e: spark.read.schema(schemas.LAYERS["raw"][e]).option("pathGlobFilter", g).parquet(folder)
+                      for e, (folder, g) in sources.items()}
         apply_arrived(Warehouse(spark, root), raw_tables, batch)
 
     writer = arrivals.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -106,7 +105,7 @@ def staged_orders(spark: SparkSession, root: str) -> DataFrame:
 def run_stream_raw_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the folder's RAW tables into staging of a new warehouse; the resulting staged orders."""
     run = new_run_dir(spark, "staging-stream")
-    globs = {e: TableFolder(spark, tables_dir).path(f"raw_{e}").rsplit("/", 1)[1] for e in schemas.ENTITIES}
-    query = start_staging(spark, tables_dir, f"{run}/warehouse", f"{run}/checkpoint", globs)
+    sources = {e: stream_source(spark, TableFolder(spark, tables_dir).path(f"raw_{e}")) for e in schemas.ENTITIES}
+    query = start_staging(spark, tables_dir, f"{run}/warehouse", f"{run}/checkpoint", sources)
     query.awaitTermination()
     return staged_orders(spark, f"{run}/warehouse")
