@@ -68,7 +68,7 @@ def _climb(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         if 2 ** len(levels) > most or live.isEmpty():
             return levels, done
         levels.append(live.select("tree_id", "id", "up"))
-        above = now.unionByName(done.withColumn("up", F.lit(None).cast(now.schema["up"].dataType))).distinct() if len(levels) > 1 else now
+        above = live.unionByName(done.withColumn("up", F.lit(None).cast(now.schema["up"].dataType)))
         above = above.select("tree_id", F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("total").alias("add"))
         now = live.join(above, ["tree_id", "up"]).select(
             "tree_id", "id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
@@ -100,8 +100,8 @@ def conversations(messages: DataFrame, branches: int | None = None) -> DataFrame
     chosen = written(ends if branches is None else ends.where(F.col("branch") <= branches), "ways")
     way = chosen.select("tree_id", "branch", F.col("leaf").alias("id"), F.lit(0).cast("long").alias("above"))
     for k, level in reversed(list(enumerate(levels))):
-        way = way.unionByName(way.join(level, ["tree_id", "id"]).select(
-            "tree_id", "branch", F.col("up").alias("id"), (F.col("above") + 2**k).alias("above")))
+        way = written(way.unionByName(way.join(level, ["tree_id", "id"]).select(
+            "tree_id", "branch", F.col("up").alias("id"), (F.col("above") + 2**k).alias("above"))), "way")
     turns = (way.join(rows.select("tree_id", "id", "role", "text"), ["tree_id", "id"]).groupBy("tree_id", "branch")
              .agg(F.sort_array(F.collect_list(F.struct((-F.col("above")).alias("at"), "role", "text"))).alias("turns")))
     segments = F.flatten(F.transform("turns", lambda t: F.array(
