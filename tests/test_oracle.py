@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same, duck
-from tillroll.plans import extract, kpis, loads, quality, staging, star
+from tillroll.plans import backfill, extract, insights, kpis, loads, quality, staging, star
 from tillroll.streaming import feed_to_raw
 
 CASES = [
@@ -57,9 +57,15 @@ CASES = [
     (kpis.run_raw_customers_many_countries, kpis.RAW_CUSTOMERS_MANY_COUNTRIES_SQL),
     (kpis.run_orphan_order_items, kpis.ORPHAN_ORDER_ITEMS_SQL),
     (kpis.run_batch_row_counts, kpis.BATCH_ROW_COUNTS_SQL),
+    (insights.run_product_history, insights.PRODUCT_HISTORY_SQL),
+    (insights.run_cohort_retention, insights.COHORT_RETENTION_SQL),
+    (insights.run_products_bought_together, insights.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (insights.run_match_returns_to_sales, insights.MATCH_RETURNS_TO_SALES_SQL),
+    (insights.run_reconcile_facts_with_staging, insights.RECONCILE_FACTS_SQL),
 ]
 
 SLOW_CASES = [
+    (backfill.run_backfill_warehouse, backfill.BACKFILL_SALES_SQL),
     (loads.run_full_load, loads.RUN_FULL_LOAD_SQL),
     (feed_to_raw.run_stream_feed_to_raw, feed_to_raw.STREAM_FEED_TO_RAW_SQL),
 ]
@@ -79,6 +85,12 @@ def test_matches_sql_on_odd_tables(spark, data_dir, job, sql):
     assert_same(job(spark, tables), duck(tables), sql)
 
 
+def test_backfill_matches_sql_on_odd_tables(spark, data_dir):
+    if not os.path.isdir(f"{data_dir}/odd"):
+        pytest.skip("no odd tables next to the scale factors")
+    assert_same(backfill.run_backfill_warehouse(spark, f"{data_dir}/odd"), duck(f"{data_dir}/odd"), backfill.BACKFILL_SALES_SQL)
+
+
 @pytest.mark.parametrize("job,sql", SLOW_CASES, ids=[c[0].__name__ for c in SLOW_CASES])
 def test_loads_match_sql(spark, data_dir, job, sql):
     tables = f"{data_dir}/sf0.001"

@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Day-first feed dates: day/month/year with a time, or ISO year-month-day with
-# a time; one- or two-digit parts, optional seconds.
-FEED_DATE_PATTERNS = ("d/M/yyyy H:m[:s]", "yyyy-M-d H:m[:s]")
+# Feed dates: day/month/year (or month/day/year) with a time, or ISO year-month-day
+# with a time; one- or two-digit parts, optional seconds.
+FEED_DAY_FIRST, FEED_MONTH_FIRST, FEED_ISO = "d/M/yyyy H:m[:s]", "M/d/yyyy H:m[:s]", "yyyy-M-d H:m[:s]"
 # Staging dates: the same two forms, the time optional.
 DAY_FIRST_PATTERN = "d/M/yyyy[ H:m[:s]]"
 ISO_PATTERN = "yyyy-M-d[ H:m[:s]]"
@@ -67,9 +67,15 @@ def strict_quantity(c: str | Column, what: str = "quantity") -> Column:
     return fail_if_unconverted(col(c), try_quantity(c), what)
 
 
-def parse_feed_date(c: str | Column) -> Column:
-    """Lenient day-first parse of a feed date; anything else, impossible dates included, is NULL."""
-    return F.coalesce(*[F.try_to_timestamp(col(c), F.lit(p)) for p in FEED_DATE_PATTERNS])
+def parse_feed_date(c: str | Column, day_first: bool | Column = True) -> Column:
+    """Lenient parse of a feed date; anything else, impossible dates included, is NULL.
+
+    ``day_first`` tells how dates with slashes are written; a column decides row by row.
+    """
+    slashed = F.try_to_timestamp(col(c), F.lit(FEED_DAY_FIRST))
+    if day_first is not True:
+        slashed = F.when(day_first, slashed).otherwise(F.try_to_timestamp(col(c), F.lit(FEED_MONTH_FIRST)))
+    return F.coalesce(slashed, F.try_to_timestamp(col(c), F.lit(FEED_ISO)))
 
 
 def try_staging_date(c: str | Column) -> Column:

@@ -220,7 +220,7 @@ def _key_report(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]])
 # --- staging → warehouse ------------------------------------------------------------------------
 
 
-def _reload_fact(wh: Warehouse, table: str, new_rows: DataFrame, invoices: DataFrame,
+def reload_fact(wh: Warehouse, table: str, new_rows: DataFrame, invoices: DataFrame,
                  now: Column) -> tuple[dict, int | None]:
     """Replace the batch's invoices in one fact: the new file map and the new largest key.
 
@@ -410,7 +410,7 @@ def reload_facts(wh: Warehouse, batch_id: int | None = None, now: dt.datetime |
     dim_c, dim_p = wh.table("dw.dim_customer"), wh.table("dw.dim_product")
     new_rows = {"dw.fact_sales": star.sales_rows(lines, dim_c, dim_p, b),
                 "dw.fact_adjustments": star.adjustment_rows(lines, dim_c, dim_p, b)}
-    reloaded = in_parallel({t: (lambda t=t: _reload_fact(wh, t, new_rows[t], invoices, ts)) for t in FACTS})
+    reloaded = in_parallel({t: (lambda t=t: reload_fact(wh, t, new_rows[t], invoices, ts)) for t in FACTS})
     wh.commit({t: entry for t, (entry, _) in reloaded.items()},
               meta={f"{t}.max_sk": top for t, (_, top) in reloaded.items() if top is not None})
 

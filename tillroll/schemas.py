@@ -39,6 +39,9 @@ FEED_RENAMES = {
 FEED_LINES = _struct(("file_name", S), ("line_number", L), *[(h, S) for h in FEED_HEADERS])
 FEED_CSV = _struct(*[(h, S) for h in FEED_HEADERS])
 
+# CSV files as the shops export them, one row per file.
+SHOP_FILES = _struct(("file_name", S), ("day_first", T.BooleanType()), ("content", T.BinaryType()))
+
 # RAW: text business columns, stamped per batch.
 RAW_CUSTOMERS = _struct(("customer_id", S), ("country", S), ("batch_id", L), ("ingestion_time", TS))
 RAW_PRODUCTS = _struct(("stock_code", S), ("description", S), ("unit_price", S),
@@ -69,6 +72,7 @@ FACT_ADJUSTMENTS = _struct(("adj_sk", L), *FACT_COLUMNS)
 
 TABLES: dict[str, T.StructType] = {
     "feed_lines": FEED_LINES,
+    "feed_files": SHOP_FILES,
     "raw_customers": RAW_CUSTOMERS,
     "raw_products": RAW_PRODUCTS,
     "raw_orders": RAW_ORDERS,
@@ -103,9 +107,11 @@ ENTITIES = ("customers", "products", "orders", "order_items")
 FEED_FILES = _struct(("file_name", S), ("batch_id", L), ("n_customers", L), ("n_products", L),
                      ("n_orders", L), ("n_order_items", L), ("n_rows", L))
 APPLIED_BATCHES = _struct(("batch_id", L), ("accepted", T.BooleanType()))
+# RAW rows that a load of the whole history left out, and why.
+SET_ASIDE = _struct(("batch_id", L), ("reason", S), ("table_name", S), ("row_key", S), ("value", S))
 CONTROL: dict[str, dict[str, T.StructType]] = {
     "raw": {"feed_files": FEED_FILES},
-    "stg": {"applied_batches": APPLIED_BATCHES},
+    "stg": {"applied_batches": APPLIED_BATCHES, "set_aside": SET_ASIDE},
 }
 
 
