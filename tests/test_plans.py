@@ -49,3 +49,11 @@ def test_batch_scan_pushes_the_batch_filter(spark, data_dir):
 def test_top_products_aggregates_before_the_product_join(spark, data_dir):
     text = plan(kpis.run_top_products_30d(spark, f"{data_dir}/sf0.001"))
     assert "TakeOrderedAndProject" in text and "LeftSemi" in text
+
+
+def test_foreign_keys_are_counted_before_the_lookup(spark, data_dir):
+    text = plan(quality.run_check_foreign_keys(spark, f"{data_dir}/sf0.001"))
+    first = text.index("LeftAnti")
+    assert "LeftOuter" not in text and "partial_count" in text and first > 0
+    assert "PushedFilters: [IsNotNull(customer_sk)]" in text
+

@@ -142,15 +142,13 @@ def resent_feed_files(feed_lines: DataFrame) -> DataFrame:
     """Pairs of files with identical content: the later name is the re-sent copy.
 
     A file's content is its set of (line_number, eight fields) after collapsing
-    rows landed twice. Files are matched in two steps: a fingerprint per file
-    (line count and two independent sums of row hashes, aggregated map-side)
-    proposes candidate pairs through an equi-join, and an exact line-by-line
-    comparison of each candidate pair confirms it, so hash collisions cannot
-    produce a wrong pair.
+    rows landed twice. A fingerprint per file (line count and two independent sums
+    of row hashes) proposes pairs, from hashes alone. Only the files of those pairs
+    are then read in full and compared line by line, so equal hashes of different
+    rows can't produce a wrong pair.
     """
-    rows = feed_lines.select("file_name", *_CONTENT).distinct()
-    hashed = rows.select("*", null_safe_row_hash(*_CONTENT).alias("_h1"),
-                         F.xxhash64(null_safe_row_hash(*_CONTENT), F.lit("salt")).alias("_h2"))
+    first = null_safe_row_hash(*_CONTENT)
+    hashed = feed_lines.select("file_name", "line_number", first.alias("_h1"), F.xxhash64(first, F.lit("salt")).alias("_h2")).distinct()
     prints = hashed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("_h1").cast("decimal(38,0)")).alias("s1"),
@@ -160,12 +158,14 @@ def resent_feed_files(feed_lines: DataFrame) -> DataFrame:
                          & (F.col("a.s2") == F.col("b.s2")) & (F.col("a.file_name") > F.col("b.file_name")))
                    .select(F.col("a.file_name").alias("file_name"), F.col("b.file_name").alias("original_file"),
                            F.col("a.n").alias("n")))
-    others = rows.select(F.col("file_name").alias("o_file"), *[F.col(c).alias(f"o_{c}") for c in _CONTENT])
+    rows = feed_lines.select("file_name", *_CONTENT)
+    sent = candidates.join(rows, "file_name").distinct()
+    originals = candidates.select(F.col("original_file").alias("o_file")).distinct()
+    others = (rows.select(F.col("file_name").alias("o_file"), *[F.col(c).alias(f"o_{c}") for c in _CONTENT])
+                  .join(originals, "o_file", "left_semi").distinct())
     same_line = F.expr(" AND ".join(f"{c} <=> o_{c}" for c in _CONTENT[1:]))
-    matched = (candidates.join(rows, "file_name")
-                         .join(others, (F.col("original_file") == F.col("o_file"))
-                               & (F.col("line_number") == F.col("o_line_number")))
-                         .where(same_line))
+    matched = sent.join(others, (F.col("original_file") == F.col("o_file"))
+                        & (F.col("line_number") == F.col("o_line_number"))).where(same_line)
     confirmed = (matched.groupBy("file_name", "original_file", "n")
                         .agg(F.count(F.lit(1)).alias("same")).where(F.col("same") == F.col("n")))
     return confirmed.select("file_name", "original_file")

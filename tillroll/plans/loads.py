@@ -441,13 +441,12 @@ def run_rerun_latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_replay_staging_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild all four staging tables from the whole RAW history into a new warehouse; log the
-    rejected batches; the staged orders read back."""
+    """Rebuild all four staging tables from the whole RAW history into a new warehouse; the staged
+    orders read back. ``stg.applied_batches`` tells which batches were accepted or rejected."""
     wh = attached_warehouse(spark, tables_dir, "replay")
     raw = _raw(wh)
-    rejected = sorted(r.batch_id for r in staging.rejected_batches(raw).collect())
-    log.info("replay skips %d rejected batches: %s", len(rejected), rejected)
-    history = staging.replay_history(raw)
+    wh.commit({"stg.applied_batches": wh.write_state("stg.applied_batches", staging.judged_batches(raw))})
+    history = staging.replay_history(raw, wh.table("stg.applied_batches").where("accepted").select("batch_id"))
     wh.commit(in_parallel({STG[e]: (lambda e=e, df=df: wh.write_state(STG[e], df)) for e, df in history.items()}))
     return wh.table(STG["orders"])
 

@@ -187,20 +187,16 @@ FOREIGN_KEYS = (("customer_sk", "dim_customer"), ("product_sk", "dim_product"),
 def check_foreign_keys(facts: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
     """Per fact and key column: rows whose non-NULL key has no dimension row.
 
-    One pass per fact: left joins against each dimension's distinct keys set a
-    flag per key, and one aggregate counts the three kinds of misses.
+    Rows are counted per key before the dimension is looked up, so a customer
+    with a large share of all sales is one row in the join.
     """
     parts = []
     for name, fact in facts.items():
-        df = fact.select(*[k for k, _ in FOREIGN_KEYS])
         for key, dim in FOREIGN_KEYS:
-            df = df.join(dims[dim].select(key).distinct().withColumn(f"_has_{key}", F.lit(True)), key, "left")
-        agg = df.agg(*[F.count_if(F.col(k).isNotNull() & F.col(f"_has_{k}").isNull()).alias(k)
-                       for k, _ in FOREIGN_KEYS])
-        stack = ", ".join(f"'{k}', {k}" for k, _ in FOREIGN_KEYS)
-        parts.append(agg.selectExpr(f"stack({len(FOREIGN_KEYS)}, {stack}) as (column_name, n_violations)")
-                        .select(F.lit(name).alias("table_name"), "column_name",
-                                F.col("n_violations").cast("bigint").alias("n_violations")))
+            per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
+            parts.append(per_key.join(dims[dim].select(key), key, "left_anti")
+                                .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_violations"))
+                                .select(F.lit(name).alias("table_name"), F.lit(key).alias("column_name"), "n_violations"))
     return _union(parts)
 
 
