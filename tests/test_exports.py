@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tillroll.sources.exports import read_exports, run_read_csv_exports
+from tillroll.sources.feed import read_feed_csv
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 FILES = "file_name string, day_first boolean, content binary"
@@ -45,3 +46,10 @@ def test_numbers_run_through_large_files(spark):
 def test_reads_every_file_of_a_folder(spark, data_dir):
     files = f"{data_dir}/sf0.01"
     assert run_read_csv_exports(spark, files).select("file_name").distinct().count() == spark.read.parquet(f"{files}/feed_files.parquet").count()
+
+
+def test_feed_files_with_line_breaks_in_quotes(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as f:
+        f.write(f'{HEADER}\n1,a,"two\nlines",1,1/2/2023 9:00,1,2,c\n2,b,x,1,1/2/2023 9:00,1,2,c\n')
+    rows = read_feed_csv(spark, [f"{scratch}/a.csv"], quoted_breaks=True).collect()
+    assert sorted((r.line_number, r.Description) for r in rows) == [(1, "two\nlines"), (2, "x")]

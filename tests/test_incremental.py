@@ -11,7 +11,7 @@ import pytest
 
 from tillroll import schemas
 from tillroll.plans import loads
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Warehouse, month_of_batch
 
 T1 = dt.datetime(2011, 2, 1, 6, 0, 0)
 T2 = dt.datetime(2011, 3, 1, 6, 0, 0)
@@ -84,3 +84,16 @@ def test_products_only_batch_stages_products_and_leaves_facts(spark, warehouse):
     assert fact_rows(wh, "dw.fact_sales") == facts
     names = {r.stock_code: r.description for r in wh.table("dw.dim_product").collect()}
     assert names["A"] == "new name"
+
+
+def test_staging_rewrites_only_months_with_a_changed_key(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    loads.create_layers(wh)
+    for batch, invoices in ((20240101000000, "AB"), (20240201000000, "CD"), (20240301000000, "DE")):
+        rows = spark.createDataFrame([(i, None, batch // 10**8) for i in invoices], schemas.STG_ORDERS)
+        before = wh.parts("stg.orders")
+        wh.commit({"stg.orders": wh.replace_rows("stg.orders", rows, ["invoice_no"], rows, month_of_batch(batch))})
+    after = wh.parts("stg.orders")
+    assert after[202401] == before[202401] and after[202402] != before[202402]
+    assert sorted((r.invoice_no, r.customer_id) for r in wh.table("stg.orders").collect()) == [
+        ("A", 202401), ("B", 202401), ("C", 202402), ("D", 202403), ("E", 202403)]

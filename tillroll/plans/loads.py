@@ -30,7 +30,7 @@ from tillroll.plans.extract import extract_all
 from tillroll.session import configure, new_run_dir, shared_dir, utc_literal
 from tillroll.sources.feed import read_feed
 from tillroll.sources.tables import TableFolder
-from tillroll.sources.warehouse import Warehouse, month_of
+from tillroll.sources.warehouse import Warehouse, month_of, month_of_batch
 
 RAW = {e: f"raw.{e}" for e in schemas.ENTITIES}
 STG = {e: f"stg.{e}" for e in schemas.ENTITIES}
@@ -181,10 +181,10 @@ def refresh_staging(wh: Warehouse, batch_id: int | None = None) -> DataFrame:
     # Validation and the four copy-on-write replacements run as concurrent jobs:
     # new files stay invisible until the commit below, made only if all passed.
     tasks = {"validation": lambda: staging.validate_batch(raw, b)}
-    tasks.update({STG[e]: (lambda e=e, c=c: wh.replace_rows(STG[e], c[0], c[1], c[2])) for e, c in changes.items()})
+    tasks.update({STG[e]: (lambda e=e, c=c: wh.replace_rows(STG[e], *c, month_of_batch(b))) for e, c in changes.items()})
     before = {e: set(wh.folders(STG[e])) for e in changes}
-    written = {t: files for t, files in in_parallel(tasks).items() if t != "validation"}
-    fresh = {e: wh.read_folders(STG[e], [f for f in written[STG[e]] if f not in before[e]]) for e in changes}
+    written = {t: entry for t, entry in in_parallel(tasks).items() if t != "validation"}
+    fresh = {e: wh.read_folders(STG[e], [f for folders in written[STG[e]].values() for f in folders if f not in before[e]]) for e in changes}
     check = _key_report(fresh, {e: tuple(c[1]) for e, c in changes.items()})
     broken = [r for r in check if r.duplicated]
     if broken:
@@ -201,9 +201,9 @@ def refresh_staging(wh: Warehouse, batch_id: int | None = None) -> DataFrame:
 def _key_report(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]]) -> list:
     """Per table, in one job: its row count and how many key values occur more than once.
 
-    Applied to the files a copy-on-write change wrote: files carried over were
+    Applied to the folders a copy-on-write change wrote: folders carried over were
     unique before and hold no key of the batch, so the new state is unique
-    exactly when the rewritten files are.
+    exactly when the rewritten folders are.
     """
     parts = []
     for name, df in tables.items():
@@ -224,8 +224,8 @@ def reload_fact(wh: Warehouse, table: str, new_rows: DataFrame, invoices: DataFr
                  now: Column) -> tuple[dict, int | None]:
     """Replace the batch's invoices in one fact: the new file map and the new largest key.
 
-    Copy-on-write by invoice: only the files holding a batch invoice are
-    rewritten, into the months their rows belong to, so a re-sent invoice can
+    Copy-on-write by invoice: only the months holding a batch invoice are
+    rewritten, so a re-sent invoice can
     change lines, fact or month; a month left without rows disappears. New
     surrogate keys start above the largest key recorded in the commit log, so
     no scan of the fact is needed to find it.
@@ -236,7 +236,7 @@ def reload_fact(wh: Warehouse, table: str, new_rows: DataFrame, invoices: DataFr
     keyed = assign_surrogate_keys(new_rows, ["invoice_no", "line_no"], sk, start, FACT_BUCKETS)
     largest = Observation(f"{table}.max_sk")
     fresh = keyed.withColumn("loaded_at", now).observe(largest, F.max(sk).alias("m"))
-    entry = wh.replace_rows(table, invoices, ["invoice_no"], fresh, part=month_of())
+    entry = wh.replace_rows(table, invoices, ["invoice_no"], fresh, month_of())
     observed = largest.get.get("m")
     return entry, (observed if observed is not None else recorded)
 
@@ -385,7 +385,7 @@ def run_refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = batch_raw(wh, b)
     staging.validate_batch(raw, b)
     changes = staging.batch_changes(raw, b)
-    wh.commit({STG[e]: wh.replace_rows(STG[e], *changes[e]) for e in ("customers", "products")})
+    wh.commit({STG[e]: wh.replace_rows(STG[e], *changes[e], month_of_batch(b)) for e in ("customers", "products")})
     failed = 0
     try:
         refresh_warehouse(wh, b)
@@ -436,7 +436,7 @@ def run_rerun_latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         return wh.table(STG["orders"])
     rows = staging.batch_orders(raw["orders"], b)
     for _ in range(2):
-        wh.commit({STG["orders"]: wh.replace_rows(STG["orders"], rows, staging.ORDER_KEY, rows)})
+        wh.commit({STG["orders"]: wh.replace_rows(STG["orders"], rows, staging.ORDER_KEY, rows, month_of_batch(b))})
     return wh.table(STG["orders"])
 
 

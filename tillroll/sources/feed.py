@@ -61,11 +61,11 @@ def utf8_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
                  .groupBy("file_path").agg(F.bool_and("ok").alias("is_utf8")))
 
 
-def _read_csv(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame | None:
+def _read_csv(spark: SparkSession, paths: list[str], encoding: str, quoted_breaks: bool) -> DataFrame | None:
     if not paths:
         return None
     df = (spark.read.schema(schemas.FEED_CSV)
-               .options(header=True, encoding=encoding, escape='"', mode="FAILFAST")
+               .options(header=True, encoding=encoding, escape='"', mode="FAILFAST", multiLine=quoted_breaks)
                .csv(paths))
     return df.select("*", F.col("_metadata.file_path").alias("file_name"),
                      F.col("_metadata.file_block_start").alias("_block"),
@@ -116,15 +116,17 @@ def csv_scan_columns(df: DataFrame) -> DataFrame:
                      F.col("_metadata.file_block_start").alias("_block"))
 
 
-def read_feed_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_feed_csv(spark: SparkSession, paths: Sequence[str], quoted_breaks: bool = False) -> DataFrame:
     """Feed CSV files (with header) as ``feed_lines``: file_name, line_number and the eight fields.
 
     UTF-8 by default; a file that is not valid UTF-8 is reread whole as Latin-1.
+    With ``quoted_breaks`` quoted fields may hold line breaks; each file is then read
+    by one task, where otherwise a large file is split over several.
     """
     kinds = utf8_files(spark, paths).collect()
     utf8 = [r.file_path for r in kinds if r.is_utf8]
     latin = [r.file_path for r in kinds if not r.is_utf8]
-    parts = [p for p in (_read_csv(spark, utf8, "UTF-8"), _read_csv(spark, latin, "ISO-8859-1")) if p is not None]
+    parts = [p for p in (_read_csv(spark, utf8, "UTF-8", quoted_breaks), _read_csv(spark, latin, "ISO-8859-1", quoted_breaks)) if p is not None]
     if not parts:
         return spark.createDataFrame([], schemas.FEED_LINES)
     df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

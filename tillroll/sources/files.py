@@ -32,15 +32,6 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, str]:
     return folder, name
 
 
-def parquet_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the Parquet data files directly under ``path``."""
-    jpath, fs = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(jpath)
-                  if st.isFile() and st.getPath().getName().endswith(".parquet"))
-
-
 def path_part(uri: str) -> str:
     """The path of a file URI or plain path ('file:/a/b' and '/a/b' give '/a/b')."""
     from urllib.parse import unquote, urlparse

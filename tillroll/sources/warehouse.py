@@ -6,18 +6,18 @@ exist before, and a table's current content is whatever the latest *commit*
 says it is:
 
     <root>/raw/<table>/l<id>/_part=<batch_id>/part-*.parquet   RAW landings, one folder per batch
-    <root>/<ns>/<table>/c<id>/[_part=<yyyyMM>/]part-*.parquet   files rewritten by a copy-on-write change
+    <root>/<ns>/<table>/c<id>/_part=<yyyyMM>/part-*.parquet     months rewritten by a copy-on-write change
     <root>/<ns>/<table>/v<id>/part-*.parquet                    whole new states of small tables
     <root>/_log/version=<n>/part-*.txt                          one JSON record per commit
 
 A commit record counts only once its write has finished (its folder holds
 ``_SUCCESS``); a record left half-written by a crash is ignored and its
-number is never reused. A commit record lists, for every table, the files or folders that make it
-up; for RAW tables and facts they are grouped by batch or month, so a batch
-or a month is read by opening just its files (explicit partition pruning,
-with no directory listing of the whole table). Changes keyed by natural key
-(staging upserts, fact reloads per invoice) rewrite only the files that hold
-a changed key and carry every other file over by reference. Partition values are also
+number is never reused. A commit record lists, for every table, the folders that make it
+up, never their files: one per batch for RAW tables, per month of the sale for
+facts, and per month of the batch that last wrote a row for staging. A batch or a
+month is read by opening just its folders. Changes keyed by natural key
+(staging upserts, fact reloads per invoice) rewrite only the folders that hold
+a changed key and carry every other one over by reference. Partition values are also
 kept as ordinary columns inside the files, so reading never depends on
 partition discovery.
 
@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.sources.files import exists, parquet_files, path_part, subfolders
+from tillroll.sources.files import exists, path_part, subfolders
 
 _PART = "_part"
 # Folder-map key for folders not split by partition value (e.g. an attached table).
@@ -55,6 +55,11 @@ def month_of(date_key: str = "date_key") -> Column:
     return (F.col(date_key) / 100).cast("int")
 
 
+def month_of_batch(batch_id: int) -> Column:
+    """yyyyMM of a yyyyMMddHHmmss batch id."""
+    return F.lit(batch_id // 10**8)
+
+
 class Warehouse:
     """Versioned raw/stg/dw tables under ``root`` with an append-only commit log."""
 
@@ -189,46 +194,41 @@ class Warehouse:
             current.setdefault(str(batch), []).append(folder)
         return current
 
-    def _data_files(self, folder: str) -> list[str]:
-        return [f"{folder}/{n}" for n in parquet_files(self.spark, self._abs(folder))]
-
     def replace_rows(self, table: str, delete_keys: DataFrame, keys: list[str], insert_rows: DataFrame,
-                     part: Column | None = None):
+                     part: Column) -> dict[str, list[str]]:
         """Copy-on-write replacement: drop rows whose key is in ``delete_keys``, add ``insert_rows``.
 
-        Only the files that hold a deleted key are rewritten. They are found by
-        a semi-join of the table's key columns (with each row's file) against
-        the keys, a scan of the key columns alone; every other file is carried
-        over by reference. The surviving rows of the hit files and the new rows
-        are written to a fresh folder, split by ``part`` for partitioned tables,
-        and a partition left without files disappears. Returns the table's new
-        file list (or file map), to be passed to ``commit``.
+        Only the folders that hold a deleted key are rewritten. They are found by
+        a semi-join of the table's key columns against the keys, a scan of the key
+        columns alone; every other folder is carried over by reference. New rows
+        go to the partition ``part``, surviving ones stay in theirs, and a
+        partition left without rows disappears. Returns the table's new folder
+        map, to be passed to ``commit``.
         """
         entry = self._entry(table)
         doomed = delete_keys.select(*keys).distinct()
         hits: set[str] = set()
         if any(entry.values()):
-            located = (self.table(table).select(*keys, F.col("_metadata.file_path").alias("_file"))
-                           .join(doomed, list(keys), "left_semi").select("_file").distinct())
-            hits = {path_part(r._file) for r in located.collect()}
+            folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+            located = self.table(table).select(*keys, folder.alias("_folder")).join(doomed, list(keys), "left_semi")
+            hits = {path_part(r._folder) for r in located.select("_folder").distinct().collect()}
 
-        def is_hit(entry_path: str) -> bool:
-            local = path_part(self._abs(entry_path))
-            return local in hits or any(h.startswith(local + "/") for h in hits)
+        def is_hit(folder: str) -> bool:
+            local = path_part(self._abs(folder))
+            # An attached table can be a single file, whose folder is the one above it.
+            return local in hits or local.rsplit("/", 1)[0] in hits or any(h.startswith(local + "/") for h in hits)
 
-        touched = {f for files in entry.values() for f in files if is_hit(f)}
+        touched = sorted(f for folders in entry.values() for f in folders if is_hit(f))
         schema = schemas.table_schema(table).fieldNames()
-        kept = self.read_folders(table, sorted(touched)).join(doomed, list(keys), "left_anti")
-        content = kept.select(*schema).unionByName(insert_rows.select(*schema))
-        remaining = {k: [f for f in files if f not in touched] for k, files in entry.items()}
-        ns, name = table.split(".")
-        if part is None:
-            folder = f"{ns}/{name}/c{_new_id()}"
-            content.write.mode("errorifexists").parquet(self._abs(folder))
-            return [f for files in remaining.values() for f in files] + self._data_files(folder)
-        for value, folder in self._write_parts(table, content, part, "c").items():
-            remaining.setdefault(str(value), []).extend(self._data_files(folder))
-        return {k: files for k, files in remaining.items() if files}
+        content = insert_rows.select(*schema, part.cast("int").alias(_PART))
+        if touched:
+            own = F.regexp_extract(F.col("_metadata.file_path"), f"/{_PART}=([0-9]+)/[^/]*$", 1).try_cast("int")
+            kept = self.read_folders(table, touched).select(*schema, F.coalesce(own, part.cast("int")).alias(_PART))
+            content = content.unionByName(kept.join(doomed, list(keys), "left_anti"))
+        remaining = {k: [f for f in folders if f not in touched] for k, folders in entry.items()}
+        for value, folder in self._write_parts(table, content, F.col(_PART), "c").items():
+            remaining.setdefault(str(value), []).append(folder)
+        return {k: folders for k, folders in remaining.items() if folders}
 
     def attach(self, tables: dict[str, str]) -> int:
         """Point tables at existing Parquet files (no copy) and commit."""

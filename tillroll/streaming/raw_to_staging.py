@@ -23,7 +23,7 @@ from tillroll.plans.loads import STG, create_layers, in_parallel
 from tillroll.session import configure, new_run_dir
 from tillroll.sources.files import stream_source
 from tillroll.sources.tables import TableFolder
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Warehouse, month_of_batch
 
 REGISTRY = "stg.applied_batches"
 
@@ -60,7 +60,7 @@ def apply_arrived(wh: Warehouse, raw: dict[str, DataFrame], arrived: DataFrame)
         states = staging.replay_history(scope, accepted)
         tasks = {STG[e]: (lambda e=e, df=df: wh.write_state(STG[e], df)) for e, df in states.items()}
     else:
-        tasks = {STG[e]: (lambda e=e, c=c: wh.replace_rows(STG[e], c[0], c[1], c[2]))
+        tasks = {STG[e]: (lambda e=e, c=c: wh.replace_rows(STG[e], *c, month_of_batch(max(ids))))
                  for e, c in batch_changes(scope, accepted).items()}
     verdicts = spark.createDataFrame([(i, i in ok) for i in ids], "batch_id bigint, accepted boolean")
     tasks[REGISTRY] = lambda: wh.write_state(REGISTRY, applied.where(~F.col("batch_id").isin(ids)).unionByName(verdicts))
