@@ -3,12 +3,82 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import statistics
+from collections import Counter, defaultdict
+
+import pytest
+from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.plans import analytics, backfill
+from tillroll.plans import analytics, backfill, loads
+from tillroll.sources.feed import read_feed
 from tillroll.sources.warehouse import Warehouse
 
 
+@pytest.fixture(scope="module")
+def march(spark):
+    """Sales of ten March days as (invoice, customer, product, day, quantity, amount), and their tables."""
+    rng = random.Random(8)
+    lines = [(str(i // 3), None if i % 50 == 0 else i // 3 % 40, int(rng.paretovariate(0.7)) % 300, i // 3 % 10 + 1, q := rng.randint(1, 9), q * 2.5)
+             for i in range(3000)]
+    sales = spark.createDataFrame(lines, "invoice_no string, customer_sk long, product_sk long, day int, quantity int, amount double").select(
+        "*", (F.lit(20240300) + F.col("day")).alias("date_key")).withColumn("amount", F.col("amount").cast("decimal(14,4)"))
+    dates = spark.createDataFrame([(20240300 + d, dt.date(2024, 3, d), 2024, 3, d, "Mar") for d in range(1, 11)], schemas.DIM_DATE)
+    return lines, sales, dates
+
+
+def test_top_products_stay_within_their_error_bound(spark, march):
+    lines, sales, dates = march
+    products = spark.range(299).select(F.col("id").alias("product_sk"), F.concat(F.lit("P"), "id").alias("stock_code"), F.lit("x").alias("description"))
+    exact = Counter()
+    for _, _, product, _, _, amount in lines:
+        exact[f"P{product}"] += amount
+    del exact["P299"]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "200")
+    try:
+        for most in (1000, 20):
+            got = analytics.approx_top_products(sales, products, dates, k=5, most=most).collect()
+            assert all(abs(r.revenue_30d - exact[r.stock_code]) <= r.max_error for r in got)
+            assert (got[0].max_error > 0) == (most == 20) and got[0].stock_code == max(exact, key=exact.get)
+        assert [r.revenue_30d for r in analytics.approx_top_products(sales, products, dates, k=5).collect()] == sorted(exact.values(), reverse=True)[:5]
+        assert analytics.approx_top_products(sales.where("false"), products, dates).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_sketches_and_segments_agree_with_counting(spark, march):
+    lines, sales, dates = march
+    assert abs(analytics.approx_customers_by_month(sales, dates).first().n_customers - len({c for _, c, *_ in lines if c is not None})) <= 1
+    totals, spend = defaultdict(float), defaultdict(float)
+    for invoice, customer, _, _, _, amount in lines:
+        totals[invoice] += amount
+        spend[customer] += amount
+    row = analytics.approx_invoice_amount_quantiles(sales, dates).first()
+    assert abs(row.p50 - statistics.median(totals.values())) <= 2.5
+    customers = spark.range(40).select(F.col("id").alias("customer_sk"), F.col("id").alias("customer_id"), F.lit("UK").alias("country"))
+    found = analytics.customer_segments(sales, customers, dates).collect()
+    assert {r.customer_id: float(r.total_spend) for r in found} == {c: s for c, s in spend.items() if c is not None}
+    assert all(r.spend_tier == 2 for r in found if float(r.total_spend) >= sorted(spend[c] for c in range(40))[32])
+
+
+def test_feed_options_for_dates_and_missing_values(spark):
+    feed = spark.createDataFrame([("a.csv", 1, "1", "NA", "na", "2", "2/1/2024 8:00", "NA", "NA", "UK")], schemas.FEED_LINES)
+    row = read_feed(feed, day_first=False, missing=("NA",)).first()
+    assert (row.stock_code, row.description, row.unit_price, row.customer_id) == (None, "na", None, None)
+    assert row.invoice_date == dt.datetime(2024, 2, 1, 8) and read_feed(feed, strict=False).first().invoice_date == dt.datetime(2024, 1, 2, 8)
+
+
+def test_catalog_tables_are_created_once(spark, scratch):
+    spark.createDataFrame([("A", "a", None)], schemas.STG_PRODUCTS).write.parquet(f"{scratch}/given")
+    first = loads.catalog_layers(spark, f"{scratch}/new", {"stg.products": f"{scratch}/given"}).collect()
+    spark.sql("INSERT INTO stg.customers VALUES (11, 'UK')")
+    assert loads.catalog_layers(spark, f"{scratch}/other", {}).collect() == first and len(first) == 13
+    assert spark.table("stg.products").count() == spark.table("stg.customers").count() == 1 and spark.table("dw.fact_sales").count() == 0
+    for namespace in schemas.LAYERS:
+        spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+
+
 def test_forecast_starts_after_the_last_month_with_sales(spark):
     days = [dt.date(2024, m, d) for m, last in ((1, 31), (2, 29), (3, 10)) for d in (1, last)]
     dates = spark.createDataFrame([(int(f"{d:%Y%m%d}"), d, d.year, d.month, d.day, f"{d:%b}") for d in days], schemas.DIM_DATE)

@@ -74,7 +74,7 @@ def parse_feed_date(c: str | Column, day_first: bool | Column = True) -> Column:
     """
     slashed = F.try_to_timestamp(col(c), F.lit(FEED_DAY_FIRST))
     if day_first is not True:
-        slashed = F.when(day_first, slashed).otherwise(F.try_to_timestamp(col(c), F.lit(FEED_MONTH_FIRST)))
+        slashed = F.when(F.lit(day_first), slashed).otherwise(F.try_to_timestamp(col(c), F.lit(FEED_MONTH_FIRST)))
     return F.coalesce(slashed, F.try_to_timestamp(col(c), F.lit(FEED_ISO)))
 
 

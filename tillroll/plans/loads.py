@@ -83,6 +83,24 @@ def create_layers(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(rows, "namespace string, table_name string, n_columns int")
 
 
+def catalog_layers(spark: SparkSession, location: str, existing: dict[str, str]) -> DataFrame:
+    """Create the missing namespaces and tables of the session's catalog, so that SQL finds ``dw.fact_sales``.
+
+    A missing table is created over its ``existing`` Parquet path, or else empty under
+    ``location``; a table that the catalog knows keeps its place and rows. Returns one
+    row per table: namespace, table_name, n_columns (read back from the catalog).
+    """
+    rows = []
+    for ns, tables in schemas.LAYERS.items():
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{location}/{ns}'")
+        for name, schema in tables.items():
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+            path = existing.get(f"{ns}.{name}")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {ns}.{name} ({columns}) USING parquet" + (f" LOCATION '{path}'" if path else ""))
+            rows.append((ns, name, len(spark.table(f"{ns}.{name}").columns)))
+    return spark.createDataFrame(rows, "namespace string, table_name string, n_columns int")
+
+
 # --- feed → RAW ------------------------------------------------------------------------------
 
 
@@ -452,8 +470,10 @@ def run_replay_staging_history(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create missing layers and tables in a warehouse attached to the folder's tables; list them."""
-    return create_layers(attached_warehouse(spark, tables_dir, "layers"))
+    """Create the catalog's missing layers over the folder's tables, those it lacks empty; list them."""
+    configure(spark)
+    folder = TableFolder(spark, tables_dir)
+    return catalog_layers(spark, new_run_dir(spark, "layers"), {t: folder.path(f) for t, f in TABLE_FILES.items()})
 
 
 def run_publish_kpi_views(spark: SparkSession, tables_dir: str) -> DataFrame:

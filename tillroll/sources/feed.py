@@ -26,8 +26,11 @@ def rename_feed(feed_lines: DataFrame) -> DataFrame:
     return feed_lines.withColumnsRenamed(schemas.FEED_RENAMES)
 
 
-def type_feed(feed: DataFrame, strict: bool = True) -> DataFrame:
-    """Type quantity (int), unit_price (decimal(12,4), half-up) and invoice_date (day-first).
+def type_feed(feed: DataFrame, strict: bool = True, day_first: bool = True, missing: Sequence[str] = ()) -> DataFrame:
+    """Type quantity (int), unit_price (decimal(12,4), half-up) and invoice_date.
+
+    Dates with slashes are read day-first, or month-first with ``day_first=False``.
+    Fields that are one of the ``missing`` words, such as NA, are NULL.
 
     A malformed quantity or price fails the job (``strict=False``: becomes
     NULL); a date that does not parse is NULL. Text columns are kept exactly as
@@ -35,18 +38,20 @@ def type_feed(feed: DataFrame, strict: bool = True) -> DataFrame:
     """
     qty = strict_quantity if strict else try_quantity
     price = strict_price if strict else try_price
+    if missing:
+        feed = feed.withColumns({c: F.when(~F.col(c).isin(*missing), F.col(c)) for c in schemas.FEED_RENAMES.values()})
     return feed.select(
         "file_name", "line_number", "invoice_no", "stock_code", "description",
         qty("quantity").alias("quantity"),
-        parse_feed_date("invoice_date").alias("invoice_date"),
+        parse_feed_date("invoice_date", day_first).alias("invoice_date"),
         price("unit_price").cast(PRICE_TYPE).alias("unit_price"),
         "customer_id", "country",
     )
 
 
-def read_feed(feed_lines: DataFrame, strict: bool = True) -> DataFrame:
+def read_feed(feed_lines: DataFrame, strict: bool = True, day_first: bool = True, missing: Sequence[str] = ()) -> DataFrame:
     """The typed feed: one row per landed feed row, repeats included, in renamed columns."""
-    return type_feed(rename_feed(feed_lines), strict)
+    return type_feed(rename_feed(feed_lines), strict, day_first, missing)
 
 
 def utf8_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
