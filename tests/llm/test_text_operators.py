@@ -197,3 +197,14 @@ def test_fingerprint_definition():
     text = "One  two\tTHREE four"
     words = re.findall(r"[^\x20\x09-\x0D]+", text.lower())
     assert simhash.fingerprint(text) == simhash.fingerprint(" ".join(words)) and simhash.fingerprint(None) == 0
+
+
+def test_rows_keep_columns_of_any_name(spark, data_dir, docs):
+    import corpus_pipeline
+    names = ["id", "row", "lines", "_id", "_row", "_dropped", "_slice", "_key", "tokens", "passes", "cut", "left", "label", "simhash", "n_lines"]
+    table = docs.select("*", *[F.lit("own").alias(n) for n in names if n != "label"])
+    for _, stage in corpus_pipeline.STAGES:
+        rows = stage(spark, table, f"{data_dir}/sf0.001")
+        assert rows.columns[:len(table.columns)] == table.columns and rows.count() > 50
+        assert rows.where(" or ".join(f"{n} <> 'own'" for n in names if n != "label")).count() == 0
+        assert stage(spark, table.where("false"), f"{data_dir}/sf0.001").count() == 0

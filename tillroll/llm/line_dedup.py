@@ -52,25 +52,25 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_chars: int = 20, min_docs: int = 3) -> DataFrame:
-    """The documents without their repeated lines, plus ``n_lines`` and ``n_dropped``.
+                        min_chars: int = 20, min_docs: int = 3, counts: bool = True) -> DataFrame:
+    """The documents without their repeated lines, plus ``n_lines`` and ``n_dropped`` if ``counts``.
 
-    A document that loses every line keeps an empty text.
+    A document that loses every line keeps an empty text. The two counts replace
+    columns of the same names.
     """
     dropped = repeated_lines(docs, id_col, text_col, min_chars, min_docs)
-    marked = docs.alias("d").join(
-        dropped.alias("r"),
-        F.col(f"d.{id_col}").eqNullSafe(F.col("r._id"))
-        & (F.xxhash64(F.coalesce(F.col(f"d.{text_col}"), F.lit(""))) == F.col("r._text_hash")), "left")
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    split = marked.select(*[F.col(f"d.{c}").alias(c) for c in columns],
-                          _lines(F.col(f"d.{text_col}")).alias("_lines"), F.col("r._dropped").alias("_dropped"))
-    kept = F.array_except(F.sequence(F.lit(1), F.size("_lines")), "_dropped")
-    text = (F.when(F.col("_dropped").isNull(), F.col(text_col))
-            .otherwise(F.array_join(F.transform(kept, lambda p: F.get("_lines", p - 1)), "\n")))
-    return split.select(*[text.alias(c) if c == text_col else c for c in columns],
-                        F.size("_lines").cast("long").alias("n_lines"),
-                        F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")).cast("long").alias("n_dropped"))
+    plain = docs.drop("n_lines", "n_dropped") if counts else docs
+    # The row travels as one value, so that its column names can't clash with the ones used here.
+    marked = plain.select(F.struct("*").alias("row"), *_identity(id_col, text_col)).alias("d").join(
+        dropped.alias("r"), F.col("d._id").eqNullSafe(F.col("r._id")) & (F.col("d._text_hash") == F.col("r._text_hash")), "left")
+    split = marked.select("row", _lines(F.col("row")[text_col]).alias("lines"), "_dropped")
+    kept = F.array_except(F.sequence(F.lit(1), F.size("lines")), "_dropped")
+    text = (F.when(F.col("_dropped").isNull(), F.col("row")[text_col])
+            .otherwise(F.array_join(F.transform(kept, lambda p: F.get("lines", p - 1)), "\n")))
+    sizes = [F.size("lines").cast("long").alias("n_lines"),
+             F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")).cast("long").alias("n_dropped")]
+    return split.select(F.col("row").withField(text_col, text).alias("row"), *(sizes if counts else [])).select(
+        "row.*", *(["n_lines", "n_dropped"] if counts else []))
 
 
 def run_drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,8 +25,9 @@ from pyspark.sql.window import Window
 
 from tillroll.llm.tables import read, written
 
-#: Slices of a source by a hash of its documents; a partial pass takes whole slices and orders only one.
-SLICES = 256
+#: Slices of a source by a hash of its documents; a partial pass takes whole slices and orders only one,
+#: which holds a few hundred megabytes of a source of tens of terabytes.
+SLICES = 1 << 16
 
 _CUTS = 32
 
@@ -91,12 +92,17 @@ def find_mix(sources: DataFrame, evenness: float, most_passes: float, budget: fl
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 evenness: float = 0.97, most_passes: float = 4.0, budget: float | None = None,
                 block_tokens: int = 4_000_000) -> DataFrame:
-    """The documents with ``copy`` (from 1), ``block`` (from 0) and ``place``, the order inside a block."""
-    plain = [c for c in docs.columns if c not in ("copy", "block", "place")]
+    """The documents with ``copy`` (from 1), ``block`` (from 0) and ``place``, the order inside a block.
+
+    These three replace columns of the same names.
+    """
     key = F.xxhash64(id_col, text_col)
-    held = docs.select(*plain, key.alias("_key"), F.pmod(key, F.lit(SLICES)).cast("int").alias("_slice"),
-                       F.greatest(F.ceil(F.coalesce(F.octet_length(text_col), F.lit(0)) / 4), F.lit(1)).alias("_tokens"))
-    slices = written(held.groupBy(F.col(source_col).alias("source"), F.col("_slice").alias("slice"))
+    # The row travels as one value, so that its column names can't clash with the ones used here.
+    held = docs.drop("copy", "block", "place").select(
+        F.struct("*").alias("_row"), F.col(id_col).alias("_id"), F.col(source_col).alias("_from"),
+        key.alias("_key"), F.pmod(key, F.lit(SLICES)).cast("int").alias("_slice"),
+        F.greatest(F.ceil(F.coalesce(F.octet_length(text_col), F.lit(0)) / 4), F.lit(1)).alias("_tokens"))
+    slices = written(held.groupBy(F.col("_from").alias("source"), F.col("_slice").alias("slice"))
                      .agg(F.sum("_tokens").alias("tokens")), "slices")
     sums = slices.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     every = slices.agg(F.sum("tokens")).first()[0] or 1
@@ -105,18 +111,21 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     weight = F.pow("share", F.lit(mix.exponent))
     whole = sources.agg(F.sum(weight)).first()[0] or 1.0
     passes = F.round(F.lit(mix.budget / whole) * weight / F.col("tokens"), 9)
-    planned = sources.select(F.col("source"), F.col("tokens").alias("all"), passes.alias("passes"))
+    planned = sources.select("source", F.col("tokens").alias("all"), passes.alias("passes"))
     before = F.sum("tokens").over(Window.partitionBy("source").orderBy("slice")) - F.col("tokens")
     left = (F.col("passes") - F.floor("passes")) * F.col("all") - F.col("before")
+    # The first slice that the last pass doesn't take whole, and the tokens it takes of it.
+    cut = F.min(F.when(F.col("left") < F.col("tokens"), F.struct("slice", "left")))
     plan = written(slices.withColumn("before", before).join(planned, slices["source"].eqNullSafe(planned["source"]))
-                   .select(slices["source"].alias("_source"), F.col("slice").alias("_of"), "passes", left.alias("left"), "tokens"), "plan")
-    rows = held.join(plan, held[source_col].eqNullSafe(plan["_source"]) & (held["_slice"] == plan["_of"]))
-    full = F.floor("passes").cast("int") + F.when(F.col("left") >= F.col("tokens"), 1).otherwise(0)
+                   .select(slices["source"].alias("_source"), "passes", "slice", "tokens", left.alias("left"))
+                   .groupBy("_source", "passes").agg(cut.alias("cut")), "plan")
+    rows = held.join(plan, held["_from"].eqNullSafe(plan["_source"]))
+    full = F.floor("passes").cast("int") + F.when(F.col("_slice") < F.col("cut.slice"), 1).otherwise(0)
     copies = rows.where(full > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), full)))
-    order = Window.partitionBy("_source", "_of").orderBy("_key", id_col).rowsBetween(Window.unboundedPreceding, -1)
-    cut = (rows.where("left > 0 and left < tokens").withColumn("_taken", F.coalesce(F.sum("_tokens").over(order), F.lit(0)))
-           .where("_taken < left").drop("_taken").withColumn("copy", F.floor("passes").cast("int") + 1))
-    return copies.unionByName(cut).select(*plain, "copy", *_lay_out(mix.budget, block_tokens))
+    order = Window.partitionBy("_source").orderBy("_key", "_id").rowsBetween(Window.unboundedPreceding, -1)
+    last = (rows.where("_slice = cut.slice and cut.left > 0").withColumn("_taken", F.coalesce(F.sum("_tokens").over(order), F.lit(0)))
+            .where("_taken < cut.left").drop("_taken").withColumn("copy", F.floor("passes").cast("int") + 1))
+    return copies.unionByName(last).select("_row.*", "copy", *_lay_out(mix.budget, block_tokens))
 
 
 def _lay_out(budget: float, block_tokens: int) -> list[Column]:
