@@ -155,6 +155,15 @@ def test_benchmark_items_are_found_when_reworded(spark, docs, none):
     assert decontaminate.find_contamination(none, bench).count() == 0 and decontaminate.find_contamination(table, bench.where("false")).count() == 0
 
 
+def test_short_benchmark_copies_are_found_among_rare_words(spark):
+    item = [f"item{i}" for i in range(8)]
+    rare = lambda i, n: [f"rare{i}x{j}" for j in range(n)]
+    rows = [(i, " ".join([item[i % 8], *rare(i, 31)])) for i in range(400)] + [(500, " ".join([*rare(500, 12), *item, *rare(501, 12)]))]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontaminate.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert [(r.id, r.item_id, r.overlap) for r in found] == [(500, 1, 1.0)]
+
+
 def test_longest_common_subsequence():
     import numpy as np
     rng = random.Random(2)

@@ -3,8 +3,10 @@
 Retrieval is latent semantic: the benchmark's passages become TF-IDF vectors
 whose word weights are counted over every passage of the corpus, a distributed
 randomised SVD finds their latent space, and every passage of every document
-is compared with the benchmark's by cosine there. What comes close is then
-checked on the words themselves: enough of the item must stand in the document
+is compared with the benchmark's there. A passage that weighs more than an item
+is measured by the item's weight, so words around a copy don't hide it, however
+rare they are and however large the corpus. What comes close is then checked on
+the words themselves: enough of the item must stand in the document
 in the same order (longest common subsequence), and its answer too unless the
 item is there almost word for word.
 
@@ -39,7 +41,10 @@ ITEM_WORDS = 64
 
 LEAST_WORDS = 5
 
-#: Cosine from which a passage's words are compared with the item's.
+#: Closeness from which a passage's words are compared with the item's: their cosine, or
+#: the share of the item's weight that the passage holds if that is more. Some passage of a
+#: whole copy always reaches it: two or three passages end to end cover a piece, so one of
+#: them holds over this share of it or lies inside it with a cosine over this.
 CANDIDATE = 0.35
 
 #: Share of the item's words found in order, for a paraphrase with its answer and for a copy.
@@ -55,13 +60,18 @@ class Item(NamedTuple):
 
 
 class Index(NamedTuple):
-    """Sorted word hashes with their weights and latent vectors, and the items' latent vectors."""
+    """Sorted word hashes with their weights and latent vectors, and the items' latent vectors and lengths.
+
+    ``least`` is the weight of known words below which a passage can't hold enough of any item.
+    """
 
     words: np.ndarray
     idf: np.ndarray
     rare: float
     latent: np.ndarray
     items: np.ndarray
+    lengths: np.ndarray
+    least: float
 
 
 def _hashes(column: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray]:
@@ -160,8 +170,10 @@ def build_index(texts: DataFrame, items: list[Item], rank: int) -> Index:
     idf, rare = _weights(texts, known)
     rows = [np.searchsorted(known, i.words) for i in items]
     vectors = latent_space(texts.sparkSession, rows, idf, rank) * idf[:, None]
-    own = np.array([vectors[r].sum(axis=0) / np.linalg.norm(idf[r]) for r in rows])
-    return Index(known, idf, rare, vectors.astype(np.float32), own.astype(np.float32))
+    lengths = np.array([np.linalg.norm(idf[r]) for r in rows])
+    own = np.array([vectors[r].sum(axis=0) for r in rows]) / lengths[:, None]
+    least = min(CANDIDATE * length**2 / np.bincount(r).max() for r, length in zip(rows, lengths, strict=True))
+    return Index(known, idf, rare, vectors.astype(np.float32), own.astype(np.float32), lengths.astype(np.float32), least)
 
 
 def common_words(item: np.ndarray, text: np.ndarray) -> int:
@@ -190,7 +202,7 @@ def _matches(column: pa.Array, index: Index, items: list[Item]) -> Iterator[tupl
     start = np.flatnonzero((np.arange(len(text)) - begin) % STRIDE == 0)
     end = np.minimum(start + PASSAGE, last[start])
     size = np.maximum(every[end] - every[start], 1e-9)
-    close = known[end] - known[start] >= size * CANDIDATE**2 / 2
+    close = known[end] - known[start] >= np.minimum(size * CANDIDATE**2 / 2, index.least * 0.999)
     start, end, size = start[close], end[close], size[close]
     for at in range(0, len(start), 2000):
         a, b = start[at:at + 2000], end[at:at + 2000]
@@ -198,8 +210,9 @@ def _matches(column: pa.Array, index: Index, items: list[Item]) -> Iterator[tupl
         for step in range(PASSAGE):
             here = np.flatnonzero((a + step < b) & (place[np.minimum(a + step, len(place) - 1)] >= 0))
             vectors[here] += index.latent[place[a[here] + step]]
-        cosine = vectors @ index.items.T / np.sqrt(size[at:at + 2000, None])
-        for passage, item in zip(*np.nonzero(cosine >= CANDIDATE), strict=True):
+        shared, length = vectors @ index.items.T, np.sqrt(size[at:at + 2000, None])
+        cosine = shared / length
+        for passage, item in zip(*np.nonzero(shared >= CANDIDATE * np.minimum(length, index.lengths)), strict=True):
             piece = items[item]
             around = slice(max(begin[a[passage]], a[passage] - len(piece.words)), min(last[a[passage]], b[passage] + len(piece.words)))
             overlap = common_words(piece.words, words[around]) / len(piece.words)
