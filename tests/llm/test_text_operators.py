@@ -164,6 +164,15 @@ def test_short_benchmark_copies_are_found_among_rare_words(spark):
     assert [(r.id, r.item_id, r.overlap) for r in found] == [(500, 1, 1.0)]
 
 
+def test_every_piece_of_long_benchmark_items_is_found(spark):
+    rng = random.Random(23)
+    pieces = [[f"w{rng.randint(0, 2000)}" for _ in range(64)] for _ in range(36)]
+    bench = spark.createDataFrame([(i, " ".join(sum(pieces[i * 12:i * 12 + 12], []))) for i in range(3)], "item_id long, text string")
+    table = spark.createDataFrame([(i, f"{prose(rng, 40)} {' '.join(p)} {prose(rng, 40)}") for i, p in enumerate(pieces)], "doc_id long, text string")
+    found = decontaminate.find_contamination(table, bench, rank=6).collect()
+    assert {(r.id, r.item_id) for r in found} == {(i, i // 12) for i in range(36)}
+
+
 def test_longest_common_subsequence():
     import numpy as np
     rng = random.Random(2)

@@ -10,8 +10,10 @@ the words themselves: enough of the item must stand in the document
 in the same order (longest common subsequence), and its answer too unless the
 item is there almost word for word.
 
-The benchmark is worked through in blocks of bounded size, each a pass over
-the corpus, so its size bounds what a task holds and not what can be checked.
+The benchmark is worked through in blocks of pieces of items, each a pass over
+the corpus, so its size bounds neither what can be checked nor what a task
+holds. A block has no more pieces than the latent space has directions, so each
+piece lies in that space whole.
 
 Defined cases: null and empty texts match nothing; items with fewer than
 ``LEAST_WORDS`` words are too common to prove anything and are left out; an
@@ -94,6 +96,18 @@ def cut_items(rows: list, answer_col: str | None) -> list[Item]:
     return out
 
 
+def _blocks(rows: Iterator, answer_col: str | None, most: int) -> Iterator[list[Item]]:
+    """The pieces of all rows, ``most`` at a time."""
+    held: list[Item] = []
+    for row in rows:
+        held += cut_items([row], answer_col)
+        while len(held) >= most:
+            yield held[:most]
+            held = held[most:]
+    if held:
+        yield held
+
+
 def _places(known: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Where each word stands among the sorted ``known`` ones, or -1."""
     if not len(known):
@@ -223,21 +237,17 @@ def _matches(column: pa.Array, index: Index, items: list[Item]) -> Iterator[tupl
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       answer_col: str | None = None, block_items: int = 256, rank: int = 256) -> DataFrame:
+                       answer_col: str | None = None, rank: int = 256) -> DataFrame:
     """Rows ``(id, item_id, cosine, overlap, answer_overlap)``, the best passage of each document and item.
 
-    ``benchmark`` holds ``item_id``, ``text`` and optionally an answer column.
+    ``benchmark`` holds ``item_id``, ``text`` and optionally an answer column. ``rank`` is
+    the size of the latent space and of a block.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     columns = ["item_id", "text", *([answer_col] if answer_col else [])]
-    ordered = benchmark.select(*columns).where("text is not null")
-    blocks = max(1, -(-ordered.count() // block_items))
-    found = []
-    for block in range(blocks):
-        rows = ordered.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        items = cut_items(rows, answer_col)
-        if items:
-            found.append(_search(texts, build_index(texts.select("text"), items, rank), items, benchmark))
+    ordered = benchmark.select(*columns).where("text is not null").orderBy("item_id", "text")
+    found = [written(_search(texts, build_index(texts.select("text"), items, rank), items, benchmark), "leaks")
+             for items in _blocks(ordered.toLocalIterator(), answer_col, rank)]
     if not found:
         empty = texts.where("false").select("id").join(benchmark.where("false").select("item_id"))
         return empty.select("id", "item_id", *[F.lit(0.0).alias(c) for c in ("cosine", "overlap", "answer_overlap")])
