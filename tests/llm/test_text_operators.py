@@ -211,6 +211,18 @@ def test_classifiers_learn_and_survive_odd_rows(spark, data_dir, none):
     assert toxicity.drop_toxic(odd, chain).count() == 4 and toxicity.fit(none, labels, ["toxic"]) is None
 
 
+def test_toxic_documents_of_every_language_have_a_kind(spark):
+    # Made-up words stand for the abuse of two languages.
+    rng = random.Random(29)
+    abuse = [["grobak", "zulpen", "fiddor", "wexmal"], ["hjorti", "plasku", "vennox", "tyrmil"]]
+    rows = [(i, " ".join([prose(rng, 20), *(rng.sample(abuse[i % 4], 3) if i % 4 < 2 else [])]), int(i % 4 < 2)) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = toxicity.score_toxicity(table, toxicity.learn_kinds(table.drop("toxic"), table.drop("text")), [*toxicity.KINDS, "toxic"]).collect()
+    kinds = [{tuple(k for k in toxicity.KINDS if r[k] >= 0.5) for r in scores if r.id % 4 == language} for language in (0, 1)]
+    assert () not in kinds[0] | kinds[1] and not kinds[0] & kinds[1]
+    assert all((r.toxic >= 0.5) == (r.id % 4 < 2) for r in scores)
+
+
 def test_fingerprint_definition():
     text = "One  two\tTHREE four"
     words = re.findall(r"[^\x20\x09-\x0D]+", text.lower())

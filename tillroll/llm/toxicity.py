@@ -11,6 +11,10 @@ probabilities of the categories before it; for training these come from
 models that have not seen the document (out-of-fold predictions), so later
 models learn to trust earlier ones as far as they deserve.
 
+Where labels only say "toxic", kinds of toxicity are told apart by the company
+telling terms keep: terms that stand in the same toxic documents form a kind,
+in whatever language they are.
+
 Defined cases: a null or empty text holds no term and is judged on the models'
 intercepts; labels that are null count as absent; without a labelled document
 of a category its probability is 0 everywhere; repeated rows are judged each.
@@ -30,11 +34,8 @@ from tillroll.llm.sampling import training_rows
 from tillroll.llm.tables import read, written
 from tillroll.llm.words import NOT_ALNUM, hash_spans, lower_texts, pieces, split_words
 
-#: Words that tell kinds of toxicity apart where labels only say "toxic".
-KINDS = {
-    "insult": ("clown", "idiot", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "pathetic", "scum", "trash", "worthless"),
-}
+#: Kinds of toxicity found in the labelled documents, the one with the most frequent terms first.
+KINDS = ("kind_1", "kind_2", "kind_3", "kind_4")
 
 #: Lengths in bytes of the word beginnings used as terms.
 BEGINNINGS = (4, 5, 6)
@@ -150,23 +151,44 @@ def chain_probabilities(chain: Chain, x: np.ndarray) -> np.ndarray:
     return x[:, given:]
 
 
-def fit(docs: DataFrame, labels: DataFrame, categories: list[str], kinds: dict[str, tuple[str, ...]] | None = None,
+def group_terms(held: np.ndarray, groups: int, rounds: int = 20) -> np.ndarray:
+    """The group of each term, by which terms stand in the same documents (rows of ``held``)."""
+    often = held.sum(axis=0)
+    unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+    terms = unit(unit(held.T) @ unit(held.T).T)
+    chosen = [int(np.argmax(often))] if len(often) else []
+    while 0 < len(chosen) < min(groups, len(often)):
+        chosen.append(int(np.argmax((1 - (terms @ terms[chosen].T).max(axis=1)) * often)))
+    group, middle = np.zeros(len(often), np.int64), terms[chosen]
+    for _ in range(rounds if chosen else 0):
+        group = np.argmax(terms @ middle.T, axis=1)
+        middle = unit(np.array([often[group == g] @ terms[group == g] for g in range(len(chosen))]))
+    return group
+
+
+def find_kinds(held: np.ndarray, toxic: np.ndarray, kinds: int) -> np.ndarray:
+    """A 0/1 column for each kind; a toxic document is of every kind with an even share of its telling terms or more.
+
+    So each toxic document that holds a telling term is of one kind at least.
+    """
+    group = group_terms(held[toxic], kinds)
+    count = held @ (group[:, None] == np.arange(kinds)).astype(np.float32)
+    return ((count * kinds >= count.sum(axis=1, keepdims=True)) & (count > 0) & toxic[:, None]).astype(np.float32)
+
+
+def fit(docs: DataFrame, labels: DataFrame, categories: list[str], kinds: tuple[str, ...] = (),
         id_col: str = "doc_id", text_col: str = "text", per_label: int = 5000, most_terms: int = 300,
         least_docs: int = 3) -> Chain | None:
     """Fit on about ``per_label`` toxic and as many other labelled documents.
 
-    ``labels`` holds the id and a 0/1 column for each category that isn't one of
-    ``kinds``; a document is toxic if any of them is 1. A toxic document is of a kind
-    if one of the kind's words stands in it, so it can be of several kinds or of
-    none. Returns None without labelled documents.
+    ``labels`` holds the id and a 0/1 column for each of ``categories``; a document is
+    toxic if any of them is 1. The chain predicts ``kinds`` first, which are found in the
+    toxic documents. Returns None without labelled documents.
     """
-    kinds = kinds or {}
-    given = [c for c in categories if c not in kinds]
-    marks = labels.where(F.coalesce(*given).isNotNull()).select(id_col, *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in given])
-    sample = training_rows(marks, id_col, F.greatest(F.lit(0), *given), per_label, tuple(given))
+    marks = labels.where(F.coalesce(*categories).isNotNull()).select(id_col, *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in categories])
+    sample = training_rows(marks, id_col, F.greatest(F.lit(0), *categories), per_label, tuple(categories))
     toxic = F.col("label") > 0
-    found = [(toxic & F.col("text").rlike(rf"(?i)\b({'|'.join(kinds[c])})\b") if c in kinds else F.col(c) > 0).alias(f"c{i}")
-             for i, c in enumerate(categories)]
+    found = [F.col(c) > 0 for c in categories]
     known = written(docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).join(F.broadcast(sample), "id")
                     .select("id", "text", "weight", toxic.alias("any"), F.array(*found).alias("marks")), "labelled")
     terms = _term_counts(known, most_terms, least_docs)
@@ -183,8 +205,9 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], kinds: dict[s
     if not rows:
         return None
     x = np.unpackbits(np.array([np.frombuffer(r["held"], np.uint8) for r in rows]).reshape(len(rows), -1), axis=1)[:, :len(terms)]
-    y = np.array([r["marks"] for r in rows], np.float32)
-    return train_chain(x.astype(np.float32), y, np.array([r["weight"] for r in rows]), categories, terms)
+    x, y = x.astype(np.float32), np.array([r["marks"] for r in rows], np.float32)
+    y = np.hstack([find_kinds(x, y.any(axis=1), len(kinds)), y])
+    return train_chain(x, y, np.array([r["weight"] for r in rows]), [*kinds, *categories], terms)
 
 
 def score_toxicity(docs: DataFrame, chain: Chain | None, categories: list[str], id_col: str = "doc_id",
@@ -205,7 +228,7 @@ def score_toxicity(docs: DataFrame, chain: Chain | None, categories: list[str],
 
 def learn_kinds(docs: DataFrame, labels: DataFrame) -> Chain | None:
     """The chain for the kinds of toxicity and, last, for ``toxic`` itself."""
-    return fit(docs, labels, [*KINDS, "toxic"], KINDS)
+    return fit(docs, labels, ["toxic"], KINDS)
 
 
 def drop_toxic(docs: DataFrame, chain: Chain | None, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
