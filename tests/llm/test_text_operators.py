@@ -132,6 +132,17 @@ def test_bigram_scores_add_up_to_one(spark, none):
     assert ngram_lm.score_texts(none, F.lit(True)).count() == 0
 
 
+def test_word_counts_of_very_large_corpora_add_up():
+    import numpy as np
+    import pyarrow as pa
+    keys, counts = np.array([3, 4, 9], np.uint64), np.array([3_000_000_000, 254, 255], np.uint64)
+    small, large = ngram_lm._small(counts)
+    asked = pa.table({"block": [0, 1], "part": [0, 0], "keys": [keys.tobytes()] * 2, "counts": [small] * 2, "large": [large] * 2})
+    told = ngram_lm._answer(asked)
+    for totals, more in zip(told["totals"].to_pylist(), told["large"].to_pylist(), strict=True):
+        assert ngram_lm._full([totals], [more]).tolist() == [6_000_000_000, 508, 510]
+
+
 def test_mixing_reaches_weights_and_keeps_every_document(spark, docs, none):
     rows = [(i, "x" * 400, "big" if i < 300 else f"small{i % 3}") for i in range(360)] + [(999, None, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -62,13 +62,13 @@ def _keys(tokens: np.ndarray) -> np.ndarray:
 
 def _small(counts: np.ndarray) -> tuple[bytes, bytes]:
     """Counts in a byte each, and in full those that don't fit."""
-    return np.minimum(counts, 255).astype(np.uint8).tobytes(), counts[counts >= 255].astype(np.uint32).tobytes()
+    return np.minimum(counts, 255).astype(np.uint8).tobytes(), counts[counts >= 255].astype(np.uint64).tobytes()
 
 
 def _full(small: list[bytes], large: list[bytes]) -> np.ndarray:
     """The counts of several ``_small`` pairs, one after the other."""
-    out = np.frombuffer(b"".join(small), np.uint8).astype(np.uint32)
-    out[out == 255] = np.frombuffer(b"".join(large), np.uint32)
+    out = np.frombuffer(b"".join(small), np.uint8).astype(np.uint64)
+    out[out == 255] = np.frombuffer(b"".join(large), np.uint64)
     return out
 
 
@@ -105,7 +105,7 @@ def _answer(asked: pa.Table) -> pa.Table:
     keys = [np.frombuffer(k, np.uint64) for k in asked["keys"].to_pylist()]
     every = np.sort(np.concatenate(keys))
     every = every[run_starts(every)]
-    total, places = np.zeros(len(every), np.uint32), []
+    total, places = np.zeros(len(every), np.uint64), []
     for own, counts, large in zip(keys, asked["counts"].to_pylist(), asked["large"].to_pylist(), strict=True):
         places.append(np.searchsorted(every, own).astype(np.uint32))
         total[places[-1]] += _full([counts], [large])
