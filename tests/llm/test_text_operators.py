@@ -175,6 +175,16 @@ def test_short_benchmark_copies_are_found_among_rare_words(spark):
     assert [(r.id, r.item_id, r.overlap) for r in found] == [(500, 1, 1.0)]
 
 
+def test_leaking_documents_without_an_id_are_dropped(spark):
+    rng = random.Random(31)
+    item = " ".join(f"item{i}" for i in range(20))
+    rows = [(None, f"{prose(rng, 30)} {item}"), (None, prose(rng, 50)), (None, None), (1, f"{item} {prose(rng, 30)}"), (2, prose(rng, 50))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = decontaminate.drop_contaminated(table, bench)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[2], rows[4]], key=str)
+
+
 def test_every_piece_of_long_benchmark_items_is_found(spark):
     rng = random.Random(23)
     pieces = [[f"w{rng.randint(0, 2000)}" for _ in range(64)] for _ in range(36)]

@@ -275,9 +275,13 @@ def _search(texts: DataFrame, index: Index, items: list[Item], benchmark: DataFr
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item; rows without an id stay."""
-    found = written(find_contamination(docs, benchmark, id_col, text_col).select(F.col("id").alias(id_col)).distinct(), "leaks")
-    return docs.join(found, id_col, "left_anti")
+    """The documents that hold no benchmark item; rows without an id are told apart by their texts."""
+    own, text_hash = F.col(f"d.{id_col}"), F.xxhash64(f"d.{text_col}")
+    key = F.struct(own.alias("id"), F.when(own.isNull(), text_hash).alias("text_hash"))
+    rows = docs.alias("d")
+    found = written(find_contamination(rows.select(key.alias("key"), F.col(f"d.{text_col}").alias("text")), benchmark, "key", "text")
+                    .select("id.*").distinct(), "leaks").alias("f")
+    return rows.join(found, own.eqNullSafe(F.col("f.id")) & F.when(own.isNull(), text_hash).eqNullSafe(F.col("f.text_hash")), "left_anti")
 
 
 def run_find_contamination(spark: SparkSession, folder: str) -> DataFrame:
