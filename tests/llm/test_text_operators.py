@@ -115,6 +115,13 @@ def test_reply_tree_branches_and_escapes(spark):
     assert chat.conversations(table, branches=1).count() == 2
 
 
+def test_turns_without_a_conversation_id_are_kept(spark):
+    # Made-up chat turns.
+    rows = [(None, 1, "user", "hi"), (None, 2, "assistant", "hello"), (None, 3, "user", "bye"), (4, 1, "user", "hi")]
+    got = chat.digest(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.conv_id, r.n_turns, r.loss_chars) for r in got} == {(None, 3, 5), (4, 1, 0)}
+
+
 def test_long_reply_chain(spark):
     rows = [(1, i, i - 1 or None, "user", str(i), 0.0) for i in range(1, 38)]
     table = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")

@@ -13,7 +13,9 @@ texts are joined once, to the chosen ways.
 Defined cases: a null text or role is empty; a message whose parent is missing,
 or that answers itself, begins a tree; messages that answer one another in a
 circle belong to no conversation; of messages with the same id in a tree the
-first by parent, role and text counts; null scores are 0.
+first by parent, role and text counts; null scores are 0; messages without a
+tree id form one tree, whose id is null; messages without an id of their own are
+left out.
 """
 
 from __future__ import annotations
@@ -85,7 +87,8 @@ def conversations(messages: DataFrame, branches: int | None = None) -> DataFrame
     own = F.struct(F.when(F.col("parent_id") != F.col("message_id"), F.col("parent_id")).alias("parent"),
                    F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
                    F.coalesce("score", F.lit(0.0)).alias("score"))
-    rows = written(messages.where("tree_id is not null and message_id is not null")
+    # Inside a struct a null id equals another, in joins too.
+    rows = written(messages.where("message_id is not null").withColumn("tree_id", F.struct("tree_id"))
                    .groupBy("tree_id", F.col("message_id").alias("id")).agg(F.min(own).alias("own"))
                    .select("tree_id", "id", "own.*"), "messages")
     there = rows.select("tree_id", F.col("id").alias("parent"), F.col("id").alias("up"))
@@ -109,7 +112,7 @@ def conversations(messages: DataFrame, branches: int | None = None) -> DataFrame
         F.struct(escape(t["text"]).alias("text"), (t["role"] == LEARNT_ROLE).alias("learn")),
         F.struct(F.lit(END).alias("text"), F.lit(False).alias("learn")))))
     return (turns.join(chosen.select("tree_id", "branch", F.col("mean").alias("score")), ["tree_id", "branch"])
-            .select("tree_id", "branch", "score", F.size("turns").cast("long").alias("n_turns"), segments.alias("segments")))
+            .select("tree_id.tree_id", "branch", "score", F.size("turns").cast("long").alias("n_turns"), segments.alias("segments")))
 
 
 def formatted(segments: Column) -> Column:
