@@ -54,7 +54,10 @@ MOST_TERMS = 2_000_000
 #: Accumulators a part may need, and documents it holds at most.
 _PART_SCORES, _PART_DOCS = 4_000_000, 4096
 
-#: The row that describes a document has this in place of a term.
+#: Text that a task takes terms from at once.
+_PIECE_BYTES = 1_000_000
+
+#: The row that tells a document's id has this in place of a term.
 _DOCUMENT = 0
 
 
@@ -76,13 +79,13 @@ def _query_terms(items: DataFrame) -> DataFrame:
     return items.mapInArrow(listed, "item long, term long").groupBy("item", "term").agg(F.count("*").alias("times"))
 
 
-def _postings(docs: DataFrame, wanted: np.ndarray | None) -> DataFrame:
-    """``(row, id, term, tf, n)`` for the wanted terms of ``docs(id, text)``, and one row for each document."""
+def _counted(docs: DataFrame, wanted: np.ndarray | None) -> DataFrame:
+    """``(row, id, n, terms)`` for the rows of ``docs(id, text)`` with a term: all their terms, and how often the wanted ones stand there."""
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", _PIECE_BYTES):
                 text, terms = _terms(piece.column("text"))
                 sizes = np.bincount(text, minlength=piece.num_rows)
                 if wanted is not None and len(wanted):
@@ -90,18 +93,18 @@ def _postings(docs: DataFrame, wanted: np.ndarray | None) -> DataFrame:
                     text, terms = text[held], terms[held]
                 order = np.lexsort([terms, text])
                 text, terms = text[order], terms[order]
-                first = np.flatnonzero(np.concatenate([[True], (terms[1:] != terms[:-1]) | (text[1:] != text[:-1])])) if len(text) else text
-                full = np.flatnonzero(sizes)
-                doc = np.concatenate([full, text[first]])
+                first = np.union1d(run_starts(text), run_starts(terms))
+                docs = np.flatnonzero(sizes)
+                ends = np.searchsorted(text[first], np.append(docs, piece.num_rows))
+                times = np.diff(np.append(first, len(text)))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+                    [pa.array(terms[first]), pa.array(times, pa.int64())], ["term", "tf"]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + doc), piece.column("id").take(pa.array(doc)),
-                     pa.array(np.concatenate([np.full(len(full), _DOCUMENT), terms[first]])),
-                     pa.array(np.concatenate([np.zeros(len(full), np.int64), np.diff(np.append(first, len(text)))])),
-                     pa.array(sizes[doc])], ["row", "id", "term", "tf", "n"])
+                    [pa.array(row + docs), piece.column("id").take(pa.array(docs)), pa.array(sizes[docs]), lists], ["row", "id", "n", "terms"])
                 row += piece.num_rows
 
-    return docs.mapInArrow(listed, docs.select(
-        F.lit(0).cast("long").alias("row"), "id", *[F.lit(0).cast("long").alias(c) for c in ("term", "tf", "n")]).schema)
+    return docs.mapInArrow(counted, StructType.fromDDL(
+        f"row long, id {docs.schema['id'].dataType.simpleString()}, n long, terms array<struct<term long, tf long>>"))
 
 
 def _owner(df: Column, n_docs: int) -> Column:
@@ -175,15 +178,13 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, id_col: str =
     if n_terms <= MOST_TERMS:
         wanted = np.sort(queries.select("term").distinct().toArrow()["term"].to_numpy())
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    postings = written(_postings(texts, wanted), "postings")
-    is_document = F.col("term") == _DOCUMENT
-    n_docs, length = postings.where(is_document).agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    held = written(_counted(texts, wanted), "terms-of-documents")
+    n_docs, length = held.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     parts = max(1, n_docs * max(n_items, 1) // _PART_SCORES, n_docs // _PART_DOCS)
-
-    valued = postings.select(
-        F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int").alias("part"), "row", "id", "term",
-        F.expr(f"(1000000000L * tf) div (1000 * tf + 8 * (25 + (75 * n * {n_docs}L) div {max(length, 1)}L))").alias("value"))
-    df = valued.where(~is_document).groupBy("term").agg(F.count("*").alias("df"), F.max("value").alias("most"))
+    part = F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int").alias("part")
+    value = F.expr(f"(1000000000L * tf) div (1000 * tf + 8 * (25 + (75 * n * {n_docs}L) div {max(length, 1)}L))")
+    postings = held.select("row", "n", F.inline("terms")).select(part, "row", "term", value.alias("value"))
+    df = postings.groupBy("term").agg(F.count("*").alias("df"), F.max("value").alias("most"))
     weight = F.floor(1000 * F.ln(F.lit(2.0 * n_docs + 2) / (2 * F.col("df") + 1)))
     terms = written(queries.join(df, "term").select(
         "item", "term", _owner(F.col("df"), n_docs).alias("owner"), (weight * F.col("times")).alias("gain"), "most"), "terms")
@@ -202,14 +203,14 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, id_col: str =
         return lambda held, lists: _passed_on(held, lists, owner, k).cast(none.schema) if len(held) else none
 
     for owner in range(OWNERS - 1):
-        own = valued.join(owners.where(F.col("owner") == owner), "term", "left_semi").select("part", "row", "term", "value")
+        own = postings.join(owners.where(F.col("owner") == owner), "term", "left_semi")
         left = written(bundles.groupBy("part").cogroup(own.groupBy("part")).applyInArrow(visit(owner), passed_on), "bundles")
         bound = (left.select("item", F.explode("best").alias("score")).withColumn("place", F.row_number().over(by_score))
                  .where(F.col("place") <= k).groupBy("item").agg(F.when(F.count("*") == k, F.min("score")).alias("bound")))
         bundles = left.drop("best").join(bound, "item", "left").withColumn("bound", F.coalesce("bound", F.lit(0)))
 
-    own = (valued.join(owners.where(F.col("owner") == OWNERS - 1), "term", "left_semi").unionByName(valued.where(is_document))
-           .select("part", "row", "id", "term", "value"))
+    ids = held.select(part, "row", F.lit(_DOCUMENT).cast("long").alias("term"), F.lit(0).cast("long").alias("value"), "id")
+    own = postings.join(owners.where(F.col("owner") == OWNERS - 1), "term", "left_semi").unionByName(ids, allowMissingColumns=True)
     selected = StructType.fromDDL(f"item long, id {docs.schema[id_col].dataType.simpleString()}, row long, score long")
     nothing = to_arrow_schema(selected).empty_table()
     best = bundles.groupBy("part").cogroup(own.groupBy("part")).applyInArrow(
