@@ -208,7 +208,7 @@ def test_bad_debt_at_positive_price_stops_the_load_before_views(spark, scratch):
     rows = [("1", "A", "x", "1", "01/02/2011 10:00", "1.0", "11", "UK"),
             ("1", "B", "bad debt", "1", "01/02/2011 10:00", "5.0", "11", "UK")]
     for view in loads.VIEWS:
-        spark.catalog.dropTempView(view)
+        spark.sql(f"DROP VIEW IF EXISTS {view}")
     with pytest.raises(quality.QualityGateError, match="assertion 5"):
         loads.full_load(spark, feed_rows(spark, rows), f"{scratch}/wh", batch_id=1, now=T0)
     wh = Warehouse(spark, f"{scratch}/wh")
@@ -239,6 +239,19 @@ def test_failed_staging_leaves_previous_staging_current(spark, scratch):
     assert [r.invoice_no for r in reread.table("stg.orders").collect()] == ["1"]
 
 
+def test_customers_are_staged_when_only_orders_conflict(spark, scratch):
+    rows = {"customers": [("11", "UK")], "products": [("A", "a", "1.0")], "order_items": [("1", "A", "1", "1.0")],
+            "orders": [("1", "2011-02-01 10:00:00", "11"), ("1", "2011-02-02 10:00:00", "11")]}
+    for entity, made in rows.items():
+        raw(spark, entity, made, batch_id=1).write.parquet(f"{scratch}/raw_{entity}.parquet")
+    for name in ("stg_orders", "stg_order_items"):
+        spark.createDataFrame([], schemas.TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
+    assert staging.run_stage_customers(spark, scratch).count() == staging.run_stage_products(spark, scratch).count() == 1
+    assert staging.run_stage_order_items(spark, scratch).count() == 1
+    with pytest.raises(staging.BatchRejected, match="order_conflict"):
+        staging.run_stage_orders(spark, scratch)
+
+
 # --- surrogate keys ---------------------------------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from tillroll import schemas
 from tillroll.plans import loads
-from tillroll.sources.warehouse import Warehouse, month_of_batch
+from tillroll.sources.warehouse import Warehouse, month_of, month_of_batch
 
 T1 = dt.datetime(2011, 2, 1, 6, 0, 0)
 T2 = dt.datetime(2011, 3, 1, 6, 0, 0)
@@ -92,8 +92,42 @@ def test_staging_rewrites_only_months_with_a_changed_key(spark, scratch):
     for batch, invoices in ((20240101000000, "AB"), (20240201000000, "CD"), (20240301000000, "DE")):
         rows = spark.createDataFrame([(i, None, batch // 10**8) for i in invoices], schemas.STG_ORDERS)
         before = wh.parts("stg.orders")
-        wh.commit({"stg.orders": wh.replace_rows("stg.orders", rows, ["invoice_no"], rows, month_of_batch(batch))})
+        wh.commit({"stg.orders": loads.replace_keys(wh, "stg.orders", rows, ["invoice_no"], rows, month_of_batch(batch))})
     after = wh.parts("stg.orders")
     assert after[202401] == before[202401] and after[202402] != before[202402]
     assert sorted((r.invoice_no, r.customer_id) for r in wh.table("stg.orders").collect()) == [
         ("A", 202401), ("B", 202401), ("C", 202402), ("D", 202403), ("E", 202403)]
+
+
+def test_a_failed_load_changes_no_table(spark, warehouse):
+    """A made-up bad-debt line without a price stops the load after new customers and products were prepared."""
+    wh, _ = warehouse
+    rows = [("3001", "NEW", "n", "1", "01/03/2011 10:00", "1.00", "99", "FR"), ("3001", "B", "bad debt", "1", "01/03/2011 10:00", None, "99", "FR")]
+    loads.land_feed(wh, feed(spark, rows, "day3.csv"), 4, T2)
+    loads.refresh_staging(wh)
+    before = dict(wh.state()["tables"])
+    with pytest.raises(Exception, match="bad-debt line without a price"):
+        loads.refresh_warehouse(wh, now=T2)
+    assert Warehouse(spark, wh.root).state()["tables"] == before
+    assert "NEW" not in {r.stock_code for r in wh.table("dw.dim_product").collect()}
+
+
+def test_rows_without_a_date_have_a_part_of_their_own(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = spark.createDataFrame([(1, "A", 1, 1, 1, None, 1, None, None, 1, None), (2, "B", 1, 1, 1, 20110301, 1, None, None, 1, None)], schemas.FACT_SALES)
+    wh.commit({"dw.fact_sales": loads.replace_keys(wh, "dw.fact_sales", rows, ["invoice_no"], rows, month_of())})
+    assert sorted(wh.parts("dw.fact_sales")) == [0, 201103] and wh.table("dw.fact_sales").count() == 2
+
+
+def test_attached_files_are_read_without_replaced_months(spark, scratch):
+    made = lambda key, invoice, day: (key, invoice, 1, 1, 1, day, 1, None, None, 1, None)
+    given = spark.createDataFrame([made(1, "A", 20110101), made(2, "B", 20110201), made(3, "C", 20110202)], schemas.FACT_SALES)
+    given.write.parquet(f"{scratch}/given")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.attach({"dw.fact_sales": f"{scratch}/given"})
+    new = spark.createDataFrame([made(9, "C", 20110301)], schemas.FACT_SALES)
+    wh.commit({"dw.fact_sales": loads.replace_keys(wh, "dw.fact_sales", new, ["invoice_no"], new, month_of())})
+    assert sorted(wh.parts("dw.fact_sales")) == [201102, 201103]
+    want = [(1, "A"), (2, "B"), (9, "C")]
+    assert sorted((r.sales_sk, r.invoice_no) for r in wh.table("dw.fact_sales").collect()) == want
+    assert sorted((r.sales_sk, r.invoice_no) for r in spark.sql(wh.sql("dw.fact_sales")).collect()) == want

@@ -25,7 +25,8 @@ def test_views_show_rows_added_later(spark, data_dir, scratch):
             "v_top_products_30d": lambda: kpis.top_products(now.fact_sales, now.dim_product, now.dim_date)}
     for _ in range(2):
         for view, job in jobs.items():
-            assert [tuple(r) for r in spark.table(view).collect()] == [tuple(r) for r in job().collect()]
+            another_session = spark.newSession()
+            assert [tuple(r) for r in another_session.table(view).collect()] == [tuple(r) for r in job().collect()]
         given.fact_sales.limit(500).write.mode("append").parquet(f"{scratch}/fact_sales.parquet")
 
 

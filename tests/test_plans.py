@@ -8,6 +8,7 @@ import io
 import pytest
 
 from tillroll.plans import analytics, extract, kpis, quality, staging, star
+from tillroll.sources.tables import TableFolder
 
 
 def plan(df) -> str:
@@ -19,7 +20,7 @@ def plan(df) -> str:
 
 
 JOBS = [kpis.run_monthly_revenue, kpis.run_aov_by_month, kpis.run_top_products_30d, kpis.run_sales_star_join,
-        quality.run_quality_gate, quality.run_check_foreign_keys, staging.run_replay_staging_history,
+        quality.run_quality_gate, quality.run_check_foreign_keys, staging.run_replay_stg_order_items,
         staging.run_stage_order_items, star.run_build_fact_sales, extract.run_extract_products,
         extract.run_feed_row_loss, analytics.run_customer_segments, analytics.run_approx_customers_by_month]
 
@@ -27,7 +28,7 @@ JOBS = [kpis.run_monthly_revenue, kpis.run_aov_by_month, kpis.run_top_products_3
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_no_python_in_the_plan(spark, data_dir, job):
     text = plan(job(spark, f"{data_dir}/sf0.001"))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow"):
         assert node not in text
 
 
@@ -57,3 +58,9 @@ def test_foreign_keys_are_counted_before_the_lookup(spark, data_dir):
     assert "LeftOuter" not in text and "partial_count" in text and first > 0
     assert "PushedFilters: [IsNotNull(customer_sk)]" in text
 
+
+
+def test_the_latest_batch_is_found_in_file_footers(spark, data_dir):
+    latest = staging.run_latest_batch_id(spark, f"{data_dir}/sf0.001")
+    assert plan(latest).count("PushedAggregation: [MAX(batch_id)]") == 4
+    assert latest.first().batch_id == staging.latest_batch_id(TableFolder(spark, f"{data_dir}/sf0.001").raw())

@@ -59,20 +59,20 @@ def backfill(wh: Warehouse, raw: dict[str, DataFrame]) -> None:
     batch, now = staging.latest_batch_id(raw), utc_literal(utc_now())
     new = {STG[e]: df for e, df in newest_rows(raw).items()}
     new["stg.set_aside"] = rows_set_aside(raw)
-    wh.commit(in_parallel({t: (lambda t=t, df=df: wh.write_state(t, df)) for t, df in new.items()}))
+    done = in_parallel({t: (lambda t=t, df=df: wh.write_state(t, df)) for t, df in new.items()})
 
-    stg = {e: wh.table(t) for e, t in STG.items()}
+    stg = {e: wh.table(t, entry=done[t]) for e, t in STG.items()}
     dims = {"dw.dim_date": star.load_dim_date(wh.table("dw.dim_date"), stg["orders"]),
             "dw.dim_customer": star.load_dim_customer(wh.table("dw.dim_customer"), stg["customers"], now),
             "dw.dim_product": star.load_dim_product(wh.table("dw.dim_product"), stg["products"], now)}
-    wh.commit(in_parallel({t: (lambda t=t, df=df: wh.write_state(t, df)) for t, df in dims.items()}))
+    done |= in_parallel({t: (lambda t=t, df=df: wh.write_state(t, df)) for t, df in dims.items()})
 
     lines = star.dated_lines(stg["order_items"], stg["orders"])
-    customers, products = wh.table("dw.dim_customer"), wh.table("dw.dim_product")
+    customers, products = (wh.table(t, entry=done[t]) for t in ("dw.dim_customer", "dw.dim_product"))
     rows = {"dw.fact_sales": star.sales_rows(lines, customers, products, batch),
             "dw.fact_adjustments": star.adjustment_rows(lines, customers, products, batch)}
     loaded = in_parallel({t: (lambda t=t: reload_fact(wh, t, rows[t], stg["orders"], now)) for t in FACTS})
-    wh.commit({t: entry for t, (entry, _) in loaded.items()},
+    wh.commit(done | {t: entry for t, (entry, _) in loaded.items()},
               meta={f"{t}.max_sk": top for t, (_, top) in loaded.items() if top is not None})
 
 

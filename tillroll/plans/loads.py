@@ -5,8 +5,8 @@
 * ``refresh_warehouse``  staging → dimensions → facts per invoice → gate → views.
 * ``full_load``          all of the above on an empty warehouse.
 
-Each step writes new folders and commits them (see ``sources.warehouse``), so
-a failure leaves every earlier commit readable and a rerun of the same batch
+Each step writes the parts of the tables that it changes and makes them current
+at once (see ``sources.warehouse``), so a failed step changes no table and a rerun of the same batch
 converges to the same business columns. Only batch ids, month lists and
 small reports ever reach the driver.
 """
@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -30,12 +30,13 @@ from tillroll.plans.extract import extract_all
 from tillroll.session import configure, new_run_dir, shared_dir, utc_literal
 from tillroll.sources.feed import read_feed
 from tillroll.sources.tables import TableFolder
-from tillroll.sources.warehouse import Warehouse, month_of, month_of_batch
+from tillroll.sources.warehouse import PART, Warehouse, month_of, month_of_batch
 
 RAW = {e: f"raw.{e}" for e in schemas.ENTITIES}
 STG = {e: f"stg.{e}" for e in schemas.ENTITIES}
 FACTS = {"dw.fact_sales": "sales_sk", "dw.fact_adjustments": "adj_sk"}
 VIEWS = ("v_monthly_revenue", "v_aov_by_month", "v_top_products_30d")
+VIEW_TABLES = ("fact_sales", "dim_date", "dim_product")
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +75,7 @@ def create_layers(wh: Warehouse) -> DataFrame:
 
     Returns one row per table: namespace, table_name, n_columns (read back from the table).
     """
-    missing = {f"{ns}.{name}": [] for ns, tables in schemas.LAYERS.items() for name in tables
+    missing = {f"{ns}.{name}": {} for ns, tables in schemas.LAYERS.items() for name in tables
                if not wh.has(f"{ns}.{name}")}
     if missing:
         wh.commit(missing)
@@ -174,17 +175,30 @@ def _raw(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def latest_batch(wh: Warehouse) -> int:
-    """The newest batch over the four RAW tables: from the commit log when RAW is split by
-    batch (no data read), otherwise from the data."""
+    """The newest batch over the four RAW tables: from their parts, without reading rows, or else from the data."""
     known = wh.latest_part(RAW.values())
     return staging.latest_batch_id(_raw(wh)) if known is None else known
 
 
 def batch_raw(wh: Warehouse, batch_id: int) -> dict[str, DataFrame]:
-    """The four RAW tables restricted to one batch, opening only that batch's folders."""
+    """The four RAW tables restricted to one batch, opening only that batch's partitions."""
     return {e: wh.batches(RAW[e], [batch_id]) for e in schemas.ENTITIES}
 
 
+def replace_keys(wh: Warehouse, table: str, delete_keys: DataFrame, keys: list[str], rows: DataFrame, part: Column) -> dict:
+    """Replace the rows of some keys: drop all that have one of ``delete_keys``, add ``rows`` to their ``part``.
+
+    Only the parts that lose or gain a row are written anew. They are found by a
+    semi-join of the table's key columns with the keys.
+    """
+    doomed = delete_keys.select(*keys).distinct()
+    gained = rows.select(F.coalesce(part.cast("long"), F.lit(0)).alias(PART))
+    lost = wh.with_parts(table).select(*keys, PART).join(doomed, keys, "left_semi").select(PART)
+    touched = [r[PART] for r in lost.unionByName(gained).distinct().collect()]
+    kept = wh.with_parts(table, touched).join(doomed, keys, "left_anti")
+    return wh.write_parts(table, kept.unionByName(rows.withColumn(PART, part.cast("long")).select(*kept.columns)), touched)
+
+
 def refresh_staging(wh: Warehouse, batch_id: int | None = None) -> DataFrame:
     """Apply one RAW batch (default: the newest) to all four staging tables, atomically.
 
@@ -196,13 +210,16 @@ def refresh_staging(wh: Warehouse, batch_id: int | None = None) -> DataFrame:
     b = latest_batch(wh) if batch_id is None else batch_id
     raw = batch_raw(wh, b)
     changes = staging.batch_changes(raw, b)
-    # Validation and the four copy-on-write replacements run as concurrent jobs:
-    # new files stay invisible until the commit below, made only if all passed.
+    # Validation and the four replacements run as concurrent jobs: what they write
+    # counts only after the commit below, made if all passed.
     tasks = {"validation": lambda: staging.validate_batch(raw, b)}
-    tasks.update({STG[e]: (lambda e=e, c=c: wh.replace_rows(STG[e], *c, month_of_batch(b))) for e, c in changes.items()})
-    before = {e: set(wh.folders(STG[e])) for e in changes}
+    tasks.update({STG[e]: (lambda e=e, c=c: replace_keys(wh, STG[e], *c, month_of_batch(b))) for e, c in changes.items()})
     written = {t: entry for t, entry in in_parallel(tasks).items() if t != "validation"}
-    fresh = {e: wh.read_folders(STG[e], [f for folders in written[STG[e]].values() for f in folders if f not in before[e]]) for e in changes}
+    fresh = {}
+    for e in changes:
+        before = wh.parts(STG[e])
+        new = [int(p) for p, loads in written[STG[e]]["parts"].items() if loads != before.get(int(p))]
+        fresh[e] = wh.table(STG[e], new, written[STG[e]])
     check = _key_report(fresh, {e: tuple(c[1]) for e, c in changes.items()})
     broken = [r for r in check if r.duplicated]
     if broken:
@@ -219,9 +236,8 @@ def refresh_staging(wh: Warehouse, batch_id: int | None = None) -> DataFrame:
 def _key_report(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]]) -> list:
     """Per table, in one job: its row count and how many key values occur more than once.
 
-    Applied to the folders a copy-on-write change wrote: folders carried over were
-    unique before and hold no key of the batch, so the new state is unique
-    exactly when the rewritten folders are.
+    Applied to the parts that a load wrote anew: all others were unique before and
+    hold no key of the batch, so the new state is unique exactly when these are.
     """
     parts = []
     for name, df in tables.items():
@@ -238,80 +254,73 @@ def _key_report(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]])
 # --- staging → warehouse ------------------------------------------------------------------------
 
 
-def reload_fact(wh: Warehouse, table: str, new_rows: DataFrame, invoices: DataFrame,
-                 now: Column) -> tuple[dict, int | None]:
-    """Replace the batch's invoices in one fact: the new file map and the new largest key.
+def reload_fact(wh: Warehouse, table: str, new_rows: DataFrame, invoices: DataFrame, now: Column) -> tuple[dict, int | None]:
+    """Replace the batch's invoices in one fact: what to commit, and the new largest key.
 
-    Copy-on-write by invoice: only the months holding a batch invoice are
-    rewritten, so a re-sent invoice can
-    change lines, fact or month; a month left without rows disappears. New
-    surrogate keys start above the largest key recorded in the commit log, so
-    no scan of the fact is needed to find it.
+    Only the months that a batch invoice leaves or enters are written anew, so a
+    re-sent invoice can change lines, fact or month; a month left without rows
+    disappears. New surrogate keys start above the largest key ever given, which is
+    recorded with each load, so the fact isn't scanned to find it.
     """
     sk = FACTS[table]
     recorded = wh.meta(f"{table}.max_sk")
     start = F.lit(recorded) if recorded is not None else current_max(wh.table(table), sk)
-    keyed = assign_surrogate_keys(new_rows, ["invoice_no", "line_no"], sk, start, FACT_BUCKETS)
-    largest = Observation(f"{table}.max_sk")
-    fresh = keyed.withColumn("loaded_at", now).observe(largest, F.max(sk).alias("m"))
-    entry = wh.replace_rows(table, invoices, ["invoice_no"], fresh, month_of())
-    observed = largest.get.get("m")
-    return entry, (observed if observed is not None else recorded)
-
-
-def publish_views(spark: SparkSession, fact_sales: DataFrame, dim_date: DataFrame,
-                  dim_product: DataFrame) -> DataFrame:
-    """Register the three KPI views (replacing older definitions); report their row counts."""
-    kpis.monthly_revenue(fact_sales, dim_date).createOrReplaceTempView("v_monthly_revenue")
-    kpis.aov_by_month(fact_sales, dim_date).createOrReplaceTempView("v_aov_by_month")
-    kpis.top_products(fact_sales, dim_product, dim_date).createOrReplaceTempView("v_top_products_30d")
-    parts = [spark.table(v).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(v).alias("view_name"), "n_rows")
-             for v in VIEWS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keyed = assign_surrogate_keys(new_rows, ["invoice_no", "line_no"], sk, start, FACT_BUCKETS).withColumn("loaded_at", now)
+    rows = written_once(keyed)
+    largest = rows.agg(F.max(sk)).first()[0]
+    entry = replace_keys(wh, table, invoices, ["invoice_no"], rows, month_of())
+    return entry, (largest if largest is not None else recorded)
 
 
-def publish_live_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register the three KPI views in SQL over the tables' paths; report their row counts.
+def written_once(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared folder, for plans that read them repeatedly."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
 
-    Such a view lists the files anew for every query, so later loads show through.
+
+def publish_views(spark: SparkSession, relations: dict[str, str]) -> DataFrame:
+    """Register the three KPI views in the catalog, replacing older definitions; report their row counts.
+
+    ``relations`` names what to read as fact_sales, dim_date and dim_product: SELECT statements or
+    Parquet paths. The views outlast the session where the catalog does, and read the files anew for every query.
     """
-    folder = TableFolder(spark, tables_dir)
     counts = []
     for view, sql in kpis.VIEW_SQL.items():
-        for name in ("fact_sales", "dim_date", "dim_product"):
-            sql = re.sub(rf"(FROM|JOIN) {name}\b", rf"\1 parquet.`{folder.path(name)}` AS {name}", sql)
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {sql}")
+        for name, relation in relations.items():
+            source = f"({relation})" if relation.startswith("SELECT ") else f"parquet.`{relation}`"
+            sql = re.sub(rf"(FROM|JOIN) {name}\b", lambda m, s=source, n=name: f"{m[1]} {s} AS {n}", sql)
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {sql}")
         counts.append(spark.table(view).agg(F.count("*").alias("n_rows")).select(F.lit(view).alias("view_name"), "n_rows"))
     return reduce(DataFrame.unionByName, counts)
 
 
-def refresh_warehouse(wh: Warehouse, batch_id: int | None = None, now: dt.datetime | None = None) -> list:
+def refresh_warehouse(wh: Warehouse, batch_id: int | None = None, now: dt.datetime | None = None,
+                      staged: dict[str, dict] | None = None) -> list:
     """Staging → dimensions and facts for one batch, then the quality gate, then the views.
 
-    Dimensions are committed first, then both facts together. The gate runs
-    on the committed tables and raises ``QualityGateError`` at the first
-    failing assertion, in which case the views are not published and the
-    loaded data stays in place. Returns the gate's nine report rows.
+    All five tables become current at once, with the ``staged`` tables that were
+    written for the same load, so a load error changes none of them. The gate runs on the loaded
+    tables and raises ``QualityGateError`` at the first failing assertion, in
+    which case the views are not published and the loaded data stays in place.
+    Returns the gate's nine report rows.
     """
-    spark = wh.spark
     b = latest_batch(wh) if batch_id is None else batch_id
     ts = utc_literal(now or utc_now())
-    stg = {e: wh.table(STG[e]) for e in schemas.ENTITIES}
+    new = dict(staged or {})
+    stg = {e: wh.table(STG[e], entry=new.get(STG[e])) for e in schemas.ENTITIES}
     dims = {
         "dw.dim_date": star.load_dim_date(wh.table("dw.dim_date"), stg["orders"]),
         "dw.dim_customer": star.load_dim_customer(wh.table("dw.dim_customer"), stg["customers"], ts),
         "dw.dim_product": star.load_dim_product(wh.table("dw.dim_product"), stg["products"], ts),
     }
-    wh.commit(in_parallel({t: (lambda t=t, df=df: wh.write_state(t, df)) for t, df in dims.items()}))
+    new |= in_parallel({t: (lambda t=t, df=df: wh.write_state(t, df)) for t, df in dims.items()})
+    facts, meta = fact_changes(wh, b, ts, new)
+    wh.commit(new | facts, meta)
 
-    reload_facts(wh, b, now)
     report = quality.quality_report({n: wh.table(f"dw.{n}") for n in quality.DIMENSIONS},
                                     {n: wh.table(f"dw.{n}") for n in quality.FACTS})
     rows = quality.enforce_gate(report)
-    publish_views(spark, wh.table("dw.fact_sales"), wh.table("dw.dim_date"), wh.table("dw.dim_product"))
+    publish_views(wh.spark, {t: wh.sql(f"dw.{t}") for t in VIEW_TABLES})
     return rows
 
 
@@ -401,12 +410,12 @@ def run_refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = attached_warehouse(spark, tables_dir, "refresh-warehouse")
     b = latest_batch(wh)
     raw = batch_raw(wh, b)
-    staging.validate_batch(raw, b)
+    staging.validate_batch(raw, b, ("customers", "products"))
     changes = staging.batch_changes(raw, b)
-    wh.commit({STG[e]: wh.replace_rows(STG[e], *changes[e], month_of_batch(b)) for e in ("customers", "products")})
+    staged = {STG[e]: replace_keys(wh, STG[e], *changes[e], month_of_batch(b)) for e in ("customers", "products")}
     failed = 0
     try:
-        refresh_warehouse(wh, b)
+        refresh_warehouse(wh, b, staged=staged)
     except quality.QualityGateError as error:
         failed = error.seq
     parts = []
@@ -418,24 +427,28 @@ def run_refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [*parts, steps])
 
 
+def fact_changes(wh: Warehouse, batch_id: int, now: Column, new: dict[str, dict]) -> tuple[dict[str, dict], dict]:
+    """Both facts rebuilt for one batch's invoices, from staging and dimensions as they are or as ``new`` has them."""
+    table = lambda t: wh.table(t, entry=new.get(t))
+    invoices = star.batch_invoices(batch_raw(wh, batch_id)["orders"], batch_id)
+    lines = written_once(star.dated_lines(table(STG["order_items"]), table(STG["orders"]), invoices))
+    customers, products = table("dw.dim_customer"), table("dw.dim_product")
+    rows = {"dw.fact_sales": star.sales_rows(lines, customers, products, batch_id),
+            "dw.fact_adjustments": star.adjustment_rows(lines, customers, products, batch_id)}
+    reloaded = in_parallel({t: (lambda t=t: reload_fact(wh, t, rows[t], invoices, now)) for t in FACTS})
+    return ({t: entry for t, (entry, _) in reloaded.items()},
+            {f"{t}.max_sk": top for t, (_, top) in reloaded.items() if top is not None})
+
+
 def reload_facts(wh: Warehouse, batch_id: int | None = None, now: dt.datetime | None = None) -> None:
-    """Rebuild both facts for one batch's invoices from current staging and dimensions, in one commit."""
+    """Rebuild both facts for one batch's invoices from current staging and dimensions, at once."""
     b = latest_batch(wh) if batch_id is None else batch_id
-    ts = utc_literal(now or utc_now())
-    invoices = star.batch_invoices(batch_raw(wh, b)["orders"], b)
-    shared_dir(wh.spark)
-    lines = star.dated_lines(wh.table(STG["order_items"]), wh.table(STG["orders"]), invoices).checkpoint()
-    dim_c, dim_p = wh.table("dw.dim_customer"), wh.table("dw.dim_product")
-    new_rows = {"dw.fact_sales": star.sales_rows(lines, dim_c, dim_p, b),
-                "dw.fact_adjustments": star.adjustment_rows(lines, dim_c, dim_p, b)}
-    reloaded = in_parallel({t: (lambda t=t: reload_fact(wh, t, new_rows[t], invoices, ts)) for t in FACTS})
-    wh.commit({t: entry for t, (entry, _) in reloaded.items()},
-              meta={f"{t}.max_sk": top for t, (_, top) in reloaded.items() if top is not None})
+    wh.commit(*fact_changes(wh, b, utc_literal(now or utc_now()), {}))
 
 
 def run_reload_facts_by_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the newest batch's invoices in both facts of a warehouse attached to the folder's
-    tables (copy-on-write by month); the sales fact read back, business columns only."""
+    tables, writing anew only the months these invoices leave or enter; the sales fact read back, business columns only."""
     wh = attached_warehouse(spark, tables_dir, "reload-facts")
     reload_facts(wh)
     return wh.table("dw.fact_sales").select(*star.FACT_OUTPUT)
@@ -454,7 +467,7 @@ def run_rerun_latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         return wh.table(STG["orders"])
     rows = staging.batch_orders(raw["orders"], b)
     for _ in range(2):
-        wh.commit({STG["orders"]: wh.replace_rows(STG["orders"], rows, staging.ORDER_KEY, rows, month_of_batch(b))})
+        wh.commit({STG["orders"]: replace_keys(wh, STG["orders"], rows, staging.ORDER_KEY, rows, month_of_batch(b))})
     return wh.table(STG["orders"])
 
 
@@ -479,7 +492,8 @@ def run_create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_publish_kpi_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the three KPI views over the folder's tables; one row per view with its row count."""
     configure(spark)
-    return publish_live_views(spark, tables_dir)
+    folder = TableFolder(spark, tables_dir)
+    return publish_views(spark, {t: folder.path(t) for t in VIEW_TABLES})
 
 
 

@@ -27,7 +27,7 @@ from tillroll.operators.keys import DIMENSION_BUCKETS, assign_surrogate_keys, cu
 from tillroll.operators.merge import insert_if_absent, scd1_upsert
 from tillroll.operators.ranking import number_lines
 from tillroll.plans.staging import (in_batch, latest_batch_id, stage_customers, stage_products,
-                                    validate_batch)
+                                    validated_latest)
 from tillroll.session import configure, utc_literal
 from tillroll.sources.tables import TableFolder
 
@@ -123,12 +123,6 @@ def route_staged_lines(stg_order_items: DataFrame, stg_orders: DataFrame) -> Dat
                       F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(24,4)").alias("total_amount")))
 
 
-def reload_by_invoice(fact: DataFrame, new_rows: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The fact without any row of the given invoices, plus the new rows (business columns)."""
-    kept = fact.select(*FACT_OUTPUT).join(invoices, "invoice_no", "left_anti")
-    return kept.unionByName(new_rows.select(*FACT_OUTPUT))
-
-
 # --- jobs over a folder of tables ------------------------------------------------------------
 
 
@@ -148,22 +142,13 @@ def run_time() -> Column:
     return utc_literal(dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
 
 
-def _batch(spark: SparkSession, tables_dir: str) -> tuple[TableFolder, dict[str, DataFrame], int]:
-    configure(spark)
-    t = TableFolder(spark, tables_dir)
-    raw = t.raw()
-    b = latest_batch_id(raw)
-    validate_batch(raw, b)
-    return t, raw, b
-
-
 def run_load_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, raw, b = _batch(spark, tables_dir)
+    t, raw, b = validated_latest(spark, tables_dir, ["customers"])
     return load_dim_customer(t.dim_customer, stage_customers(raw["customers"], b), run_time())
 
 
 def run_load_dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, raw, b = _batch(spark, tables_dir)
+    t, raw, b = validated_latest(spark, tables_dir, ["products"])
     return load_dim_product(t.dim_product, stage_products(raw["products"], b), run_time())
 
 

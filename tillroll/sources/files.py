@@ -30,10 +30,3 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, str]:
         return path, "*.parquet"
     folder, name = path.rsplit("/", 1)
     return folder, name
-
-
-def path_part(uri: str) -> str:
-    """The path of a file URI or plain path ('file:/a/b' and '/a/b' give '/a/b')."""
-    from urllib.parse import unquote, urlparse
-
-    return unquote(urlparse(uri).path) if ":" in uri.split("/", 1)[0] else uri

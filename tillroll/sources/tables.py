@@ -24,6 +24,18 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
+    def read_for_totals(self, name: str) -> DataFrame:
+        """The table for a count, minimum or maximum of whole columns, which the files' footers answer without reading rows."""
+        conf, key = self.spark.conf, "spark.sql.sources.useV1SourceList"
+        conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        before = conf.get(key)
+        # Only the newer reader can do this.
+        conf.set(key, ",".join(s for s in before.split(",") if s != "parquet"))
+        try:
+            return self.read(name)
+        finally:
+            conf.set(key, before)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
             return self.read(name)

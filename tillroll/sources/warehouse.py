@@ -1,32 +1,22 @@
-"""The warehouse on storage: namespaces raw, stg and dw under one root folder.
-
-Parquet files cannot be updated in place, and overwriting a folder that the
-same plan reads destroys it. So every write goes to a folder that did not
-exist before, and a table's current content is whatever the latest *commit*
-says it is:
-
-    <root>/raw/<table>/l<id>/_part=<batch_id>/part-*.parquet   RAW landings, one folder per batch
-    <root>/<ns>/<table>/c<id>/_part=<yyyyMM>/part-*.parquet     months rewritten by a copy-on-write change
-    <root>/<ns>/<table>/v<id>/part-*.parquet                    whole new states of small tables
-    <root>/_log/version=<n>/part-*.txt                          one JSON record per commit
-
-A commit record counts only once its write has finished (its folder holds
-``_SUCCESS``); a record left half-written by a crash is ignored and its
-number is never reused. A commit record lists, for every table, the folders that make it
-up, never their files: one per batch for RAW tables, per month of the sale for
-facts, and per month of the batch that last wrote a row for staging. A batch or a
-month is read by opening just its folders. Changes keyed by natural key
-(staging upserts, fact reloads per invoice) rewrite only the folders that hold
-a changed key and carry every other one over by reference. Partition values are also
-kept as ordinary columns inside the files, so reading never depends on
-partition discovery.
-
-Writing several tables and then one record makes a multi-table change
-all-or-nothing: until the record lands, readers see the previous state, and
-a job that dies half-way leaves only unreferenced folders behind. Nothing is
-ever deleted; superseded folders can be expired by a retention job outside
-the load path. A table can also point at Parquet files outside the root,
-which is how an existing folder of tables is attached without copying it.
+"""The warehouse on storage: plain partitioned Parquet tables and one small pointer record.
+
+A load never changes a file. It writes the months (or batches) it changes anew,
+as partitions of the table's folder, and then points the table at them:
+
+    <root>/<ns>/<table>/load=<id>/part=<batch_id, yyyyMM or 0>/part-*.parquet
+    <root>/_log/version=<n>/part-*.txt        which load holds each part, for every table
+
+The record is written last and in one go, so a load of several tables counts
+as a whole or not at all. A stopped load leaves partitions that nothing points to and
+can simply be repeated. Parts are batches in RAW tables, months of the sale in
+facts and months of the batch that last wrote a row in staging; small tables
+have the single part 0. Reading some parts opens only their partitions.
+
+A table can begin as Parquet files elsewhere (``attach``). They are read where
+they are, without the parts that a load has replaced since.
+
+Nothing is ever deleted: what no record points to any more can be removed by a
+retention job outside the load path.
 """
 
 from __future__ import annotations
@@ -37,17 +27,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll import schemas
-from tillroll.sources.files import exists, path_part, subfolders
-
-_PART = "_part"
-# Folder-map key for folders not split by partition value (e.g. an attached table).
-ANY = "*"
+from tillroll.sources.files import exists, subfolders
 
-
-def _new_id() -> str:
-    return uuid.uuid4().hex[:12]
+#: The partition column that tells a row's part.
+PART = "part"
 
 
 def month_of(date_key: str = "date_key") -> Column:
@@ -60,8 +46,14 @@ def month_of_batch(batch_id: int) -> Column:
     return F.lit(batch_id // 10**8)
 
 
+def _part_of(table: str) -> Column:
+    """The part that a row of attached files belongs to; staging rows don't tell their month."""
+    part = F.col("batch_id") if table.startswith("raw.") else month_of() if table.startswith("dw.fact") else F.lit(0)
+    return F.coalesce(part.cast("long"), F.lit(0))
+
+
 class Warehouse:
-    """Versioned raw/stg/dw tables under ``root`` with an append-only commit log."""
+    """The raw, stg and dw tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -69,167 +61,127 @@ class Warehouse:
         self._state: dict | None = None
         self.gate_error: Exception | None = None
 
-    # --- the commit log ---------------------------------------------------------------------
-
-    def _log(self) -> str:
-        return f"{self.root}/_log"
+    # --- the pointer record ---------------------------------------------------------------------
 
     def state(self) -> dict:
-        """The latest commit: {"version": n, "tables": {"ns.table": [folders] or {part: [folders]}}}."""
+        """The latest record: ``{"version", "tables": {name: {"parts": {part: loads}, ...}}, "meta"}``."""
         if self._state is None:
-            versions = sorted((int(d.split("=", 1)[1]) for d in subfolders(self.spark, self._log())
-                               if d.startswith("version=")), reverse=True)
-            complete = [v for v in versions if exists(self.spark, f"{self._log()}/version={v}/_SUCCESS")]
-            if complete:
-                record = self.spark.read.text(f"{self._log()}/version={complete[0]}").first().value
-                self._state = json.loads(record)
-            else:
-                self._state = {"version": 0, "tables": {}}
-            # A record whose write never finished still holds its number: the next commit skips it.
+            log = f"{self.root}/_log"
+            versions = sorted((int(d.split("=", 1)[1]) for d in subfolders(self.spark, log) if d.startswith("version=")), reverse=True)
+            complete = next((v for v in versions if exists(self.spark, f"{log}/version={v}/_SUCCESS")), None)
+            self._state = {"version": 0, "tables": {}, "meta": {}}
+            if complete is not None:
+                self._state = json.loads(self.spark.read.text(f"{log}/version={complete}").first().value)
+            # A record whose write never finished still holds its number: the next one skips it.
             self._state["version"] = max([self._state["version"], *versions[:1]])
         return self._state
 
-    def commit(self, changes: dict, meta: dict | None = None) -> int:
-        """Record a new state in which the given tables (and table facts such as the
-        largest surrogate key) are replaced; returns its version."""
+    def commit(self, changes: dict[str, dict], meta: dict | None = None) -> int:
+        """Point the given tables at what was written for them, all at once; returns the record's version."""
         state = self.state()
-        tables = dict(state["tables"])
-        tables.update(changes)
-        merged = dict(state.get("meta", {}))
-        merged.update(meta or {})
-        version = state["version"] + 1
-        record = json.dumps({"version": version, "tables": tables, "meta": merged})
-        (self.spark.createDataFrame([(record,)], "value string").coalesce(1)
-             .write.mode("errorifexists").text(f"{self._log()}/version={version}"))
-        self._state = {"version": version, "tables": tables, "meta": merged}
-        return version
+        new = {"version": state["version"] + 1, "tables": state["tables"] | changes, "meta": state["meta"] | (meta or {})}
+        (self.spark.createDataFrame([(json.dumps(new),)], "value string").coalesce(1)
+             .write.mode("errorifexists").text(f"{self.root}/_log/version={new['version']}"))
+        self._state = new
+        return new["version"]
 
     def meta(self, key: str):
-        """A recorded table fact (e.g. 'dw.fact_sales.max_sk'), or None."""
-        return self.state().get("meta", {}).get(key)
+        """A recorded fact about a table (such as 'dw.fact_sales.max_sk'), or None."""
+        return self.state()["meta"].get(key)
 
     # --- reading ------------------------------------------------------------------------------
 
     def has(self, table: str) -> bool:
         return table in self.state()["tables"]
 
-    def _entry(self, table: str) -> dict[str, list[str]]:
-        """Folders by partition value; ``ANY`` holds folders whose rows may belong to any value."""
-        entry = self.state()["tables"].get(table, [])
-        return dict(entry) if isinstance(entry, dict) else ({ANY: list(entry)} if entry else {})
+    def entry(self, table: str) -> dict:
+        """What the record says about a table; may be read before it counts by passing it to ``table``."""
+        return self.state()["tables"].get(table, {})
 
     def parts(self, table: str) -> dict[int, list[str]]:
-        """Folders per partition value (batch_id or yyyyMM); empty for unpartitioned tables."""
-        return {int(k): v for k, v in self._entry(table).items() if k != ANY}
-
-    def folders(self, table: str, values: Iterable[int] | None = None) -> list[str]:
-        entry = self._entry(table)
-        keep = None if values is None else {str(v) for v in values}
-        return [f for k in sorted(entry, key=lambda k: (k != ANY, k.zfill(20)))
-                if k == ANY or keep is None or k in keep for f in entry[k]]
-
-    def _abs(self, folder: str) -> str:
-        return folder if "://" in folder or folder.startswith("/") else f"{self.root}/{folder}"
-
-    def read_folders(self, table: str, folders: list[str]) -> DataFrame:
-        """Rows of specific folders of a table (e.g. a new state before it is committed)."""
-        schema = schemas.table_schema(table)
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self._abs(f) for f in folders])
-
-    def table(self, table: str) -> DataFrame:
-        """The table's current rows, read with its declared schema."""
-        return self.read_folders(table, self.folders(table))
-
-    def partitions(self, table: str, values: Iterable[int], column: Column) -> DataFrame:
-        """Rows whose partition value (``column``) is in ``values``, opening only their folders."""
-        values = sorted(set(values))
-        rows = self.read_folders(table, self.folders(table, values))
-        return rows.where(column.isin(values)) if ANY in self._entry(table) else rows
-
-    def is_split(self, table: str) -> bool:
-        """True when every folder of the table belongs to one partition value."""
-        return ANY not in self._entry(table)
-
-    def latest_part(self, tables: Iterable[str]) -> int | None:
-        """Largest partition value over split tables (0 when empty); None if one is not split."""
-        if not all(self.is_split(t) for t in tables):
-            return None
-        return max([0, *[k for t in tables for k in self.parts(t)]])
+        """The loads that hold each part."""
+        return {int(p): loads for p, loads in self.entry(table).get("parts", {}).items()}
+
+    def _folder(self, table: str) -> str:
+        return f"{self.root}/{table.replace('.', '/')}"
+
+    def with_parts(self, table: str, parts: Iterable[int] | None = None, entry: dict | None = None) -> DataFrame:
+        """The table's rows (of some parts) and the part of each."""
+        entry = self.entry(table) if entry is None else entry
+        keep = None if parts is None else {int(p) for p in parts}
+        schema, folder = schemas.table_schema(table), self._folder(table)
+        slices = [f"{folder}/load={load}/{PART}={p}" for p, loads in entry.get("parts", {}).items()
+                  if keep is None or int(p) in keep for load in loads]
+        rows = []
+        if entry.get("attached"):
+            own = self.spark.read.schema(schema).parquet(entry["attached"]).withColumn(PART, _part_of(table))
+            own = own.where(~F.col(PART).isin(entry["replaced"])) if entry["replaced"] else own
+            rows.append(own if keep is None else own.where(F.col(PART).isin(sorted(keep))))
+        if slices:
+            full = StructType([*schema.fields, StructField(PART, LongType())])
+            rows.append(self.spark.read.schema(full).option("basePath", folder).parquet(*slices))
+        if not rows:
+            return self.spark.createDataFrame([], schema).withColumn(PART, F.lit(0).cast("long"))
+        columns = [*schema.fieldNames(), PART]
+        return rows[0].select(*columns) if len(rows) == 1 else rows[0].select(*columns).unionByName(rows[1].select(*columns))
+
+    def table(self, table: str, parts: Iterable[int] | None = None, entry: dict | None = None) -> DataFrame:
+        """The table's current rows, or those of some parts (batches of a RAW table, months of a fact)."""
+        return self.with_parts(table, parts, entry).drop(PART)
+
+    def sql(self, table: str) -> str:
+        """The table's current rows as a SELECT over its Parquet folders, for views in the catalog."""
+        entry, schema = self.entry(table), schemas.table_schema(table)
+        columns = ", ".join(schema.fieldNames())
+        slices = ", ".join(f"'{load}/{p}'" for p, loads in entry.get("parts", {}).items() for load in loads)
+        rows = [f"SELECT {columns} FROM parquet.`{self._folder(table)}` WHERE concat(load, '/', {PART}) IN ({slices})"] if slices else []
+        if entry.get("attached"):
+            part = "batch_id" if table.startswith("raw.") else "date_key div 100" if table.startswith("dw.fact") else "0"
+            gone = f" WHERE coalesce({part}, 0) NOT IN ({', '.join(map(str, entry['replaced']))})" if entry["replaced"] else ""
+            rows.append(f"SELECT {columns} FROM parquet.`{entry['attached']}`{gone}")
+        none = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+        return " UNION ALL ".join(rows) or f"SELECT {none} WHERE false"
 
     def batches(self, table: str, batch_ids: Iterable[int]) -> DataFrame:
         """RAW rows of the given batches."""
-        return self.partitions(table, batch_ids, F.col("batch_id"))
-
-    def months(self, table: str, months: Iterable[int]) -> DataFrame:
-        """Fact rows of the given months (yyyyMM)."""
-        return self.partitions(table, months, month_of())
-
-    # --- writing (new folders only; nothing becomes visible before ``commit``) -------------------
-
-    def write_state(self, table: str, df: DataFrame) -> list[str]:
-        """Write a whole new state of a table to a fresh folder; returns its folder list."""
-        ns, name = table.split(".")
-        folder = f"{ns}/{name}/v{_new_id()}"
-        df.select(*schemas.table_schema(table).fieldNames()).write.mode("errorifexists").parquet(self._abs(folder))
-        return [folder]
-
-    def _write_parts(self, table: str, df: DataFrame, part: Column, prefix: str) -> dict[int, str]:
-        ns, name = table.split(".")
-        folder = f"{ns}/{name}/{prefix}{_new_id()}"
-        (df.select(*schemas.table_schema(table).fieldNames(), part.alias(_PART))
-           .write.mode("errorifexists").partitionBy(_PART).parquet(self._abs(folder)))
-        return {int(d.split("=", 1)[1]): f"{folder}/{d}"
-                for d in subfolders(self.spark, self._abs(folder)) if d.startswith(f"{_PART}=")}
-
-    def write_landing(self, table: str, df: DataFrame, replaced: Iterable[int] = ()) -> dict[str, list[str]]:
-        """Append rows (one or more batches) to a RAW table; returns its new folder map.
-
-        Earlier rows of the ``replaced`` batches are left out of it.
-        """
-        gone = {str(b) for b in replaced}
-        current = {k: list(v) for k, v in self._entry(table).items() if k not in gone}
-        for batch, folder in self._write_parts(table, df, F.col("batch_id"), "l").items():
-            current.setdefault(str(batch), []).append(folder)
-        return current
-
-    def replace_rows(self, table: str, delete_keys: DataFrame, keys: list[str], insert_rows: DataFrame,
-                     part: Column) -> dict[str, list[str]]:
-        """Copy-on-write replacement: drop rows whose key is in ``delete_keys``, add ``insert_rows``.
-
-        Only the folders that hold a deleted key are rewritten. They are found by
-        a semi-join of the table's key columns against the keys, a scan of the key
-        columns alone; every other folder is carried over by reference. New rows
-        go to the partition ``part``, surviving ones stay in theirs, and a
-        partition left without rows disappears. Returns the table's new folder
-        map, to be passed to ``commit``.
-        """
-        entry = self._entry(table)
-        doomed = delete_keys.select(*keys).distinct()
-        hits: set[str] = set()
-        if any(entry.values()):
-            folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
-            located = self.table(table).select(*keys, folder.alias("_folder")).join(doomed, list(keys), "left_semi")
-            hits = {path_part(r._folder) for r in located.select("_folder").distinct().collect()}
-
-        def is_hit(folder: str) -> bool:
-            local = path_part(self._abs(folder))
-            # An attached table can be a single file, whose folder is the one above it.
-            return local in hits or local.rsplit("/", 1)[0] in hits or any(h.startswith(local + "/") for h in hits)
-
-        touched = sorted(f for folders in entry.values() for f in folders if is_hit(f))
-        schema = schemas.table_schema(table).fieldNames()
-        content = insert_rows.select(*schema, part.cast("int").alias(_PART))
-        if touched:
-            own = F.regexp_extract(F.col("_metadata.file_path"), f"/{_PART}=([0-9]+)/[^/]*$", 1).try_cast("int")
-            kept = self.read_folders(table, touched).select(*schema, F.coalesce(own, part.cast("int")).alias(_PART))
-            content = content.unionByName(kept.join(doomed, list(keys), "left_anti"))
-        remaining = {k: [f for f in folders if f not in touched] for k, folders in entry.items()}
-        for value, folder in self._write_parts(table, content, F.col(_PART), "c").items():
-            remaining.setdefault(str(value), []).append(folder)
-        return {k: folders for k, folders in remaining.items() if folders}
+        return self.table(table, batch_ids)
+
+    def latest_part(self, tables: Iterable[str]) -> int | None:
+        """Largest part over the tables (0 when empty); None if only the rows can tell."""
+        if any(self.entry(t).get("attached") for t in tables):
+            return None
+        return max([0, *[p for t in tables for p in self.parts(t)]])
+
+    # --- writing: nothing counts before ``commit`` --------------------------------------------------
+
+    def _write(self, table: str, rows: DataFrame, part: Column) -> dict[str, list[str]]:
+        load = f"l{uuid.uuid4().hex[:12]}"
+        folder = f"{self._folder(table)}/load={load}"
+        (rows.select(*schemas.table_schema(table).fieldNames(), F.coalesce(part.cast("long"), F.lit(0)).alias(PART))
+             .write.mode("errorifexists").partitionBy(PART).parquet(folder))
+        return {d.split("=", 1)[1]: [load] for d in subfolders(self.spark, folder) if d.startswith(f"{PART}=")}
+
+    def write_state(self, table: str, rows: DataFrame) -> dict:
+        """Write a whole new state of a table."""
+        return {"parts": self._write(table, rows, F.lit(0))}
+
+    def write_landing(self, table: str, rows: DataFrame, replaced: Iterable[int] = ()) -> dict:
+        """Add batches to a RAW table; earlier rows of the ``replaced`` ones are left out."""
+        entry, gone = self.entry(table), {str(b) for b in replaced}
+        parts = {p: loads for p, loads in entry.get("parts", {}).items() if p not in gone}
+        for batch, loads in self._write(table, rows, F.col("batch_id")).items():
+            parts[batch] = parts.get(batch, []) + loads
+        return entry | {"parts": parts} | ({"replaced": sorted({*entry["replaced"], *map(int, gone)})} if entry.get("attached") else {})
+
+    def write_parts(self, table: str, rows: DataFrame, parts: Iterable[int]) -> dict:
+        """Write the given parts of a table anew from ``rows`` (with their ``part``); one without rows disappears."""
+        entry, gone = self.entry(table), {int(p) for p in parts}
+        left = {p: loads for p, loads in entry.get("parts", {}).items() if int(p) not in gone}
+        new = {"parts": left | self._write(table, rows, F.col(PART))}
+        if entry.get("attached"):
+            new |= {"attached": entry["attached"], "replaced": sorted({*entry["replaced"], *gone})}
+        return new
 
     def attach(self, tables: dict[str, str]) -> int:
-        """Point tables at existing Parquet files (no copy) and commit."""
-        return self.commit({t: [p] for t, p in tables.items()})
+        """Point tables at existing Parquet files (no copy)."""
+        return self.commit({t: {"attached": path, "replaced": [], "parts": {}} for t, path in tables.items()})

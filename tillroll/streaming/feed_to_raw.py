@@ -60,9 +60,8 @@ def land_files(wh: Warehouse, feed_lines: DataFrame, ingestion_time: dt.datetime
             replaced=new_ids.values()))
         for entity, df in extracts.items()})
     counts = ids
-    for entity, folder_map in changes.items():
-        folders = [f for b in new_ids.values() for f in folder_map.get(str(b), [])]
-        landed = wh.read_folders(entity, folders).groupBy("batch_id").agg(
+    for entity, entry in changes.items():
+        landed = wh.table(entity, new_ids.values(), entry).groupBy("batch_id").agg(
             F.count(F.lit(1)).alias(COUNT_COLUMNS[entity.split(".")[1]]))
         counts = counts.join(landed, "batch_id", "left")
     counts = counts.fillna(0, subset=list(COUNT_COLUMNS.values()))
@@ -85,7 +84,7 @@ def start_landing(spark: SparkSession, source: str, root: str, checkpoint: str,
     wh = Warehouse(spark, root)
     create_layers(wh)
     if not wh.has(REGISTRY):
-        wh.commit({REGISTRY: []})
+        wh.commit({REGISTRY: {}})
     reader = (spark.readStream.option("pathGlobFilter", glob).option("maxFilesPerTrigger", files_per_trigger))
     if fmt == "csv":
         stream = csv_scan_columns(reader.schema(schemas.FEED_CSV)

@@ -6,7 +6,7 @@ batch filter (partition pruning on a batch-partitioned layout), validated
 per batch, and applied to all four staging tables together with a registry
 of applied batches, in one commit. Batches of one micro-batch are applied in
 batch_id order in a single declarative step (per key, the latest accepted
-batch wins), and only the staging files holding a changed key are rewritten. A batch older than one already applied (a late landing) makes
+batch wins), and only the months holding a changed key are rewritten. A batch older than one already applied (a late landing) makes
 the step rebuild staging from the applied history plus the new batches, so
 the result never depends on arrival order. Replaying a micro-batch after a
 restart finds its batches registered and changes nothing.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.plans import staging
-from tillroll.plans.loads import STG, create_layers, in_parallel
+from tillroll.plans.loads import STG, create_layers, in_parallel, replace_keys
 from tillroll.session import configure, new_run_dir
 from tillroll.sources.files import stream_source
 from tillroll.sources.tables import TableFolder
@@ -60,7 +60,7 @@ def apply_arrived(wh: Warehouse, raw: dict[str, DataFrame], arrived: DataFrame)
         states = staging.replay_history(scope, accepted)
         tasks = {STG[e]: (lambda e=e, df=df: wh.write_state(STG[e], df)) for e, df in states.items()}
     else:
-        tasks = {STG[e]: (lambda e=e, c=c: wh.replace_rows(STG[e], *c, month_of_batch(max(ids))))
+        tasks = {STG[e]: (lambda e=e, c=c: replace_keys(wh, STG[e], *c, month_of_batch(max(ids))))
                  for e, c in batch_changes(scope, accepted).items()}
     verdicts = spark.createDataFrame([(i, i in ok) for i in ids], "batch_id bigint, accepted boolean")
     tasks[REGISTRY] = lambda: wh.write_state(REGISTRY, applied.where(~F.col("batch_id").isin(ids)).unionByName(verdicts))
@@ -80,7 +80,7 @@ def start_staging(spark: SparkSession, raw_source: str, root: str, checkpoint: s
     wh = Warehouse(spark, root)
     create_layers(wh)
     if not wh.has(REGISTRY):
-        wh.commit({REGISTRY: []})
+        wh.commit({REGISTRY: {}})
     sources = sources or {e: (raw_source, f"raw_{e}*.parquet") for e in schemas.ENTITIES}
     streams = [spark.readStream.schema(schemas.LAYERS["raw"][e]).option("pathGlobFilter", g)
                .parquet(folder).select("batch_id") for e, (folder, g) in sources.items()]
