@@ -182,6 +182,36 @@ def test_short_benchmark_copies_are_found_among_rare_words(spark):
     assert [(r.id, r.item_id, r.overlap) for r in found] == [(500, 1, 1.0)]
 
 
+def test_reworded_items_are_found_by_the_use_of_their_words(spark, monkeypatch):
+    """Made-up texts in which each rare term has a second name, used in the same company; the copy takes the other names."""
+    monkeypatch.setattr(decontaminate, "LEAST_PASSAGES", 2)
+    rng = random.Random(37)
+    topics = [[(f"t{t}a{i}", f"t{t}b{i}") for i in range(8)] for t in range(12)]
+    filler = lambda n: [rng.choice(WORDS[:24]) for _ in range(n)]
+    rows = []
+    for i in range(1200):
+        words = [rng.choice(names) for names in topics[i % 12]] * 2 + filler(16)
+        rng.shuffle(words)
+        rows.append((i, " ".join(words)))
+    order = filler(14)
+    item, other = (" ".join([*order[:4], *[names[k] for names in topics[3]], *order[4:]]) for k in (0, 1))
+    table = spark.createDataFrame([*rows, (5000, other), (5001, " ".join(filler(32)))], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontaminate.find_contamination(table, bench, rank=16)
+    assert 5000 in {r.id for r in found.collect()}
+    # Without directions of use, only shared words count, and they weigh too little here.
+    monkeypatch.setattr(decontaminate, "latent_space", lambda passages, known, idf, rank: decontaminate.np.zeros((len(known), 1)))
+    assert decontaminate.find_contamination(table, bench).count() == 0
+
+
+def test_short_items_are_found_word_for_word(spark):
+    rows = [(1, "well, Who was FIRST? they asked"), (2, "who was the first"), (3, "yes"), (4, "yes or no"), (5, "was first who"), (6, None)]
+    items = [(1, "Who was first"), (2, "yes"), (3, ""), (4, None)]
+    found = decontaminate.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"),
+                                             spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.id, r.item_id) for r in found.collect()} == {(1, 1), (3, 2)}
+
+
 def test_leaking_documents_without_an_id_are_dropped(spark):
     rng = random.Random(31)
     item = " ".join(f"item{i}" for i in range(20))
