@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from tillroll.sources import exports
 from tillroll.sources.exports import read_exports, run_read_csv_exports
 from tillroll.sources.feed import read_feed_csv
 
@@ -53,3 +54,34 @@ def test_feed_files_with_line_breaks_in_quotes(spark, scratch):
         f.write(f'{HEADER}\n1,a,"two\nlines",1,1/2/2023 9:00,1,2,c\n2,b,x,1,1/2/2023 9:00,1,2,c\n')
     rows = read_feed_csv(spark, [f"{scratch}/a.csv"], quoted_breaks=True).collect()
     assert sorted((r.line_number, r.Description) for r in rows) == [(1, "two\nlines"), (2, "x")]
+
+
+def test_files_are_cut_between_records_only():
+    """Made-up records with line breaks, quotes and empty lines, cut at every size."""
+    fields = ["x", '"a\nb"', '"say ""hi""\n\n"', '""', "é", '",\r\n,"']
+    text = "".join([HEADER + "\r\n", *(",".join(fields[i % 6:] + fields[:i % 6]) + ("\r\n\r\n" if i % 4 else "\n\n") for i in range(40))]).rstrip()
+    whole = list(exports.csv_records(text.encode(), True))[1:]
+    for size in (1, 40, 333, 10**6):
+        pieces = list(exports.cut_file(text.encode(), size))
+        records = [list(exports.csv_records(piece, True)) for _, piece in pieces]
+        assert sum(records, []) == whole and (size > 1 or len(pieces) >= 40) and (size < 10**6 or len(pieces) == 1)
+        assert [first for first, _ in pieces] == [1 + sum(map(len, records[:i])) for i in range(len(records))]
+    stray = (HEADER + '\n1,5" pipe,x,1,,1,2,c\n2,b,x,1,,1,2,c\n').encode()
+    assert len(list(exports.cut_file(stray, 1))) == 1 and not list(exports.cut_file(b"")) and not list(exports.cut_file(HEADER.encode()))
+
+
+def test_a_large_file_with_line_breaks_in_quotes_is_read_by_several_tasks(spark, scratch):
+    """Made-up rows of which some go on over two line breaks, one of them exactly where a split ends or begins."""
+    with open(f"{scratch}/a.csv", "wb") as f:
+        f.write((HEADER + "\r\n").encode() + b"".join(
+            (f'{i},a,"two\nlines, ""{i}""\n",1,1/2/2023 9:00,1,2,c\r\n' if i % 3 else f"{i},b,caf\xe9,1,1/2/2023 9:00,1,,c\n\n").encode("latin-1")
+            for i in range(1, 3001)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert spark.read.text(f"{scratch}/a.csv").rdd.getNumPartitions() > 3
+        rows = read_feed_csv(spark, [f"{scratch}/a.csv"], quoted_breaks=True).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = sorted((r.line_number, r.InvoiceNo, r.Description, r.CustomerID, r.Country) for r in rows)
+    assert got == [(i, str(i), f'two\nlines, "{i}"\n' if i % 3 else "caf\xe9", "2" if i % 3 else None, "c") for i in range(1, 3001)]

@@ -13,8 +13,9 @@ raw lines), so no file is ever pulled to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -66,17 +67,52 @@ def utf8_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
                  .groupBy("file_path").agg(F.bool_and("ok").alias("is_utf8")))
 
 
-def _read_csv(spark: SparkSession, paths: list[str], encoding: str, quoted_breaks: bool) -> DataFrame | None:
+def _read_csv(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame | None:
     if not paths:
         return None
-    df = (spark.read.schema(schemas.FEED_CSV)
-               .options(header=True, encoding=encoding, escape='"', mode="FAILFAST", multiLine=quoted_breaks)
-               .csv(paths))
+    df = (spark.read.schema(schemas.FEED_CSV).options(header=True, encoding=encoding, escape='"', mode="FAILFAST").csv(paths))
     return df.select("*", F.col("_metadata.file_path").alias("file_name"),
                      F.col("_metadata.file_block_start").alias("_block"),
                      F.monotonically_increasing_id().alias("_id"))
 
 
+def _with_total_before(lines: DataFrame, amount: Column, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all earlier lines of a line's file.
+
+    Lines are summed inside each file split, and the splits' sums in a small table of splits.
+    """
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    split = ["file_name", "_block"]
+    sums = lines.groupBy(*split).agg(F.sum(amount).alias("_sum"))
+    before = sums.select(*split, F.coalesce(F.sum("_sum").over(earlier(Window.partitionBy("file_name").orderBy("_block"))), F.lit(0)).alias("_before"))
+    inside = F.coalesce(F.sum(amount).over(earlier(Window.partitionBy(*split).orderBy("_id"))), F.lit(0))
+    return lines.withColumn(name, inside).join(before, split).withColumn(name, F.col(name) + F.col("_before")).drop("_before")
+
+
+def _quoted_records(spark: SparkSession, paths: Sequence[str], latin: list[str]) -> DataFrame:
+    """``(file_name, line_number, record)`` for files whose quoted fields hold line breaks, read by as many tasks as they have splits.
+
+    A line begins a record exactly when an even number of quotes stands before it in its
+    file. Only the lines of records that go on over a line break are brought together.
+    """
+    raw = spark.read.option("lineSep", "\n").text(list(paths)).select(
+        "value", F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"))
+    text = F.when(F.col("file_name").isin(latin), F.decode(F.col("value").cast("binary"), "ISO-8859-1")).otherwise(F.col("value"))
+    lines = raw.withColumn("value", text).withColumn("_quotes", F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit(""))))
+    lines = _with_total_before(lines, F.col("_quotes"), "_open").withColumn("_open", F.col("_open") % 2 == 1)
+    begins = ~F.col("_open") & ~F.col("value").isin("", "\r")
+    lines = _with_total_before(lines.withColumn("_begins", begins.cast("long")), F.col("_begins"), "_earlier")
+    # The header is record 0; a line inside quotes belongs to the record before it.
+    lines = lines.withColumn("line_number", F.col("_earlier") + F.col("_begins") - 1).where(F.col("_begins").cast("boolean") | F.col("_open"))
+    whole = ~F.col("_open") & (F.col("_quotes") % 2 == 0)
+    joined = (lines.where(~whole).groupBy("file_name", "line_number")
+              .agg(F.array_sort(F.collect_list(F.struct("_block", "_id", "value"))).alias("_lines"))
+              .select("file_name", "line_number", F.array_join("_lines.value", "\n").alias("record")))
+    return (lines.where(whole).select("file_name", "line_number", F.col("value").alias("record")).unionByName(joined)
+            .where("line_number > 0").withColumn("record", F.regexp_replace("record", "\r$", "")))
+
+
 def number_file_lines(rows: DataFrame) -> DataFrame:
     """1-based line numbers within each file, without sending a whole file to one task.
 
@@ -125,14 +161,17 @@ def read_feed_csv(spark: SparkSession, paths: Sequence[str], quoted_breaks: bool
     """Feed CSV files (with header) as ``feed_lines``: file_name, line_number and the eight fields.
 
     UTF-8 by default; a file that is not valid UTF-8 is reread whole as Latin-1.
-    With ``quoted_breaks`` quoted fields may hold line breaks; each file is then read
-    by one task, where otherwise a large file is split over several.
+    With ``quoted_breaks`` quoted fields may hold line breaks. Either way a large file is
+    read by several tasks.
     """
     kinds = utf8_files(spark, paths).collect()
     utf8 = [r.file_path for r in kinds if r.is_utf8]
     latin = [r.file_path for r in kinds if not r.is_utf8]
-    parts = [p for p in (_read_csv(spark, utf8, "UTF-8", quoted_breaks), _read_csv(spark, latin, "ISO-8859-1", quoted_breaks)) if p is not None]
-    if not parts:
+    if not kinds:
         return spark.createDataFrame([], schemas.FEED_LINES)
-    df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if quoted_breaks:
+        fields = F.from_csv("record", schemas.FEED_CSV.simpleString()[7:-1].replace(":", " "), {"escape": '"', "mode": "FAILFAST"})
+        return _quoted_records(spark, paths, latin).select("file_name", "line_number", fields.alias("f")).select(
+            "file_name", "line_number", *[F.col(f"f.{c}") for c in schemas.FEED_HEADERS])
+    df = reduce(DataFrame.unionByName, filter(None, (_read_csv(spark, utf8, "UTF-8"), _read_csv(spark, latin, "ISO-8859-1"))))
     return number_file_lines(df).select("file_name", "line_number", *schemas.FEED_HEADERS)
