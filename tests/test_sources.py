@@ -57,6 +57,12 @@ def test_resent_files_need_identical_lines(spark):
     assert [tuple(r) for r in resent_feed_files(df).collect()] == [("a_resend.csv", "a.csv")]
 
 
+def test_every_pair_of_several_copies_is_listed(spark):
+    rows = [(f, i, str(i), None, None, None, None, None, None, None) for f in "abcdx" for i in range(1, 4 + (f == "x"))]
+    pairs = resent_feed_files(spark.createDataFrame(rows, schemas.FEED_LINES)).collect()
+    assert sorted(map(tuple, pairs)) == [("b", "a"), ("c", "a"), ("c", "b"), ("d", "a"), ("d", "b"), ("d", "c")]
+
+
 def test_commit_log_reopens_the_latest_state(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     df = spark.createDataFrame([("1", None, None, 5, None)], schemas.RAW_ORDERS)

@@ -56,6 +56,25 @@ def test_feed_files_land_once_across_restarts(spark, scratch):
     assert land.count() == 2 and land.select("batch_id").distinct().count() == 2
 
 
+def test_a_micro_batch_reads_only_files_that_hold_its_feed_files(spark, scratch, monkeypatch):
+    """Made-up feed of which the second day's file arrives in two pieces."""
+    src, root, ckpt = f"{scratch}/src", f"{scratch}/wh", f"{scratch}/ckpt"
+    os.makedirs(src)
+    line = lambda n: (str(n), "A", None, "1", "1/2/2011 8:00", "1.0", "11", "UK")
+    read, land = [], feed_to_raw.land_files
+
+    def noted(wh, batch, now, every_line, sources):
+        read.append(sorted(f.rsplit("/", 1)[1] for f in every_line.inputFiles()))
+        return land(wh, batch, now, every_line, sources)
+
+    monkeypatch.setattr(feed_to_raw, "land_files", noted)
+    for piece, day, n in (("p1", "day1.csv", 1), ("p2", "day2.csv", 2), ("p3", "day2.csv", 3)):
+        _feed_file(spark, src, piece, day, [line(n)])
+        feed_to_raw.start_landing(spark, src, root, ckpt, glob="*.parquet").awaitTermination()
+    assert read == [["p1.parquet"], ["p2.parquet"], ["p2.parquet", "p3.parquet"]]
+    assert {r.file_name: r.n_orders for r in feed_to_raw.landed_files(spark, root).collect()} == {"day1.csv": 1, "day2.csv": 2}
+
+
 def _raw_file(spark, folder, entity, rows, batch_id):
     schema = schemas.LAYERS["raw"][entity]
     _single_file(spark.createDataFrame([(*r, batch_id, T0) for r in rows], schema),

@@ -114,7 +114,7 @@ def returns_by_month(feed_lines: DataFrame) -> DataFrame:
     """
     credit = (feed_lines.where(F.col("InvoiceNo").startswith("C"))
                         .dropDuplicates(["file_name", "line_number"])
-                        .join(resent_feed_files(feed_lines).select("file_name").distinct(), "file_name", "left_anti"))
+                        .join(repeated_files(feed_lines), "file_name", "left_anti"))
     typed = credit.select(F.col("InvoiceNo").alias("invoice_no"),
                           parse_feed_date("InvoiceDate").alias("d"),
                           try_quantity("Quantity").alias("q"), try_price("UnitPrice").alias("p"))
@@ -138,14 +138,14 @@ _CONTENT = ("line_number",) + ("InvoiceNo", "StockCode", "Description", "Quantit
                                "UnitPrice", "CustomerID", "Country")
 
 
-def resent_feed_files(feed_lines: DataFrame) -> DataFrame:
-    """Pairs of files with identical content: the later name is the re-sent copy.
+def repeated_files(feed_lines: DataFrame) -> DataFrame:
+    """``(file_name, first_file)``: every file whose content an earlier name already has, with the first such name.
 
     A file's content is its set of (line_number, eight fields) after collapsing
     rows landed twice. A fingerprint per file (line count and two independent sums
-    of row hashes) proposes pairs, from hashes alone. Only the files of those pairs
-    are then read in full and compared line by line, so equal hashes of different
-    rows can't produce a wrong pair.
+    of row hashes) finds files that may be equal, from hashes alone. Each of them is
+    then compared line by line with the first one of its fingerprint only, so k copies
+    cost k reads, and equal hashes of different rows can't call two files equal.
     """
     first = null_safe_row_hash(*_CONTENT)
     hashed = feed_lines.select("file_name", "line_number", first.alias("_h1"), F.xxhash64(first, F.lit("salt")).alias("_h2")).distinct()
@@ -153,22 +153,24 @@ def resent_feed_files(feed_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("_h1").cast("decimal(38,0)")).alias("s1"),
         F.sum(F.col("_h2").cast("decimal(38,0)")).alias("s2"))
-    a, b = prints.alias("a"), prints.alias("b")
-    candidates = (a.join(b, (F.col("a.n") == F.col("b.n")) & (F.col("a.s1") == F.col("b.s1"))
-                         & (F.col("a.s2") == F.col("b.s2")) & (F.col("a.file_name") > F.col("b.file_name")))
-                   .select(F.col("a.file_name").alias("file_name"), F.col("b.file_name").alias("original_file"),
-                           F.col("a.n").alias("n")))
+    firsts = prints.groupBy("n", "s1", "s2").agg(F.min("file_name").alias("first_file"), F.count("*").alias("files")).where("files > 1")
+    candidates = prints.join(firsts, ["n", "s1", "s2"]).where("file_name > first_file").select("file_name", "first_file", "n")
     rows = feed_lines.select("file_name", *_CONTENT)
     sent = candidates.join(rows, "file_name").distinct()
-    originals = candidates.select(F.col("original_file").alias("o_file")).distinct()
     others = (rows.select(F.col("file_name").alias("o_file"), *[F.col(c).alias(f"o_{c}") for c in _CONTENT])
-                  .join(originals, "o_file", "left_semi").distinct())
+                  .join(firsts.select(F.col("first_file").alias("o_file")), "o_file", "left_semi").distinct())
     same_line = F.expr(" AND ".join(f"{c} <=> o_{c}" for c in _CONTENT[1:]))
-    matched = sent.join(others, (F.col("original_file") == F.col("o_file"))
+    matched = sent.join(others, (F.col("first_file") == F.col("o_file"))
                         & (F.col("line_number") == F.col("o_line_number"))).where(same_line)
-    confirmed = (matched.groupBy("file_name", "original_file", "n")
-                        .agg(F.count(F.lit(1)).alias("same")).where(F.col("same") == F.col("n")))
-    return confirmed.select("file_name", "original_file")
+    return (matched.groupBy("file_name", "first_file", "n").agg(F.count(F.lit(1)).alias("same"))
+                   .where(F.col("same") == F.col("n")).select("file_name", "first_file"))
+
+
+def resent_feed_files(feed_lines: DataFrame) -> DataFrame:
+    """Pairs of files with identical content: the later name is the re-sent copy."""
+    before = Window.partitionBy("first_file").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    copies = repeated_files(feed_lines).withColumn("earlier", F.collect_list("file_name").over(before))
+    return copies.select("file_name", F.explode(F.concat(F.array("first_file"), "earlier")).alias("original_file"))
 
 
 def feed_customers_many_countries(feed_lines: DataFrame) -> DataFrame:

@@ -106,11 +106,13 @@ ENTITIES = ("customers", "products", "orders", "order_items")
 # files were landed as which batch, and which RAW batches staging applied.
 FEED_FILES = _struct(("file_name", S), ("batch_id", L), ("n_customers", L), ("n_products", L),
                      ("n_orders", L), ("n_order_items", L), ("n_rows", L))
+# Which arrived Parquet files hold rows of which feed file.
+FEED_SOURCES = _struct(("batch_id", L), ("file_name", S), ("source", S))
 APPLIED_BATCHES = _struct(("batch_id", L), ("accepted", T.BooleanType()))
 # RAW rows that a load of the whole history left out, and why.
 SET_ASIDE = _struct(("batch_id", L), ("reason", S), ("table_name", S), ("row_key", S), ("value", S))
 CONTROL: dict[str, dict[str, T.StructType]] = {
-    "raw": {"feed_files": FEED_FILES},
+    "raw": {"feed_files": FEED_FILES, "feed_sources": FEED_SOURCES},
     "stg": {"applied_batches": APPLIED_BATCHES, "set_aside": SET_ASIDE},
 }
 

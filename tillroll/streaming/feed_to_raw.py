@@ -8,6 +8,9 @@ The RAW landings and the registry are made current by one commit, so a stop
 at any point either landed a file completely and registered it, or did
 neither; a restarted stream replays the micro-batch, skips registered files
 and lands the rest.
+
+Rows of one feed file can arrive in several Parquet files. A table tells which
+hold rows of which feed file, so a micro-batch reads again only those it needs.
 """
 
 from __future__ import annotations
@@ -25,18 +28,27 @@ from tillroll.sources.feed import csv_batch_as_feed, csv_scan_columns, read_feed
 from tillroll.sources.files import stream_source
 from tillroll.sources.warehouse import Warehouse
 
-REGISTRY = "raw.feed_files"
+REGISTRY, SOURCES = "raw.feed_files", "raw.feed_sources"
 COUNT_COLUMNS = {"customers": "n_customers", "products": "n_products", "orders": "n_orders",
                  "order_items": "n_order_items"}
 
 
-def land_files(wh: Warehouse, feed_lines: DataFrame, ingestion_time: dt.datetime, every_line: DataFrame | None = None) -> int:
+def sources_of(wh: Warehouse, arrived: DataFrame) -> DataFrame:
+    """``(file_name, source)`` for the feed files of a micro-batch ``(file_name, source)``: all that hold rows of them so far."""
+    new = arrived.select("file_name", "source").distinct()
+    known = wh.table(SOURCES).select("file_name", "source").join(new, "file_name", "left_semi")
+    return known.unionByName(new).distinct()
+
+
+def land_files(wh: Warehouse, feed_lines: DataFrame, ingestion_time: dt.datetime, every_line: DataFrame | None = None,
+               sources: DataFrame | None = None) -> int:
     """Land the feed files that ``feed_lines`` has rows of; returns how many.
 
     A file's rows may arrive in several pieces. ``every_line`` holds all rows that
     have arrived so far (default: ``feed_lines`` is complete): a file that has grown
     since it was landed is extracted again as a whole and replaces its batch under
-    the same id, and one that has not is left alone.
+    the same id, and one that has not is left alone. ``sources`` tells the arrived
+    files that hold them, and is kept for later pieces.
     """
     spark = wh.spark
     touched = feed_lines.select("file_name").distinct()
@@ -67,6 +79,9 @@ def land_files(wh: Warehouse, feed_lines: DataFrame, ingestion_time: dt.datetime
     counts = counts.fillna(0, subset=list(COUNT_COLUMNS.values()))
     registry = wh.table(REGISTRY).join(ids, "file_name", "left_anti").unionByName(counts.select(*schemas.FEED_FILES.fieldNames()))
     changes[REGISTRY] = wh.write_state(REGISTRY, registry)
+    if sources is not None:
+        held = sources.join(ids.select("file_name", "batch_id"), "file_name")
+        changes[SOURCES] = wh.write_state(SOURCES, wh.table(SOURCES).join(ids, "file_name", "left_anti").unionByName(held, allowMissingColumns=True))
     wh.commit(changes)
     return len(grown)
 
@@ -84,20 +99,23 @@ def start_landing(spark: SparkSession, source: str, root: str, checkpoint: str,
     wh = Warehouse(spark, root)
     create_layers(wh)
     if not wh.has(REGISTRY):
-        wh.commit({REGISTRY: {}})
+        wh.commit({REGISTRY: {}, SOURCES: {}})
     reader = (spark.readStream.option("pathGlobFilter", glob).option("maxFilesPerTrigger", files_per_trigger))
     if fmt == "csv":
         stream = csv_scan_columns(reader.schema(schemas.FEED_CSV)
                                   .options(header=True, escape='"', encoding="UTF-8").csv(source))
     else:
-        stream = reader.schema(schemas.FEED_LINES).parquet(source)
+        stream = reader.schema(schemas.FEED_LINES).parquet(source).select("file_name", F.col("_metadata.file_path").alias("source"))
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         if fmt == "csv":
             land_files(Warehouse(spark, root), csv_batch_as_feed(spark, batch), utc_now())
         else:
-            arrived = spark.read.schema(schemas.FEED_LINES).option("pathGlobFilter", glob).parquet(source)
-            land_files(Warehouse(spark, root), batch, utc_now(), arrived)
+            wh = Warehouse(spark, root)
+            sources = spark.createDataFrame(sources_of(wh, batch).collect(), "file_name string, source string")
+            needed = sorted({r.source for r in sources.select("source").distinct().collect()})
+            if needed:
+                land_files(wh, batch, utc_now(), spark.read.schema(schemas.FEED_LINES).parquet(*needed), sources)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
