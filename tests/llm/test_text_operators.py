@@ -249,6 +249,20 @@ def _next(row, x, b):
         yield last
 
 
+def test_subwords_of_long_texts_add_up_over_slices(monkeypatch):
+    """Made-up texts, some of one very long word, counted whole and in slices of any size."""
+    import numpy as np
+    import pyarrow as pa
+    rng = random.Random(41)
+    texts = quality.raw_texts(pa.array(["", prose(rng, 90) + " and and and", None, "x" * 300, "é é é", prose(rng, 40)]))
+    whole = quality.subword_shares(texts)
+    assert whole.shape == (6, quality.BUCKETS) and np.allclose(whole.sum(axis=1), [0, 1, 0, 1, 1, 1])
+    for size in (7, 64, 301):
+        monkeypatch.setattr(quality, "_SLICE_BYTES", size)
+        in_slices = quality.subword_shares(texts)
+        assert np.allclose(np.delete(in_slices, 3, axis=0), np.delete(whole, 3, axis=0))
+
+
 def test_classifiers_learn_and_survive_odd_rows(spark, data_dir, none):
     tables = f"{data_dir}/sf0.01"
     docs, labels = spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/labels.parquet")

@@ -31,6 +31,9 @@ BUCKETS = 1 << 14
 
 _ROWS_AT_ONCE = 32
 
+#: Text whose words and runs are hashed at once.
+_SLICE_BYTES = 1_000_000
+
 
 class Model(NamedTuple):
     """Bucket vectors and the softmax layer."""
@@ -44,24 +47,45 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
 
 
+def _slices(data: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut bytes into slices of about ``_SLICE_BYTES`` that end behind a blank."""
+    at = 0
+    while at < len(data):
+        end = at + _SLICE_BYTES
+        blanks = np.flatnonzero(data[end:end + _SLICE_BYTES] <= 32)
+        end = min(end + (int(blanks[0]) + 1 if len(blanks) else 0), len(data))
+        yield at, end
+        at = end
+
+
 def subword_shares(texts: Texts) -> np.ndarray:
-    """Per text, the share of its words and 3- and 4-byte runs that falls in each bucket."""
+    """Per text, the share of its words and 3- and 4-byte runs that falls in each bucket.
+
+    Counts are added up over slices, so memory doesn't follow the length of a text.
+    """
     rows = len(texts.offsets) - 1
-    words = split_words(texts)
-    hashes = word_hashes(texts, words)
-    again = words.text[1:][(hashes[1:] == hashes[:-1]) & (words.text[1:] == words.text[:-1])]
-    found = [words.text * BUCKETS + _bucket(hashes), np.repeat(again * BUCKETS, 4)]
-    text = np.repeat(np.arange(rows), np.diff(texts.offsets))
-    wide = texts.data.astype(np.uint64)
-    for size in (3, 4):
-        if len(wide) < size:
-            continue
-        run = np.full(len(wide) - size + 1, size, np.uint64)
-        for i in range(size):
-            run = (run << np.uint64(8)) | wide[i:len(wide) - size + 1 + i]
-        whole = text[:len(run)] == text[size - 1:]
-        found.append((text[:len(run)] * BUCKETS + _bucket(mix(run, run >> np.uint64(7))))[whole])
-    counts = np.bincount(np.concatenate(found), minlength=rows * BUCKETS).reshape(rows, BUCKETS).astype(np.float32)
+    counts = np.zeros(rows * BUCKETS, np.float32)
+    last = (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+    for at, end in _slices(texts.data):
+        own = Texts(texts.data[at:end], np.clip(texts.offsets, at, end) - at)
+        words = split_words(own)
+        text, hashes = np.append(last[0], words.text), np.append(last[1], word_hashes(own, words))
+        again = text[1:][(hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])]
+        found = [text[len(last[0]):] * BUCKETS + _bucket(hashes[len(last[1]):]), np.repeat(again * BUCKETS, 4)]
+        last = text[-1:], hashes[-1:]
+        wide = texts.data[at:end + 3].astype(np.uint64)
+        text = np.repeat(np.arange(rows), np.diff(np.clip(texts.offsets, at, at + len(wide))))
+        for size in (3, 4):
+            starts = min(end - at, len(wide) - size + 1)
+            if starts <= 0:
+                continue
+            run = np.full(starts, size, np.uint64)
+            for i in range(size):
+                run = (run << np.uint64(8)) | wide[i:starts + i]
+            whole = text[:starts] == text[size - 1:starts + size - 1]
+            found.append((text[:starts] * BUCKETS + _bucket(mix(run, run >> np.uint64(7))))[whole])
+        counts += np.bincount(np.concatenate(found), minlength=len(counts)).astype(np.float32)
+    counts = counts.reshape(rows, BUCKETS)
     return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 
