@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same, duck
-from tillroll.plans import backfill, extract, insights, kpis, loads, quality, staging, star
+from tillroll.plans import backfill, extract, insights, kpis, loads, offers, quality, repair, staging, star
 from tillroll.streaming import feed_to_raw
 
 CASES = [
@@ -62,6 +62,8 @@ CASES = [
     (insights.run_products_bought_together, insights.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (insights.run_match_returns_to_sales, insights.MATCH_RETURNS_TO_SALES_SQL),
     (insights.run_reconcile_facts_with_staging, insights.RECONCILE_FACTS_SQL),
+    (offers.run_recommend_products, offers.RECOMMEND_PRODUCTS_SQL),
+    (repair.run_repair_facts, repair.REPAIR_FACTS_SQL),
 ]
 
 SLOW_CASES = [

@@ -33,8 +33,8 @@ def rows_set_aside(raw: dict[str, DataFrame]) -> DataFrame:
     return staging.unreadable_rows(raw).withColumnRenamed("problem", "reason").unionByName(unpriced)
 
 
-def newest_rows(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Per entity and key, its newest readable row over all batches: by batch, then by landing time."""
+def readable_rows(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The cleaned and typed RAW rows of each entity, without those set aside."""
     readable = {"customers": {"customer_id": try_numeric_id}, "products": {"unit_price": try_price},
                 "orders": {"customer_id": try_numeric_id, "invoice_date": try_staging_date},
                 "order_items": {"quantity": try_quantity, "unit_price": try_price}}
@@ -42,11 +42,27 @@ def newest_rows(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
             for e, checks in readable.items()}
     good["order_items"] = good["order_items"].where(~_unpriced_bad_debt())
     landed = ("ingestion_time",)
-    return {"customers": _newest(staging.clean_customers(good["customers"], False), ["customer_id"], ["country"]),
-            "products": _newest(staging.clean_products(good["products"], False), ["stock_code"], ["description", "unit_price"]),
-            "orders": _newest(staging.clean_orders(good["orders"], False, landed), staging.ORDER_KEY, ["invoice_date", "customer_id"]),
-            "order_items": _newest(staging.clean_order_items(good["order_items"], False, landed), staging.LINE_KEY,
-                                   ["quantity", "unit_price"]).where("quantity > 0")}
+    return {"customers": staging.clean_customers(good["customers"], False), "products": staging.clean_products(good["products"], False),
+            "orders": staging.clean_orders(good["orders"], False, landed),
+            "order_items": staging.clean_order_items(good["order_items"], False, landed)}
+
+
+def newest_orders(orders: DataFrame, *each: str) -> DataFrame:
+    """The newest readable row per invoice (and per value of the ``each`` columns)."""
+    return _newest(orders, [*staging.ORDER_KEY, *each], ["invoice_date", "customer_id"])
+
+
+def newest_lines(order_items: DataFrame, *each: str) -> DataFrame:
+    """The newest readable row per invoice line (and per value of the ``each`` columns)."""
+    return _newest(order_items, [*staging.LINE_KEY, *each], ["quantity", "unit_price"])
+
+
+def newest_rows(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per entity and key, its newest readable row over all batches: by batch, then by landing time."""
+    rows = readable_rows(raw)
+    return {"customers": _newest(rows["customers"], ["customer_id"], ["country"]),
+            "products": _newest(rows["products"], ["stock_code"], ["description", "unit_price"]),
+            "orders": newest_orders(rows["orders"]), "order_items": newest_lines(rows["order_items"]).where("quantity > 0")}
 
 
 def backfill(wh: Warehouse, raw: dict[str, DataFrame]) -> None:
