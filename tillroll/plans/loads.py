@@ -139,6 +139,12 @@ def read_entity_csv(spark: SparkSession, entity: str, path: str) -> DataFrame:
                  .csv(path))
 
 
+def land_extracts(wh: Warehouse, extracts: dict[str, DataFrame], batch_id: int, ingestion_time: dt.datetime) -> dict[str, dict]:
+    """Add the text extracts to RAW as one batch; what to commit."""
+    stamp = {"batch_id": F.lit(batch_id).cast("bigint"), "ingestion_time": utc_literal(ingestion_time)}
+    return in_parallel({RAW[e]: (lambda e=e, df=df: wh.write_landing(RAW[e], df.withColumns(stamp))) for e, df in extracts.items()})
+
+
 def land_feed(wh: Warehouse, feed_lines: DataFrame, batch_id: int, ingestion_time: dt.datetime,
               csv_folder: str | None = None, trimmed_keys: bool = False) -> DataFrame:
     """Extract the four entities of a feed, stamp one batch and append them to RAW.
@@ -153,11 +159,7 @@ def land_feed(wh: Warehouse, feed_lines: DataFrame, batch_id: int, ingestion_tim
         paths = in_parallel({e: (lambda e=e, df=df: write_entity_csv({e: df}, csv_folder)[e])
                              for e, df in extracts.items()})
         extracts = {e: read_entity_csv(wh.spark, e, p) for e, p in paths.items()}
-    stamp = {"batch_id": F.lit(batch_id).cast("bigint"),
-             "ingestion_time": utc_literal(ingestion_time)}
-    changes = in_parallel({RAW[e]: (lambda e=e, df=df: wh.write_landing(RAW[e], df.withColumns(stamp)))
-                           for e, df in extracts.items()})
-    wh.commit(changes)
+    wh.commit(land_extracts(wh, extracts, batch_id, ingestion_time))
     counts = [wh.batches(RAW[e], [batch_id]).agg(F.count(F.lit(1)).alias("n_rows"))
               .select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(e).alias("entity"), "n_rows")
               for e in schemas.ENTITIES]
@@ -199,32 +201,36 @@ def replace_keys(wh: Warehouse, table: str, delete_keys: DataFrame, keys: list[s
     return wh.write_parts(table, kept.unionByName(rows.withColumn(PART, part.cast("long")).select(*kept.columns)), touched)
 
 
-def refresh_staging(wh: Warehouse, batch_id: int | None = None) -> DataFrame:
-    """Apply one RAW batch (default: the newest) to all four staging tables, atomically.
+def stage_batch(wh: Warehouse, raw: dict[str, DataFrame], batch_id: int) -> dict[str, dict]:
+    """Write what one batch's RAW rows make of the four staging tables; what to commit.
 
-    Customers and products are replaced by the batch's rows per key, orders
-    and lines by delete-then-insert. The whole batch is validated first, and
-    the four new states are checked for key uniqueness before one commit
-    makes them current. Returns table_name and row count after the refresh.
+    Validation and the four replacements run as concurrent jobs. The changed parts are
+    then checked for key uniqueness.
     """
-    b = latest_batch(wh) if batch_id is None else batch_id
-    raw = batch_raw(wh, b)
-    changes = staging.batch_changes(raw, b)
-    # Validation and the four replacements run as concurrent jobs: what they write
-    # counts only after the commit below, made if all passed.
-    tasks = {"validation": lambda: staging.validate_batch(raw, b)}
-    tasks.update({STG[e]: (lambda e=e, c=c: replace_keys(wh, STG[e], *c, month_of_batch(b))) for e, c in changes.items()})
+    changes = staging.batch_changes(raw, batch_id)
+    tasks = {"validation": lambda: staging.validate_batch(raw, batch_id)}
+    tasks.update({STG[e]: (lambda e=e, c=c: replace_keys(wh, STG[e], *c, month_of_batch(batch_id))) for e, c in changes.items()})
     written = {t: entry for t, entry in in_parallel(tasks).items() if t != "validation"}
     fresh = {}
     for e in changes:
         before = wh.parts(STG[e])
         new = [int(p) for p, loads in written[STG[e]]["parts"].items() if loads != before.get(int(p))]
         fresh[e] = wh.table(STG[e], new, written[STG[e]])
-    check = _key_report(fresh, {e: tuple(c[1]) for e, c in changes.items()})
-    broken = [r for r in check if r.duplicated]
+    broken = [r for r in _key_report(fresh, {e: tuple(c[1]) for e, c in changes.items()}) if r.duplicated]
     if broken:
         raise StagingKeyError("staging keys broken: " + ", ".join(f"stg.{r.table_name}" for r in broken))
-    wh.commit(written)
+    return written
+
+
+def refresh_staging(wh: Warehouse, batch_id: int | None = None) -> DataFrame:
+    """Apply one RAW batch (default: the newest) to all four staging tables, atomically.
+
+    Customers and products are replaced by the batch's rows per key, orders
+    and lines by delete-then-insert. One commit makes the new states current after
+    the whole batch has passed its checks. Returns table_name and row count after the refresh.
+    """
+    b = latest_batch(wh) if batch_id is None else batch_id
+    wh.commit(stage_batch(wh, batch_raw(wh, b), b))
     counts = [wh.table(STG[e]).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(e).alias("table_name"), "n_rows")
               for e in schemas.ENTITIES]
     out = counts[0]
@@ -298,7 +304,7 @@ def refresh_warehouse(wh: Warehouse, batch_id: int | None = None, now: dt.dateti
                       staged: dict[str, dict] | None = None) -> list:
     """Staging → dimensions and facts for one batch, then the quality gate, then the views.
 
-    All five tables become current at once, with the ``staged`` tables that were
+    All five tables become current at once, with the ``staged`` (and RAW) tables that were
     written for the same load, so a load error changes none of them. The gate runs on the loaded
     tables and raises ``QualityGateError`` at the first failing assertion, in
     which case the views are not published and the loaded data stays in place.
@@ -430,7 +436,7 @@ def run_refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_changes(wh: Warehouse, batch_id: int, now: Column, new: dict[str, dict]) -> tuple[dict[str, dict], dict]:
     """Both facts rebuilt for one batch's invoices, from staging and dimensions as they are or as ``new`` has them."""
     table = lambda t: wh.table(t, entry=new.get(t))
-    invoices = star.batch_invoices(batch_raw(wh, batch_id)["orders"], batch_id)
+    invoices = star.batch_invoices(wh.table(RAW["orders"], [batch_id], new.get(RAW["orders"])), batch_id)
     lines = written_once(star.dated_lines(table(STG["order_items"]), table(STG["orders"]), invoices))
     customers, products = table("dw.dim_customer"), table("dw.dim_product")
     rows = {"dw.fact_sales": star.sales_rows(lines, customers, products, batch_id),
