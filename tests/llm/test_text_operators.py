@@ -129,7 +129,7 @@ def test_long_reply_chain(spark):
     assert [t.text for t in turns] == [str(i) for i in range(1, 38)]
 
 
-def test_bigram_scores_add_up_to_one(spark, none):
+def test_texts_are_scored_with_known_and_unknown_words(spark, none):
     train = spark.createDataFrame([(1, "a b a"), (2, None), (3, "b b"), (3, "b b")], "doc_id long, text string")
     every = train.withColumn("learn", F.lit(True)).unionByName(
         spark.createDataFrame([(9, f"a {w}", False) for w in ("a", "b", "zzz")] + [(8, "a", False)], "doc_id long, text string, learn boolean"))
