@@ -131,11 +131,30 @@ UNIQUE_KEYS = (
 )
 
 
+#: Keys given out without large gaps, so that a bitmap of a range of them is well filled.
+DENSE_KEYS = ("customer_sk", "product_sk", "sales_sk", "adj_sk", "date_key")
+
+
+def _ranges_with_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Only the rows whose range of 32,768 neighbouring keys holds some key twice.
+
+    A range's rows are compared with the bits set in its bitmap, both summed before the
+    shuffle, so keys without a repeat are never shuffled themselves.
+    """
+    value = F.col(key).cast("long")
+    numbered = rows.withColumn("_range", F.bitmap_bucket_number(value))
+    different = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(value)))
+    repeats = numbered.groupBy("_range").agg(F.count("*").alias("n"), different.alias("different")).where("n > different")
+    return numbered.join(repeats.select("_range"), "_range", "left_semi")
+
+
 def check_unique_keys(tables: dict[str, DataFrame], keys=UNIQUE_KEYS) -> DataFrame:
     """Per table and declared key: how many key values occur more than once (NULL keys ignored)."""
     parts = []
     for table, cols in keys:
         df = tables[table].select(*cols).where(" AND ".join(f"{c} IS NOT NULL" for c in cols))
+        if len(cols) == 1 and cols[0] in DENSE_KEYS:
+            df = _ranges_with_repeats(df, cols[0])
         dupes = df.groupBy(*cols).count().where(F.col("count") > 1)
         parts.append(dupes.agg(F.count(F.lit(1)).alias("n_violations"))
                           .select(F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_columns"),
