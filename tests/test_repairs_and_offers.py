@@ -73,3 +73,13 @@ def test_scores_without_history(spark):
     sales = spark.createDataFrame([(1, 20240105), (None, 20240105)], "customer_sk long, date_key int")
     assert [tuple(r) for r in offers.score_repeat_purchases(sales, dates, dt.date(2024, 1, 6)).collect()] == [(1, 0.5)]
     assert offers.score_repeat_purchases(sales, dates, dt.date(2024, 1, 4)).count() == 0
+
+
+def test_offers_shuffle_only_each_customers_best_scores(spark):
+    """Made-up sales: one popular product shares an invoice with each of 300 others, which 200 customers have yet to buy."""
+    sales = [(f"i{n}", None, p) for n in range(300) for p in (0, n + 1)] + [(f"c{c}", c, 0) for c in range(200)]
+    products = spark.createDataFrame([(p, f"{p:04d}") for p in range(301)], "product_sk long, stock_code string")
+    got = offers.recommend_products(spark.createDataFrame(sales, "invoice_no string, customer_sk long, product_sk long"), products, k=3)
+    assert sorted((r.customer_sk, r.rank, r.stock_code) for r in got.collect()) == [(c, n, f"{n:04d}") for c in range(200) for n in (1, 2, 3)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "CoGroup" in plan and "sum(likeness" not in plan

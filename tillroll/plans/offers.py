@@ -4,46 +4,86 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.plans.loads import written_once
 from tillroll.session import configure, new_run_dir
 from tillroll.sources.tables import TableFolder
 
 # --- recommendations --------------------------------------------------------------------------
 
 
+#: Likenesses and purchases that are compared in one task at about this many; small tables still give some tasks each way.
+LIKENESSES, PURCHASES, LEAST_PARTS = 4_000_000, 2_000_000, 5
+
+
+def _best_offers(purchases: pa.Table, alike: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best of some products for each of some customers, from the rows of likenesses of what they bought."""
+    lists = lambda table, name: table.column(name).combine_chunks()
+    bought, others = lists(purchases, "codes"), lists(alike, "others")
+    codes, place = np.unique(others.flatten().to_numpy(), return_inverse=True)
+    likeness, ends = lists(alike, "likeness").flatten().to_numpy(), np.cumsum(others.value_lengths().to_numpy())
+    row_of = {a: slice(start, end) for a, start, end in zip(alike.column("a").to_pylist(), [0, *ends.tolist()], ends.tolist(), strict=False)}
+    found = []
+    for customer, own in zip(purchases.column("customer_sk").to_pylist(), bought, strict=True):
+        own = own.values.to_numpy()
+        rows = [row_of[a] for a in own.tolist() if a in row_of]
+        if not rows:
+            continue
+        score = np.bincount(np.concatenate([place[r] for r in rows]), np.concatenate([likeness[r] for r in rows]), len(codes))
+        at = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
+        score[at[codes[at] == own]] = 0
+        some = np.flatnonzero(score)
+        rounded = np.round(score[some], 9)
+        if len(some) > k:
+            enough = rounded >= np.partition(rounded, -k)[-k]
+            some, rounded = some[enough], rounded[enough]
+        some = some[np.argsort(-rounded, kind="stable")[:k]]
+        found.append((np.full(len(some), customer), codes[some], score[some]))
+    columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [[], [], []]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["customer_sk", "code", "score"])
+
+
 def recommend_products(fact_sales: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:
     """For each customer the ``k`` products not bought yet that are most like those bought.
 
-    Two products are alike as far as they share invoices (cosine). Purchases are reduced to one row per
-    customer and product and dealt out by customer, so that scores are
-    summed and ranked where they are made as long as the table of likenesses, which grows with the
-    catalogue and not with sales, is small enough to be broadcast. A product's
-    likeness to itself marks what the customer has already.
+    Two products are alike as far as they share invoices (cosine). Scores multiply purchases by
+    likenesses, which gives far more terms than either has rows. So both are cut into parts, every task sums
+    one part of the customers over one part of the products in place, and only its ``k`` best of each customer are shuffled.
     """
     products = dim_product.where(F.col("stock_code").rlike("^[0-9]")).select("product_sk", "stock_code")
-    lines = fact_sales.select("invoice_no", "customer_sk", "product_sk")
-    baskets = lines.select("invoice_no", "product_sk").distinct().join(products, "product_sk").select("invoice_no", "stock_code").distinct()
-    held = baskets.groupBy("invoice_no").agg(F.array_sort(F.collect_list("stock_code")).alias("codes"))
+    # Numbers in the order of the stock codes stand for them until the end.
+    numbered = written_once(products.select("stock_code").distinct().orderBy("stock_code").withColumn("code", F.monotonically_increasing_id()))
+    sold = (fact_sales.select("invoice_no", "customer_sk", "product_sk")
+                      .join(products.join(numbered, "stock_code").select("product_sk", "code"), "product_sk"))
+    baskets = sold.select("invoice_no", "code").distinct()
+    held = baskets.groupBy("invoice_no").agg(F.array_sort(F.collect_list("code")).alias("codes"))
     pairs = (held.select("codes", F.posexplode("codes").alias("at", "a"))
-                 .select("a", F.explode(F.slice("codes", F.col("at") + 1, F.size("codes"))).alias("b"))
+                 .select("a", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("b"))
                  .groupBy("a", "b").agg(F.count("*").alias("n")))
-    count = baskets.groupBy("stock_code").agg(F.count("*").cast("double").alias("n_baskets"))
-    alike = (pairs.join(count.toDF("a", "n_a"), "a").join(count.toDF("b", "n_b"), "b")
-                  .select("a", "b", (F.col("n") / F.sqrt(F.col("n_a") * F.col("n_b"))).alias("likeness")))
-    both_ways = alike.unionByName(alike.where("a <> b").select(F.col("b").alias("a"), F.col("a").alias("b"), "likeness"))
-
-    bought = (lines.where("customer_sk is not null").select("customer_sk", "product_sk").distinct()
-                   .join(products, "product_sk").select("customer_sk", F.col("stock_code").alias("a")).repartition("customer_sk"))
-    scores = (bought.join(both_ways, "a").groupBy("customer_sk", F.col("b").alias("stock_code"))
-                    .agg(F.sum("likeness").alias("score"), F.bool_or(F.col("a") == F.col("b")).alias("has"))
-                    .where("not has and score > 0"))
-    best = Window.partitionBy("customer_sk").orderBy(F.round("score", 9).desc(), "stock_code")
-    return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    count = baskets.groupBy("code").agg(F.count("*").cast("double").alias("n_baskets"))
+    alike = written_once(pairs.join(count.toDF("a", "n_a"), "a").join(count.toDF("b", "n_b"), "b")
+                              .select("a", "b", (F.col("n") / F.sqrt(F.col("n_a") * F.col("n_b"))).alias("likeness")))
+    both_ways = alike.unionByName(alike.select(F.col("b").alias("a"), F.col("a").alias("b"), "likeness"))
+    bought = written_once(sold.where("customer_sk is not null").groupBy("customer_sk").agg(F.collect_set("code").alias("codes")))
+
+    n_products = LEAST_PARTS + 2 * alike.count() // LIKENESSES
+    n_customers = LEAST_PARTS + (bought.agg(F.sum(F.size("codes"))).first()[0] or 0) // PURCHASES
+    part = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda rows: rows.repartition(n_products * n_customers, "of", "to").groupBy("of", "to")
+    likenesses = (both_ways.groupBy("a", part("b", n_products).alias("of")).agg(F.collect_list(F.struct("b", "likeness")).alias("row"))
+                           .select("of", every(n_customers).alias("to"), "a", F.col("row.b").alias("others"), F.col("row.likeness").alias("likeness")))
+    purchases = bought.select(every(n_products).alias("of"), part("customer_sk", n_customers).alias("to"), "customer_sk", "codes")
+    scores = dealt(purchases).cogroup(dealt(likenesses)).applyInArrow(lambda own, rows: _best_offers(own, rows, k), "customer_sk long, code long, score double")
+    best = Window.partitionBy("customer_sk").orderBy(F.round("score", 9).desc(), "code")
+    return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).join(numbered, "code")
                   .select("customer_sk", "rank", "stock_code", "score"))
 
 
