@@ -117,6 +117,19 @@ def test_running_revenue_counts_every_appended_row_once(spark, scratch, data_dir
     assert got == want and all(isinstance(r[3], Decimal) for r in got)
 
 
+def test_waiting_fact_files_are_counted_in_one_trigger(spark, scratch, data_dir):
+    tables = TableFolder(spark, f"{data_dir}/sf0.001")
+    tables.fact_sales.repartition(6).write.parquet(f"{scratch}/facts")
+    start = lambda: monthly_revenue.start_revenue(spark, f"{scratch}/facts", tables.dim_date, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    start()
+    assert len(os.listdir(f"{scratch}/out")) == 1
+    tables.fact_sales.repartition(3).write.mode("append").parquet(f"{scratch}/facts")
+    start()
+    assert len(os.listdir(f"{scratch}/out")) == 2
+    want = [(r.month_label, 2 * r.revenue) for r in kpis.monthly_revenue(tables.fact_sales, tables.dim_date).collect()]
+    assert [(r.month_label, r.revenue) for r in monthly_revenue.current_revenue(spark, f"{scratch}/out").collect()] == want
+
+
 def test_csv_feed_files_land_with_their_encoding(spark, scratch):
     src = f"{scratch}/csv"
     os.makedirs(src)

@@ -31,11 +31,15 @@ def revenue_by_month(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def start_revenue(spark: SparkSession, source: str, dim_date: DataFrame, out: str, checkpoint: str,
-                  glob: str = "*.parquet", files_per_trigger: int = 1, available_now: bool = True):
-    """Start the running monthly revenue over Parquet fact files under ``source``."""
+                  glob: str = "*.parquet", files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the running monthly revenue over Parquet fact files under ``source``.
+
+    A trigger takes all files that wait, unless ``files_per_trigger`` says fewer: its fixed cost (state, log
+    and report) is far above that of a file's rows, and tasks share the files however many they are.
+    """
     configure(spark)
-    facts = (spark.readStream.schema(schemas.FACT_SALES).option("pathGlobFilter", glob)
-                  .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
+    stream = spark.readStream.schema(schemas.FACT_SALES).option("pathGlobFilter", glob)
+    facts = (stream.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else stream).parquet(source)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("errorifexists").parquet(f"{out}/e{epoch_id:012d}-{uuid.uuid4().hex[:8]}")
