@@ -152,7 +152,13 @@ def land_feed(wh: Warehouse, feed_lines: DataFrame, batch_id: int, ingestion_tim
     With ``csv_folder`` the extracts travel through CSV files (with header)
     as the hand-off format; ``trimmed_keys`` extracts on trimmed invoice and
     stock-code keys. Returns batch_id, entity and rows landed.
+
+    The feed is read once and kept in the shared folder: numbering the lines of CSV files takes
+    several scans, which each extract would repeat.
     """
+    path = new_run_dir(wh.spark, "feed")
+    feed_lines.write.parquet(path)
+    feed_lines = wh.spark.read.schema(feed_lines.schema).parquet(path)
     extracts = {e: as_raw_text(e, df)
                 for e, df in extract_all(read_feed(feed_lines), trimmed=trimmed_keys).items()}
     if csv_folder is not None:
