@@ -131,3 +131,28 @@ def test_attached_files_are_read_without_replaced_months(spark, scratch):
     want = [(1, "A"), (2, "B"), (9, "C")]
     assert sorted((r.sales_sk, r.invoice_no) for r in wh.table("dw.fact_sales").collect()) == want
     assert sorted((r.sales_sk, r.invoice_no) for r in spark.sql(wh.sql("dw.fact_sales")).collect()) == want
+
+
+def test_first_rows_of_a_table_are_computed_once(spark, scratch):
+    """Rows without a key and rows that come twice are kept as they are."""
+    wh = Warehouse(spark, scratch)
+    loads.create_layers(wh)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    given = [("A", None, 1), ("A", None, 1), (None, None, 2)]
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(given).map(counted), schemas.STG_ORDERS)
+    wh.commit({"stg.orders": loads.replace_keys(wh, "stg.orders", rows, ["invoice_no"], rows, month_of_batch(20240101000000))})
+    assert computed.value == len(given)
+    assert sorted(wh.parts("stg.orders")) == [202401]
+    assert sorted((r.invoice_no or "", r.customer_id) for r in wh.table("stg.orders").collect()) == [("", 2), ("A", 1), ("A", 1)]
+
+
+def test_full_load_reads_a_stored_feed_where_it_is(spark, data_dir, monkeypatch):
+    sources, extract = set(), loads.extract_all
+    monkeypatch.setattr(loads, "extract_all", lambda feed, **how: sources.update(feed.inputFiles()) or extract(feed, **how))
+    loads.run_full_load(spark, f"{data_dir}/sf0.001")
+    assert sources and all("/sf0.001/feed_lines.parquet" in f for f in sources)

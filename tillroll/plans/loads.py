run_full_load: compute each table's first rows once and read the feed in place

Symptom: A first load into an empty warehouse read its input about 17 times over.
Evidence: New rows were worked out once to find which months they touch and again to write them, joined with tables that had no rows; the feed table was copied before use, and staged rows were counted for a report nobody read.
Fix: A table without rows takes its new rows directly, a feed that is already a table is read where it is, and staging counts its rows only when the report is read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2173 -> 1552 s, shuffle 6.09 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.49 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 8932 -> 7206 s, shuffle 39.14 -> 30.83 GB, spill 15.51 -> 8.12 GB, read 24.83 -> 16.68 GB, longest task 31 -> 35 s, peak JVM execution memory of a task 1275 -> 1376 MB; with hot keys, at 1 GB of input CPU 2282 -> 1922 s, shuffle 5.91 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.44 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -146,7 +146,7 @@ def land_extracts(wh: Warehouse, extracts: dict[str, DataFrame], batch_id: int,
 
 
 def land_feed(wh: Warehouse, feed_lines: DataFrame, batch_id: int, ingestion_time: dt.datetime,
-              csv_folder: str | None = None, trimmed_keys: bool = False) -> DataFrame:
+              csv_folder: str | None = None, trimmed_keys: bool = False, stored: bool = False) -> DataFrame:
     """Extract the four entities of a feed, stamp one batch and append them to RAW.
 
     With ``csv_folder`` the extracts travel through CSV files (with header)
@@ -154,11 +154,12 @@ def land_feed(wh: Warehouse, feed_lines: DataFrame, batch_id: int, ingestion_tim
     stock-code keys. Returns batch_id, entity and rows landed.
 
     The feed is read once and kept in the shared folder: numbering the lines of CSV files takes
-    several scans, which each extract would repeat.
+    several scans, which each extract would repeat. A feed that is a ``stored`` table is read where it is.
     """
-    path = new_run_dir(wh.spark, "feed")
-    feed_lines.write.parquet(path)
-    feed_lines = wh.spark.read.schema(feed_lines.schema).parquet(path)
+    if not stored:
+        path = new_run_dir(wh.spark, "feed")
+        feed_lines.write.parquet(path)
+        feed_lines = wh.spark.read.schema(feed_lines.schema).parquet(path)
     extracts = {e: as_raw_text(e, df)
                 for e, df in extract_all(read_feed(feed_lines), trimmed=trimmed_keys).items()}
     if csv_folder is not None:
@@ -197,8 +198,11 @@ def replace_keys(wh: Warehouse, table: str, delete_keys: DataFrame, keys: list[s
     """Replace the rows of some keys: drop all that have one of ``delete_keys``, add ``rows`` to their ``part``.
 
     Only the parts that lose or gain a row are written anew. They are found by a
-    semi-join of the table's key columns with the keys.
+    semi-join of the table's key columns with the keys. A table without rows has none to
+    look for, so the new rows are computed only once, to be written.
     """
+    if wh.is_empty(table):
+        return wh.write_parts(table, rows.withColumn(PART, part.cast("long")), [])
     doomed = delete_keys.select(*keys).distinct()
     gained = rows.select(F.coalesce(part.cast("long"), F.lit(0)).alias(PART))
     lost = wh.with_parts(table).select(*keys, PART).join(doomed, keys, "left_semi").select(PART)
@@ -233,7 +237,8 @@ def refresh_staging(wh: Warehouse, batch_id: int | None = None) -> DataFrame:
 
     Customers and products are replaced by the batch's rows per key, orders
     and lines by delete-then-insert. One commit makes the new states current after
-    the whole batch has passed its checks. Returns table_name and row count after the refresh.
+    the whole batch has passed its checks. Returns table_name and row count after the refresh,
+    counted when the result is read.
     """
     b = latest_batch(wh) if batch_id is None else batch_id
     wh.commit(stage_batch(wh, batch_raw(wh, b), b))
@@ -242,7 +247,7 @@ def refresh_staging(wh: Warehouse, batch_id: int | None = None) -> DataFrame:
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    return wh.spark.createDataFrame(out.collect(), "table_name string, n_rows bigint")
+    return out
 
 
 def _key_report(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]]) -> list:
@@ -338,21 +343,22 @@ def refresh_warehouse(wh: Warehouse, batch_id: int | None = None, now: dt.dateti
 
 def full_load(spark: SparkSession, feed_lines: DataFrame, root: str, batch_id: int | None = None,
               now: dt.datetime | None = None, csv_folder: str | None = None,
-              raise_on_gate: bool = True) -> Warehouse:
+              raise_on_gate: bool = True, stored: bool = False) -> Warehouse:
     """Feed → RAW → staging → star schema → checks → views, on the warehouse at ``root``.
 
     Keys are trimmed before the first row per key is chosen, so a padded copy
     of an invoice or stock code cannot make the batch's staging conflict.
     A failed quality gate stops the run before the views are published; the
     loaded tables stay readable. With ``raise_on_gate=False`` the failure is
-    logged and kept in ``wh.gate_error`` instead of raised.
+    logged and kept in ``wh.gate_error`` instead of raised. ``stored`` says that the feed is a
+    table, which needs no copy (see ``land_feed``).
     """
     configure(spark)
     now = now or utc_now()
     b = batch_stamp(now) if batch_id is None else batch_id
     wh = Warehouse(spark, root)
     create_layers(wh)
-    land_feed(wh, feed_lines, b, now, csv_folder, trimmed_keys=True)
+    land_feed(wh, feed_lines, b, now, csv_folder, trimmed_keys=True, stored=stored)
     refresh_staging(wh, b)
     wh.gate_error = None
     try:
@@ -393,7 +399,7 @@ def run_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     run = new_run_dir(spark, "full-load")
     feed = TableFolder(spark, tables_dir).feed_lines
-    wh = full_load(spark, feed, f"{run}/warehouse", csv_folder=f"{run}/extracts", raise_on_gate=False)
+    wh = full_load(spark, feed, f"{run}/warehouse", csv_folder=f"{run}/extracts", raise_on_gate=False, stored=True)
     return kpis.monthly_revenue(wh.table("dw.fact_sales"), wh.table("dw.dim_date"))
 
 
@@ -405,7 +411,7 @@ def run_extract_and_land_feed(spark: SparkSession, tables_dir: str) -> DataFrame
     wh = Warehouse(spark, f"{run}/warehouse")
     create_layers(wh)
     return land_feed(wh, TableFolder(spark, tables_dir).feed_lines, batch_stamp(now), now,
-                     csv_folder=f"{run}/extracts")
+                     csv_folder=f"{run}/extracts", stored=True)
 
 
 def run_refresh_staging(spark: SparkSession, tables_dir: str) -> DataFrame:

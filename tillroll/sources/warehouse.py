@@ -102,6 +102,11 @@ class Warehouse:
         """The loads that hold each part."""
         return {int(p): loads for p, loads in self.entry(table).get("parts", {}).items()}
 
+    def is_empty(self, table: str) -> bool:
+        """Whether the record points to no rows of the table at all; told without reading files."""
+        entry = self.entry(table)
+        return not entry.get("parts") and not entry.get("attached")
+
     def _folder(self, table: str) -> str:
         return f"{self.root}/{table.replace('.', '/')}"
 
