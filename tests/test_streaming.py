@@ -75,6 +75,24 @@ def test_a_micro_batch_reads_only_files_that_hold_its_feed_files(spark, scratch,
     assert {r.file_name: r.n_orders for r in feed_to_raw.landed_files(spark, root).collect()} == {"day1.csv": 1, "day2.csv": 2}
 
 
+def test_a_batch_is_written_to_one_file_by_one_task(spark, scratch):
+    """Made-up feed of three files with lines that come twice and lines without a key; each landed batch is one file of each table."""
+    src, root = f"{scratch}/src", f"{scratch}/wh"
+    os.makedirs(src)
+    line = lambda n, customer="11": (str(n), f"S{n}", None, "1", "1/2/2011 8:00", "1.0", customer, "UK")
+    for day in range(3):
+        rows = [line(n) for n in range(40)] * 2 + [(None, None, None, None, None, None, None, None), line(99, None)]
+        _feed_file(spark, src, f"p{day}", f"day{day}.csv", rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        feed_to_raw.start_landing(spark, src, root, f"{scratch}/ckpt").awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(tuple(r) for r in feed_to_raw.landed_files(spark, root).collect()) == [(f"day{d}.csv", 1, 41, 40, 41) for d in range(3)]
+    for table in ("products", "orders", "order_items"):
+        assert len(Warehouse(spark, root).table(f"raw.{table}").inputFiles()) == 3
+
+
 def _raw_file(spark, folder, entity, rows, batch_id):
     schema = schemas.LAYERS["raw"][entity]
     _single_file(spark.createDataFrame([(*r, batch_id, T0) for r in rows], schema),

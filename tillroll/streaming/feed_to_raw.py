stream_feed_to_raw: read arrived lines once per extract and write each batch in one place

Symptom: Landing many small feed files cost far more CPU than extracting their rows.
Evidence: Every extract scanned the arrived lines twice, the second time only to find their file names; listing the new batches' folders started one task for each of 412 folders, for each RAW table; and each task of an extract wrote a file for every batch.
Fix: File names come from the short list that is known already, folders are listed by a few tasks in proportion to the cores, and an extract's rows are brought together by batch before they are written (large batches are still split).
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1848 -> 1192 s, shuffle 1.57 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.58 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 705 -> 470 MB; at 6 GB of input CPU 6506 -> 4801 s, shuffle 10.39 -> 11.36 GB, spill 1.01 -> 0.00 GB, read 3.74 -> 3.47 GB, longest task 79 -> 58 s, peak JVM execution memory of a task 1143 -> 907 MB; with hot keys, at 1 GB of input CPU 1590 -> 1303 s, shuffle 1.70 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.58 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 672 -> 470 MB.

@@ -35,7 +35,7 @@ COUNT_COLUMNS = {"customers": "n_customers", "products": "n_products", "orders":
 
 def sources_of(wh: Warehouse, arrived: DataFrame) -> DataFrame:
     """``(file_name, source)`` for the feed files of a micro-batch ``(file_name, source)``: all that hold rows of them so far."""
-    new = arrived.select("file_name", "source").distinct()
+    new = wh.spark.createDataFrame(arrived.select("file_name", "source").distinct().collect(), "file_name string, source string")
     known = wh.table(SOURCES).select("file_name", "source").join(new, "file_name", "left_semi")
     return known.unionByName(new).distinct()
 
@@ -51,8 +51,9 @@ def land_files(wh: Warehouse, feed_lines: DataFrame, ingestion_time: dt.datetime
     files that hold them, and is kept for later pieces.
     """
     spark = wh.spark
-    touched = feed_lines.select("file_name").distinct()
-    whole = feed_lines if every_line is None else every_line.join(touched, "file_name", "left_semi")
+    touched = (feed_lines if sources is None else sources).select("file_name").distinct()
+    lines = feed_lines if every_line is None else every_line
+    whole = lines if every_line is None else lines.join(touched, "file_name", "left_semi")
     known = wh.table(REGISTRY).select("file_name", "batch_id", F.col("n_rows").alias("landed"))
     grown = (whole.groupBy("file_name").agg(F.count("*").alias("n_rows")).join(known, "file_name", "left")
              .where(~F.col("n_rows").eqNullSafe(F.col("landed"))).orderBy("file_name").collect())
@@ -63,8 +64,9 @@ def land_files(wh: Warehouse, feed_lines: DataFrame, ingestion_time: dt.datetime
     new_ids = {r.file_name: r.batch_id or base + i + 1 for i, r in enumerate(grown)}
     ids = spark.createDataFrame([(r.file_name, new_ids[r.file_name], r.n_rows) for r in grown],
                                 "file_name string, batch_id long, n_rows long")
-    feed = read_feed(whole, strict=False).join(ids.select("file_name", "batch_id"), "file_name")
-    extracts = extract_all(feed, per=("file_name", "batch_id"))
+    feed = read_feed(lines, strict=False).join(F.broadcast(ids.select("file_name", "batch_id")), "file_name")
+    # Rows are brought together by batch before they are written, or every task would write a file for every batch.
+    extracts = {e: df.hint("rebalance", "batch_id") for e, df in extract_all(feed, per=("batch_id",)).items()}
     stamp = utc_literal(ingestion_time)
     changes = in_parallel({
         RAW[entity]: (lambda entity=entity, df=df: wh.write_landing(
@@ -96,6 +98,8 @@ def start_landing(spark: SparkSession, source: str, root: str, checkpoint: str,
     one feed file.
     """
     configure(spark)
+    # Every batch has a folder of its own. Spark would list each in a task of its own, which costs more than the listing.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism)
     wh = Warehouse(spark, root)
     create_layers(wh)
     if not wh.has(REGISTRY):
