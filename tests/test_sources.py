@@ -83,3 +83,21 @@ def test_a_half_written_commit_record_is_ignored(spark, scratch):
     assert again.table("raw.orders").count() == 1
     assert again.commit({"raw.orders": again.write_landing("raw.orders", df)}) == 3
     assert Warehouse(spark, f"{scratch}/wh").table("raw.orders").count() == 2
+
+
+def test_numbering_lines_does_not_shuffle_them(spark, scratch):
+    """Lines that come twice, an empty line and a line without values keep their place in the file."""
+    os.makedirs(f"{scratch}/odd")
+    line = "1,A,a,1,1/2/2011 8:00,1.0,11,France\n"
+    with open(f"{scratch}/odd/f.csv", "w") as f:
+        f.write(HEADER + line + line + "\n" + ",,,,,,,\n" + line.replace("1,A", "2,B"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        feed = read_feed_csv(spark, [f"{scratch}/odd/f.csv"])
+        plan = feed._jdf.queryExecution().executedPlan().toString()
+        rows = sorted((r.line_number, r.InvoiceNo) for r in feed.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert rows == [(1, "1"), (2, "1"), (3, None), (4, "2")]

@@ -120,14 +120,15 @@ def number_file_lines(rows: DataFrame) -> DataFrame:
     so their ``_id`` values are consecutive. Each split's first id and row count
     form a small table (one row per split); a running count over the splits of
     a file gives each split's offset, and a row's line number is its offset plus
-    its position inside the split.
+    its position inside the split. The table is as short as the list of splits that
+    a scan is planned from, so it is broadcast and the rows stay where they were read.
     """
     splits = rows.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"),
                                                      F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("file_name", "_block", "_first",
                             F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    return (rows.join(offsets, ["file_name", "_block"])
+    return (rows.join(F.broadcast(offsets), ["file_name", "_block"])
                 .withColumn("line_number", (F.col("_offset") + F.col("_id") - F.col("_first") + 1)
                             .cast("long")))
 
